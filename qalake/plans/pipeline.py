@@ -1,0 +1,151 @@
+"""Write jobs: silver with its quality gate, gold facts and marts, serving, and the full refresh.
+
+Layout under a lake root:
+    silver/questions, silver/answers            partitioned by date
+    gold/fact_questions, gold/fact_answers      partitioned by date
+    gold/agg_question_acceptance, gold/agg_daily_activity
+    serving/<table>                             catalog tables in one database
+    results/<query>                             ranking query results
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from qalake.functions.time import DEFAULT_AS_OF
+from qalake.operators.quality import GateSpec, enforce_gate
+from qalake.plans import gold, ranking, serving, silver
+from qalake.schemas import (
+    AGG_DAILY_ACTIVITY_COLUMNS,
+    AGG_QUESTION_ACCEPTANCE_COLUMNS,
+    FACT_ANSWER_COLUMNS,
+    FACT_QUESTION_COLUMNS,
+    SILVER_ANSWER_COLUMNS,
+    SILVER_QUESTION_COLUMNS,
+)
+from qalake.sources.sinks import read_parquet, write_partitioned, write_table
+
+COUNT_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
+)
+
+
+@dataclass(frozen=True)
+class LakePaths:
+    root: str
+
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
+    @property
+    def silver_questions(self) -> str:
+        return self.path("silver", "questions")
+
+    @property
+    def silver_answers(self) -> str:
+        return self.path("silver", "answers")
+
+    def gold(self, name: str) -> str:
+        return self.path("gold", name)
+
+    @property
+    def serving(self) -> str:
+        return self.path("serving")
+
+    def result(self, name: str) -> str:
+        return self.path("results", name)
+
+
+def gated_write(df: DataFrame, spec: GateSpec, path: str) -> None:
+    """Persist once, evaluate the whole gate in one job, then write exactly the checked rows.
+
+    A failed gate raises before anything is written, so the existing table stays as it was.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        enforce_gate(cached, spec)
+        write_partitioned(cached, path)
+    finally:
+        cached.unpersist()
+
+
+def build_silver_questions(bronze: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver questions job: dedupe, gate, replace the table partitioned by date; read it back."""
+    spec = GateSpec(key="question_id", as_of=as_of)
+    gated_write(silver.silver_questions(bronze), spec, path)
+    return read_parquet(bronze.sparkSession, path, SILVER_QUESTION_COLUMNS)
+
+
+def build_silver_answers(bronze: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver answers job: as questions, and a surviving null question_id fails the gate."""
+    spec = GateSpec(key="answer_id", not_null=("question_id",), as_of=as_of)
+    gated_write(silver.silver_answers(bronze), spec, path)
+    return read_parquet(bronze.sparkSession, path, SILVER_ANSWER_COLUMNS)
+
+
+def build_fact_questions(silver_questions: DataFrame, path: str) -> DataFrame:
+    write_partitioned(gold.fact_questions(silver_questions), path)
+    return read_parquet(silver_questions.sparkSession, path, FACT_QUESTION_COLUMNS)
+
+
+def build_fact_answers(silver_answers: DataFrame, path: str) -> DataFrame:
+    write_partitioned(gold.fact_answers(silver_answers), path)
+    return read_parquet(silver_answers.sparkSession, path, FACT_ANSWER_COLUMNS)
+
+
+def build_agg_question_acceptance(fact_answers: DataFrame, path: str) -> DataFrame:
+    write_table(gold.agg_question_acceptance(fact_answers), path)
+    return read_parquet(fact_answers.sparkSession, path, AGG_QUESTION_ACCEPTANCE_COLUMNS)
+
+
+def build_agg_daily_activity(fact_questions: DataFrame, fact_answers: DataFrame, path: str) -> DataFrame:
+    write_table(gold.agg_daily_activity(fact_questions, fact_answers), path)
+    return read_parquet(fact_questions.sparkSession, path, AGG_DAILY_ACTIVITY_COLUMNS)
+
+
+def ranking_results(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven ranking queries over serving-typed frames."""
+    q, a = frames["fact_questions"], frames["fact_answers"]
+    acc, daily = frames["agg_question_acceptance"], frames["agg_daily_activity"]
+    return {
+        "busiest_days": ranking.busiest_days(daily),
+        "best_acceptance_days": ranking.best_acceptance_days(daily),
+        "low_acceptance_questions": ranking.low_acceptance_questions(q, acc),
+        "top_tags": ranking.top_tags(q),
+        "top_tags_by_acceptance": ranking.top_tags_by_acceptance(q, acc),
+        "most_viewed_questions": ranking.most_viewed_questions(q),
+        "unresolved_questions": ranking.unresolved_questions(q),
+    }
+
+
+def full_refresh(spark: SparkSession, bronze_questions: DataFrame, bronze_answers: DataFrame,
+                 root: str, database: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild silver, gold and serving from all bronze rows in dependency order, then write the
+    seven ranking results. The first failed gate stops the run before any later table changes.
+    Returns (table_name, row_count) for the six silver and gold tables.
+    """
+    lake = LakePaths(root)
+    sq = build_silver_questions(bronze_questions, lake.silver_questions, as_of)
+    sa = build_silver_answers(bronze_answers, lake.silver_answers, as_of)
+    fq = build_fact_questions(sq, lake.gold("fact_questions"))
+    fa = build_fact_answers(sa, lake.gold("fact_answers"))
+    acc = build_agg_question_acceptance(fa, lake.gold("agg_question_acceptance"))
+    daily = build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
+    golds = {
+        "fact_questions": fq, "fact_answers": fa,
+        "agg_question_acceptance": acc, "agg_daily_activity": daily,
+    }
+    serving.publish_serving_tables(spark, golds, database, lake.serving)
+    tables = {name: spark.table(f"{database}.{name}") for name in golds}
+    for name, result in ranking_results(tables).items():
+        write_table(result, lake.result(name))
+    counts = [
+        ("silver_questions", sq.count()), ("silver_answers", sa.count()),
+        ("fact_questions", fq.count()), ("fact_answers", fa.count()),
+        ("agg_question_acceptance", acc.count()), ("agg_daily_activity", daily.count()),
+    ]
+    return spark.createDataFrame(counts, COUNT_SCHEMA)

@@ -13,9 +13,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from qalake.operators.quality import GateSpec, gate_report
-from qalake.plans import gold, pipeline, ranking, serving, silver
+from qalake.plans import (
+    activity,
+    gold,
+    history,
+    models,
+    pipeline,
+    ranking,
+    reconcile,
+    serving,
+    silver,
+    tags,
+    titles,
+    users,
+)
 from qalake.session import new_run_root, use_utc
-from qalake.sources import tables
+from qalake.sources import api, tables
 
 
 class Layers:
@@ -205,3 +218,260 @@ def hot_questions_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_answerers(Layers(spark, tables_dir).silver_answers)
+
+
+# ---- reconciliation ---------------------------------------------------------------------
+
+
+
+def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.orphan_answers(layers.silver_questions, layers.silver_answers)
+
+
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.unanswered_questions(layers.silver_questions, layers.silver_answers)
+
+
+def accepted_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.accepted_flag_mismatch(layers.silver_questions, layers.silver_answers)
+
+
+def multiple_accepted_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.multiple_accepted_answers(Layers(spark, tables_dir).silver_answers)
+
+
+def answer_count_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.answer_count_gap(layers.silver_questions, layers.silver_answers)
+
+
+def time_to_first_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.time_to_first_answer(layers.silver_questions, layers.silver_answers)
+
+
+def time_to_accepted_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.time_to_accepted_answer(layers.silver_questions, layers.silver_answers)
+
+
+def question_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return reconcile.question_funnel_by_month(layers.silver_questions, layers.silver_answers)
+
+
+# ---- tags ---------------------------------------------------------------------------------
+
+def question_tag_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the question-by-tag bridge partitioned by date and read it back."""
+    from qalake.sources.sinks import read_parquet, write_partitioned
+
+    bridge = tags.question_tag_bridge(Layers(spark, tables_dir).silver_questions)
+    path = f"{new_run_root(spark, 'question_tag_bridge')}/gold/question_tag_bridge"
+    write_partitioned(bridge, path)
+    return read_parquet(spark, path, ["question_id", "position", "tag", "date"])
+
+
+def tag_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_daily_counts(Layers(spark, tables_dir).silver_questions)
+
+
+def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_cooccurrence(Layers(spark, tables_dir).silver_questions)
+
+
+def tag_acceptance_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return tags.tag_acceptance_rates(layers.fact_questions, layers.agg_question_acceptance)
+
+
+def normalized_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.normalized_tag_counts(Layers(spark, tables_dir).silver_questions)
+
+
+def duplicate_closure_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.duplicate_closure_by_tag(Layers(spark, tables_dir).silver_questions)
+
+
+def view_count_quantiles_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.view_count_quantiles_by_tag(Layers(spark, tables_dir).silver_questions)
+
+
+# ---- activity -----------------------------------------------------------------------------
+
+def rolling_7day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_7day_activity(Layers(spark, tables_dir).agg_daily_activity)
+
+
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.activity_rollup(Layers(spark, tables_dir).agg_daily_activity)
+
+
+def answer_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.answer_score_histogram(Layers(spark, tables_dir).silver_answers)
+
+
+def closed_questions_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.closed_questions_by_reason(Layers(spark, tables_dir).silver_questions)
+
+
+def answer_rank_within_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.answer_rank_within_question(Layers(spark, tables_dir).silver_answers)
+
+
+def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return activity.daily_active_users_approx(layers.silver_questions, layers.silver_answers)
+
+
+def first_answer_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return activity.first_answer_latency_quantiles(layers.silver_questions, layers.silver_answers)
+
+
+# ---- snapshot history ---------------------------------------------------------------------
+
+def question_version_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.question_version_rank(Layers(spark, tables_dir).bronze_questions)
+
+
+def stale_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.stale_versions(Layers(spark, tables_dir).bronze_questions)
+
+
+def question_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.question_scd2_history(Layers(spark, tables_dir).bronze_questions)
+
+
+def question_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.question_change_log(Layers(spark, tables_dir).bronze_questions)
+
+
+def first_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return history.first_capture_lag(layers.bronze_questions, layers.bronze_answers)
+
+
+def late_rows_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return history.late_rows_by_snapshot(layers.bronze_questions, layers.bronze_answers, layers.snapshot_files)
+
+
+def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return history.snapshot_inventory(layers.bronze_questions, layers.bronze_answers, layers.snapshot_files)
+
+
+def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return history.bronze_column_profile(layers.bronze_questions, layers.bronze_answers)
+
+
+# ---- users --------------------------------------------------------------------------------
+
+def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return users.user_dimension(layers.bronze_questions, layers.bronze_answers)
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return users.user_activity_summary(layers.silver_questions, layers.silver_answers)
+
+
+def user_answer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_answer_sessions(Layers(spark, tables_dir).silver_answers)
+
+
+def answerer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.answerer_cohort_retention(Layers(spark, tables_dir).silver_answers)
+
+
+def user_reputation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return users.user_reputation_history(layers.bronze_questions, layers.bronze_answers)
+
+
+def user_interaction_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return users.user_interaction_pagerank(layers.silver_questions, layers.silver_answers)
+
+
+def user_interaction_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    return users.user_interaction_components(layers.silver_questions, layers.silver_answers)
+
+
+# ---- API responses ------------------------------------------------------------------------
+
+def page_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every stored response; write the quarantined ones with their reason."""
+    from qalake.sources.sinks import write_table
+
+    classified = api.classify_pages(Layers(spark, tables_dir).api_pages)
+    write_table(api.quarantined(classified), f"{new_run_root(spark, 'quarantine')}/quarantine/api_pages")
+    return classified.select("page_id", "endpoint", "outcome", "items")
+
+
+def parse_question_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api.parse_question_pages(api.classify_pages(Layers(spark, tables_dir).api_pages))
+
+
+def parse_answer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api.parse_answer_pages(api.classify_pages(Layers(spark, tables_dir).api_pages))
+
+
+def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api.fetch_health(api.classify_pages(Layers(spark, tables_dir).api_pages))
+
+
+def duplicate_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api.duplicate_pages(Layers(spark, tables_dir).api_pages)
+
+
+def _extract(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    classified = api.classify_pages(Layers(spark, tables_dir).api_pages)
+    landed = api.landed_pages(classified, endpoint)
+    api.land_snapshot_files(landed, f"{new_run_root(spark, 'bronze')}/bronze/{endpoint}")
+    return api.snapshot_records(landed)
+
+
+def extract_questions_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each stored questions response as a bronze snapshot file; return its records."""
+    return _extract(spark, tables_dir, "questions")
+
+
+def extract_answers_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each stored answers response as a bronze snapshot file; return its records."""
+    return _extract(spark, tables_dir, "answers")
+
+
+# ---- sketches, titles and models ----------------------------------------------------------
+
+def heavy_hitter_tags_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.heavy_hitter_tags_approx(Layers(spark, tables_dir).silver_questions)
+
+
+def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.clean_titles(Layers(spark, tables_dir).silver_questions)
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.near_duplicate_titles(Layers(spark, tables_dir).silver_questions)
+
+
+def acceptance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on four fifths of the questions, save the model, score the held-out fifth."""
+    layers = Layers(spark, tables_dir)
+    path = f"{new_run_root(spark, 'models')}/models/acceptance_classifier"
+    return models.acceptance_classifier(layers.silver_questions, layers.silver_answers, path)
+
+
+def accepted_answer_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on four fifths of the answers, save the model, score the held-out fifth."""
+    layers = Layers(spark, tables_dir)
+    path = f"{new_run_root(spark, 'models')}/models/accepted_answer_predictor"
+    return models.accepted_answer_predictor(layers.silver_questions, layers.silver_answers, path)

@@ -475,3 +475,7 @@ def accepted_answer_predictor(spark: SparkSession, tables_dir: str) -> DataFrame
     layers = Layers(spark, tables_dir)
     path = f"{new_run_root(spark, 'models')}/models/accepted_answer_predictor"
     return models.accepted_answer_predictor(layers.silver_questions, layers.silver_answers, path)
+
+
+def tag_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_graph_components(Layers(spark, tables_dir).silver_questions)

@@ -104,3 +104,17 @@ def heavy_hitter_tags_approx(silver_questions: DataFrame, share: float = 0.01,
 
     entries = silver_questions.select(F.explode("tags").alias("tag"))
     return heavy_hitters(entries, "tag", share, capacity)
+
+
+def tag_graph_components(silver_questions: DataFrame) -> DataFrame:
+    """Connected clusters of tags linked by co-occurring on a question; lone tags stand alone."""
+    from qalake.operators.graph import connected_components
+
+    pairs = tag_cooccurrence(silver_questions).select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
+    labels = connected_components(pairs)
+    nodes = distinct_tags(silver_questions).select("tag").distinct()
+    labelled = nodes.join(labels.withColumnRenamed("node", "tag"), "tag", "left").select(
+        "tag", F.coalesce(F.col("label"), F.col("tag")).alias("component")
+    )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("tag", "component", "size")

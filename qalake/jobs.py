@@ -16,6 +16,7 @@ from qalake.operators.quality import GateSpec, gate_report
 from qalake.plans import (
     activity,
     gold,
+    incremental,
     history,
     models,
     pipeline,
@@ -479,3 +480,156 @@ def accepted_answer_predictor(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tag_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_graph_components(Layers(spark, tables_dir).silver_questions)
+
+
+# ---- incremental maintenance ---------------------------------------------------------------
+
+def incremental_silver_merge(spark: SparkSession, tables_dir: str,
+                             cutoff: str = "answers_2024-07-01T00-00-00.json") -> DataFrame:
+    """Silver answers from snapshots up to `cutoff`, then the later snapshots merged in."""
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "incremental_merge")
+    return incremental.incremental_silver_merge(spark, layers.bronze_answers, cutoff, root)
+
+
+def backfill_date_range(spark: SparkSession, tables_dir: str, first: str = "2024-03-01",
+                        last: str = "2024-03-31", cutoff: str = "2024-07-01") -> DataFrame:
+    """Tables built from snapshots taken before `cutoff`, then the dates in [first, last]
+    rebuilt from all snapshots; returns the daily mart rows of the range."""
+    from datetime import date as _date
+
+    from pyspark.sql import functions as F
+
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "backfill")
+    lake = pipeline.LakePaths(root)
+    early_q = layers.bronze_questions.where(F.col("snapshot") < f"questions_{cutoff}")
+    early_a = layers.bronze_answers.where(F.col("snapshot") < f"answers_{cutoff}")
+    sq = pipeline.build_silver_questions(early_q, lake.silver_questions)
+    sa = pipeline.build_silver_answers(early_a, lake.silver_answers)
+    fq = pipeline.build_fact_questions(sq, lake.gold("fact_questions"))
+    fa = pipeline.build_fact_answers(sa, lake.gold("fact_answers"))
+    pipeline.build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
+    suffix = root.rsplit("-", 1)[-1]
+    tables = {
+        "silver_questions": incremental.register_partitioned(spark, f"silver_questions_{suffix}", lake.silver_questions, sq),
+        "silver_answers": incremental.register_partitioned(spark, f"silver_answers_{suffix}", lake.silver_answers, sa),
+        "fact_questions": incremental.register_partitioned(spark, f"fact_questions_{suffix}", lake.gold("fact_questions"), fq),
+        "fact_answers": incremental.register_partitioned(spark, f"fact_answers_{suffix}", lake.gold("fact_answers"), fa),
+        "agg_daily_activity": lake.gold("agg_daily_activity"),
+    }
+    out = incremental.backfill_date_range(
+        spark, layers.bronze_questions, layers.bronze_answers, tables,
+        _date.fromisoformat(first), _date.fromisoformat(last), lake.path("_staging"),
+    )
+    return out.select("date", "total_answers", "accepted_answers", "total_questions", "accepted_answer_rate_daily")
+
+
+def compact_silver_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver questions, compact every date partition into one file, read it back."""
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "compact")
+    lake = pipeline.LakePaths(root)
+    sq = pipeline.build_silver_questions(layers.bronze_questions, lake.silver_questions)
+    table = incremental.register_partitioned(
+        spark, f"silver_questions_{root.rsplit('-', 1)[-1]}", lake.silver_questions, sq
+    )
+    incremental.compact_partitions(spark, table, lake.path("_compacted", "silver_questions"))
+    return spark.table(table).select("question_id", "date", "title", "last_activity_date")
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 5) -> DataFrame:
+    """Run the month-by-month refresh, stop it after `stop_after` batches, leave an uncommitted
+    state folder behind as a crash would, then restart it to the end."""
+    from qalake.operators.dedup import latest_per_key, version_order
+
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "resume")
+    stopped = incremental.restartable_silver_questions(
+        spark, layers.bronze_questions, layers.snapshot_files, root, stop_after=stop_after
+    )
+    if stopped is None:
+        # A crash after writing a state folder but before its commit: the restart must ignore it.
+        orphan = latest_per_key(layers.bronze_questions.where("question_id IS NOT NULL"), ["question_id"],
+                                version_order())
+        orphan.where("view_count IS NOT NULL").write.parquet(f"{root}/state/uncommitted")
+    finished = incremental.restartable_silver_questions(
+        spark, layers.bronze_questions, layers.snapshot_files, root
+    )
+    return finished.select(
+        "question_id", "title", "tags", "view_count", "answer_count", "accepted_answer_id",
+        "last_activity_date", "date",
+    )
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+def _stream_silver(spark: SparkSession, layers: Layers, entity: str, root: str, deltas_dir: str | None,
+                   split: str = "2024-01-01", files: int = 4) -> str:
+    """Land one snapshot table as a stream source in two arrivals (snapshots before `split`,
+    then the rest) and run the silver stream after each, restarting from its checkpoint."""
+    from pyspark.sql import functions as F
+
+    from qalake.streaming import maintain
+
+    bronze = layers.bronze_questions if entity == "questions" else layers.bronze_answers
+    source = f"{root}/stream_source/{entity}"
+    table = f"stream_silver_{entity}_{root.rsplit('-', 1)[-1]}"
+    maintain.create_silver_table(spark, table, f"{root}/silver/{entity}", entity, bronze.schema)
+    boundary = f"{entity}_{split}"
+    for arrival in (bronze.where(F.col("snapshot") < boundary), bronze.where(F.col("snapshot") >= boundary)):
+        maintain.land_in_snapshot_order(arrival, source, files)
+        maintain.run_silver_stream(
+            spark, entity, source, bronze.schema, table, f"{root}/_checkpoints/silver_{entity}",
+            f"{root}/_staging", deltas_dir, files_per_batch=2,
+        )
+    return table
+
+
+def streaming_silver_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver questions kept current by a restartable stream over the landed snapshot rows."""
+    layers = Layers(spark, tables_dir)
+    table = _stream_silver(spark, layers, "questions", new_run_root(spark, "stream_questions"), None)
+    return spark.table(table).select(
+        "question_id", "title", "tags", "view_count", "answer_count", "accepted_answer_id",
+        "last_activity_date", "date",
+    )
+
+
+def streaming_silver_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver answers kept current by a restartable stream over the landed snapshot rows."""
+    layers = Layers(spark, tables_dir)
+    table = _stream_silver(spark, layers, "answers", new_run_root(spark, "stream_answers"), None)
+    return spark.table(table).select(
+        "answer_id", "question_id", "creation_date", "score", "is_accepted", "owner_user_id", "date",
+        "last_activity_date",
+    )
+
+
+def streaming_question_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-question answer and acceptance counts maintained from the answer stream."""
+    from qalake.streaming import maintain
+
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "stream_acceptance")
+    deltas = f"{root}/deltas"
+    _stream_silver(spark, layers, "answers", root, deltas)
+    mart = f"{root}/gold/agg_question_acceptance"
+    maintain.run_mart_stream(spark, deltas, "question", mart, f"{root}/_checkpoints/mart")
+    return maintain.read_mart(spark, mart, "question")
+
+
+def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily activity mart maintained from both snapshot streams."""
+    from qalake.streaming import maintain
+
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "stream_daily")
+    deltas = f"{root}/deltas"
+    _stream_silver(spark, layers, "questions", root, deltas)
+    _stream_silver(spark, layers, "answers", root, deltas)
+    mart = f"{root}/gold/agg_daily_activity"
+    maintain.run_mart_stream(spark, deltas, "daily", mart, f"{root}/_checkpoints/mart")
+    return maintain.read_mart(spark, mart, "daily").select(
+        "date", "total_answers", "accepted_answers", "total_questions", "accepted_answer_rate_daily"
+    )

@@ -541,8 +541,6 @@ def compact_silver_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 5) -> DataFrame:
     """Run the month-by-month refresh, stop it after `stop_after` batches, leave an uncommitted
     state folder behind as a crash would, then restart it to the end."""
-    from qalake.operators.dedup import latest_per_key, version_order
-
     layers = Layers(spark, tables_dir)
     root = new_run_root(spark, "resume")
     stopped = incremental.restartable_silver_questions(
@@ -550,9 +548,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 5)
     )
     if stopped is None:
         # A crash after writing a state folder but before its commit: the restart must ignore it.
-        orphan = latest_per_key(layers.bronze_questions.where("question_id IS NOT NULL"), ["question_id"],
-                                version_order())
-        orphan.where("view_count IS NOT NULL").write.parquet(f"{root}/state/uncommitted")
+        layers.bronze_questions.where("view_count IS NOT NULL").write.parquet(f"{root}/state/uncommitted")
     finished = incremental.restartable_silver_questions(
         spark, layers.bronze_questions, layers.snapshot_files, root
     )

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 
 def version_order(activity: str = "last_activity_date", creation: str = "creation_date",
-                  snapshot: str = "snapshot") -> list[Column]:
-    """Newest version first: activity desc, creation desc (nulls last), then later snapshot name."""
+                  snapshot: str = "snapshot", tie_break: Sequence[str] = ()) -> list[Column]:
+    """Newest version first: activity desc, creation desc (nulls last), then later snapshot name,
+    then `tie_break` columns descending with nulls last, so two different rows that tie on both
+    times and the snapshot are still chosen the same way on every run."""
     return [
         F.col(activity).desc_nulls_last(),
         F.col(creation).desc_nulls_last(),
         F.col(snapshot).desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in tie_break],
     ]
 
 

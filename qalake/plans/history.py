@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from qalake.functions.time import epoch_to_timestamp, snapshot_time
 from qalake.operators.dedup import version_order
 from qalake.operators.sequence import sequenced
+from qalake.plans.silver import QUESTION_TIE_BREAK
 from qalake.schemas import ANSWER_OWNER_FIELDS, QUESTION_OWNER_FIELDS
 
 TRACKED_FIELDS = ["title", "tags", "view_count", "answer_count", "score", "is_answered",
@@ -23,10 +24,9 @@ CHANGE_FIELDS = ["title", "view_count", "answer_count", "score", "is_answered",
 
 def question_version_rank(bronze_questions: DataFrame) -> DataFrame:
     """Every keyed bronze row numbered in the silver version order; rank 1 is what silver keeps."""
-    keyed = bronze_questions.where(F.col("question_id").isNotNull()).select(
-        "question_id", "snapshot", "last_activity_date", "creation_date", "view_count"
-    )
-    ranked = sequenced(keyed, ["question_id"], version_order(), seq_col="version_rank")
+    keyed = bronze_questions.where(F.col("question_id").isNotNull())
+    order = version_order(tie_break=QUESTION_TIE_BREAK)
+    ranked = sequenced(keyed, ["question_id"], order, seq_col="version_rank")
     return ranked.select(
         "question_id", "version_rank", "snapshot",
         epoch_to_timestamp("last_activity_date").alias("last_activity_date"),
@@ -55,12 +55,15 @@ def stale_versions(bronze_questions: DataFrame) -> DataFrame:
     )
 
 
-def _row_order() -> list[Column]:
+ROW_ORDER_FIELDS = ["snapshot", "last_activity_date", "creation_date", "view_count", "score", "answer_count",
+                    "title", "is_answered", "accepted_answer_id", "closed_date", "tags"]
+
+
+def _row_order(descending: bool = False) -> list[Column]:
     """Snapshot order, with a content tie-break for two different rows in one snapshot."""
-    return [F.col("snapshot").asc(), F.col("last_activity_date").asc_nulls_first(),
-            F.col("creation_date").asc_nulls_first(), F.col("view_count").asc_nulls_first(),
-            F.col("score").asc_nulls_first(), F.col("answer_count").asc_nulls_first(),
-            F.col("title").asc_nulls_first()]
+    if descending:
+        return [F.col(c).desc_nulls_last() for c in ROW_ORDER_FIELDS]
+    return [F.col(c).asc_nulls_first() for c in ROW_ORDER_FIELDS]
 
 
 def question_scd2_history(bronze_questions: DataFrame) -> DataFrame:
@@ -72,10 +75,11 @@ def question_scd2_history(bronze_questions: DataFrame) -> DataFrame:
     with_prev = sequenced(keyed, ["question_id"], _row_order(), prev=["tracked"])
     starts = with_prev.where(
         F.col("prev_tracked").isNull() | ~F.col("tracked").eqNullSafe(F.col("prev_tracked"))
-    ).select("question_id", snapshot_time("snapshot").alias("valid_from"), "snapshot", *TRACKED_FIELDS)
+    ).select("question_id", snapshot_time("snapshot").alias("valid_from"), "snapshot", "last_activity_date",
+             "creation_date", *TRACKED_FIELDS)
     # Number versions newest first; the previous row in that order is the next version.
     newest_first = sequenced(
-        starts, ["question_id"], [F.col("snapshot").desc()], seq_col="from_newest", prev=["valid_from"],
+        starts, ["question_id"], _row_order(descending=True), seq_col="from_newest", prev=["valid_from"],
     )
     totals = starts.groupBy("question_id").agg(F.count(F.lit(1)).alias("versions"))
     out = newest_first.join(totals, "question_id")

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the snapshot-history and user queries."""
 
-from qalake.plans.silver_sql import SILVER_ANSWERS_SQL, SILVER_QUESTIONS_SQL
+from qalake.plans.silver_sql import QUESTION_VERSION_ORDER_SQL, SILVER_ANSWERS_SQL, SILVER_QUESTIONS_SQL
 from qalake.schemas import ANSWER_SNAPSHOTS, QUESTION_SNAPSHOTS
 
 
@@ -15,16 +15,16 @@ def ts(col: str) -> str:
 
 
 _ROW_ORDER = ("snapshot, last_activity_date NULLS FIRST, creation_date NULLS FIRST, view_count NULLS FIRST, "
-              "score NULLS FIRST, answer_count NULLS FIRST, title NULLS FIRST")
+              "score NULLS FIRST, answer_count NULLS FIRST, title NULLS FIRST, is_answered NULLS FIRST, "
+              "accepted_answer_id NULLS FIRST, closed_date NULLS FIRST, tags NULLS FIRST")
 
 QUESTION_VERSION_RANK_SQL = f"""
 SELECT question_id,
-       CAST(row_number() OVER (PARTITION BY question_id ORDER BY last_activity_date DESC NULLS LAST,
-            creation_date DESC NULLS LAST, snapshot DESC) AS INTEGER) AS version_rank,
+       CAST(row_number() OVER (PARTITION BY question_id ORDER BY {QUESTION_VERSION_ORDER_SQL}) AS INTEGER)
+         AS version_rank,
        snapshot, {ts('last_activity_date')} AS last_activity_date, {ts('creation_date')} AS creation_date,
        view_count,
-       row_number() OVER (PARTITION BY question_id ORDER BY last_activity_date DESC NULLS LAST,
-            creation_date DESC NULLS LAST, snapshot DESC) = 1 AS is_latest
+       row_number() OVER (PARTITION BY question_id ORDER BY {QUESTION_VERSION_ORDER_SQL}) = 1 AS is_latest
 FROM question_snapshots WHERE question_id IS NOT NULL
 """
 
@@ -49,10 +49,10 @@ o AS (SELECT *, struct_pack({_TRACKED}) AS cur,
 s AS (SELECT *, {snapshot_time_sql('snapshot')} AS valid_from FROM o
       WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
 SELECT question_id,
-       CAST(row_number() OVER (PARTITION BY question_id ORDER BY snapshot) AS INTEGER) AS version,
+       CAST(row_number() OVER (PARTITION BY question_id ORDER BY {_ROW_ORDER}) AS INTEGER) AS version,
        valid_from,
-       lead(valid_from) OVER (PARTITION BY question_id ORDER BY snapshot) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY question_id ORDER BY snapshot) IS NULL AS is_current,
+       lead(valid_from) OVER (PARTITION BY question_id ORDER BY {_ROW_ORDER}) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY question_id ORDER BY {_ROW_ORDER}) IS NULL AS is_current,
        title, tags, view_count, answer_count, score, accepted_answer_id, closed_date
 FROM s
 """

@@ -71,18 +71,15 @@ def replace_date_partitions(spark: SparkSession, table: str, content: DataFrame,
     spark.catalog.dropTempView(view)
 
 
-def _version_key(lad: Column, cd: Column, tie: Column | None = None) -> Column:
-    """Silver version order as one comparable value (null times rank below any time), with an
-    optional final tie-break such as the snapshot name."""
-    parts = [lad.isNotNull(), F.coalesce(lad, F.lit(0).cast("timestamp")),
-             cd.isNotNull(), F.coalesce(cd, F.lit(0).cast("timestamp"))]
-    if tie is not None:
-        parts.append(F.coalesce(tie, F.lit("")))
-    return F.struct(*parts)
+def _version_key(lad: Column, cd: Column, ties: list[Column] | None = None) -> Column:
+    """Silver version order as one comparable value: a struct compares field by field and a
+    null field ranks below any value, matching descending order with nulls last."""
+    return F.struct(lad, cd, *(ties or []))
 
 
 def winning_versions(spark: SparkSession, table: str, key: str, candidates: DataFrame,
-                     carry: tuple[str, ...] = ("date",), tie: str | None = None) -> DataFrame:
+                     carry: tuple[str, ...] = ("date",), tie: str | None = None,
+                     tie_break: list[str] | None = None) -> DataFrame:
     """Candidates (typed silver rows) that win over the stored row of their key.
 
     A candidate wins if its key is new or it is not older in the silver order (activity, then
@@ -90,19 +87,24 @@ def winning_versions(spark: SparkSession, table: str, key: str, candidates: Data
     candidate wins, so replays change nothing). Stale re-reads never win. The result is
     checkpointed and carries `old_exists` and the stored row's `old_<c>` for c in `carry`.
     """
+    if tie_break is None:
+        tie_break = silver.typed_tie_break(
+            silver.QUESTION_TIE_BREAK if key == "question_id" else silver.ANSWER_TIE_BREAK
+        )
     order = [F.col("last_activity_date").desc_nulls_last(), F.col("creation_date").desc_nulls_last()]
     if tie is not None:
         order.append(F.col(tie).desc_nulls_last())
+    order += [F.col(c).desc_nulls_last() for c in tie_break]
     latest = latest_per_key(candidates, [key], order)
-    tie_col = F.col(tie) if tie is not None else None
+    tie_cols = ([F.col(tie)] if tie is not None else []) + [F.col(c) for c in tie_break]
     current = spark.table(table).select(
-        key, _version_key(F.col("last_activity_date"), F.col("creation_date"), tie_col).alias("old_key"),
+        key, _version_key(F.col("last_activity_date"), F.col("creation_date"), tie_cols).alias("old_key"),
         F.lit(True).alias("old_exists"), *[F.col(c).alias(f"old_{c}") for c in carry],
     )
     compared = latest.join(current, key, "left")
     return compared.where(
         F.col("old_key").isNull()
-        | (_version_key(F.col("last_activity_date"), F.col("creation_date"), tie_col) >= F.col("old_key"))
+        | (_version_key(F.col("last_activity_date"), F.col("creation_date"), tie_cols) >= F.col("old_key"))
     ).drop("old_key").withColumn("old_exists", F.coalesce("old_exists", F.lit(False))).checkpoint(eager=True)
 
 
@@ -249,7 +251,9 @@ def restartable_silver_questions(spark: SparkSession, bronze_questions: DataFram
         if state_path is not None:
             rows = spark.read.schema(bronze_questions.schema).parquet(state_path).unionByName(rows)
         new_state = f"{root}/state/{m}-{uuid.uuid4().hex}"
-        latest_per_key(rows, ["question_id"], version_order()).write.parquet(new_state)
+        latest_per_key(rows, ["question_id"], version_order(tie_break=silver.QUESTION_TIE_BREAK)).write.parquet(
+            new_state
+        )
         spark.createDataFrame(
             [(m, new_state)], "batch string, state_path string"
         ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log_dir)

@@ -133,7 +133,7 @@ def hot_questions_last_week(silver_questions: DataFrame, silver_answers: DataFra
     start = end - F.expr("INTERVAL 7 DAYS")
     recent = silver_answers.where((F.col("creation_date") >= start) & (F.col("creation_date") < end))
     counts = recent.groupBy("question_id").agg(F.count(F.lit(1)).alias("answers_7d"))
-    best = top_k(counts, [F.col("answers_7d").desc(), F.col("question_id").asc()], k)
+    best = top_k(counts, [F.col("answers_7d").desc(), F.col("question_id").asc_nulls_last()], k)
     titled = best.join(silver_questions.select("question_id", "title"), "question_id", "left")
     return titled.select("rank", "question_id", "title", "answers_7d").orderBy("rank")
 

@@ -25,7 +25,7 @@ def answers_per_question(silver_answers: DataFrame) -> DataFrame:
 
 def orphan_answers(silver_questions: DataFrame, silver_answers: DataFrame) -> DataFrame:
     """Questions referenced by answers but never fetched, with their answer counts."""
-    per_q = answers_per_question(silver_answers)
+    per_q = answers_per_question(silver_answers.where(F.col("question_id").isNotNull()))
     return per_q.join(silver_questions.select("question_id"), "question_id", "left_anti").select(
         "question_id", "answers", "accepted", "first_answer_at"
     )

@@ -20,6 +20,24 @@ from qalake.schemas import (
     SILVER_QUESTION_COLUMNS,
 )
 
+# Final tie-breaks of the version order (bronze names), for rows that tie on both times and
+# the snapshot name without being exact repeats.
+QUESTION_TIE_BREAK = [
+    "view_count", "answer_count", "score", "accepted_answer_id", "closed_date", "last_edit_date",
+    "is_answered", "title", "content_license", "link", "closed_reason", "tags", "owner.user_id",
+    "owner.reputation", "owner.account_id", "owner.accept_rate", "owner.user_type",
+    "owner.display_name", "owner.profile_image", "owner.link",
+]
+ANSWER_TIE_BREAK = [
+    "question_id", "score", "is_accepted", "owner.user_id", "owner.reputation", "owner.display_name",
+]
+
+
+def typed_tie_break(names: list[str]) -> list[str]:
+    """The tie-break columns under their silver names (owner.x becomes owner_x)."""
+    return [n.replace(".", "_") for n in names]
+
+
 QUESTION_GATE = GateSpec(key="question_id")
 ANSWER_GATE = GateSpec(key="answer_id", not_null=("question_id",))
 
@@ -32,12 +50,12 @@ def flatten_struct(struct: str, fields: list[str]) -> list:
 def latest_question_versions(bronze: DataFrame) -> DataFrame:
     """Latest bronze row per non-null question_id, bronze columns kept (epoch seconds)."""
     keyed = bronze.where(F.col("question_id").isNotNull())
-    return latest_per_key(keyed, ["question_id"], version_order())
+    return latest_per_key(keyed, ["question_id"], version_order(tie_break=QUESTION_TIE_BREAK))
 
 
 def latest_answer_versions(bronze: DataFrame) -> DataFrame:
     keyed = bronze.where(F.col("answer_id").isNotNull())
-    return latest_per_key(keyed, ["answer_id"], version_order())
+    return latest_per_key(keyed, ["answer_id"], version_order(tie_break=ANSWER_TIE_BREAK))
 
 
 def type_question(df: DataFrame) -> DataFrame:

@@ -5,7 +5,18 @@ matching layer or job returns, over the landed tables registered as views under
 Timestamps are naive UTC values (`make_timestamp` of microseconds).
 """
 
-SILVER_QUESTIONS_SQL = """
+from qalake.plans.silver import ANSWER_TIE_BREAK, QUESTION_TIE_BREAK
+
+QUESTION_VERSION_ORDER_SQL = (
+    "last_activity_date DESC NULLS LAST, creation_date DESC NULLS LAST, snapshot DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in QUESTION_TIE_BREAK)
+)
+ANSWER_VERSION_ORDER_SQL = (
+    "last_activity_date DESC NULLS LAST, creation_date DESC NULLS LAST, snapshot DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in ANSWER_TIE_BREAK)
+)
+
+SILVER_QUESTIONS_SQL = f"""
 SELECT question_id, title, link, content_license, is_answered, view_count, answer_count, score, tags,
        make_timestamp(creation_date * 1000000) AS creation_date,
        make_timestamp(last_activity_date * 1000000) AS last_activity_date,
@@ -18,14 +29,12 @@ SELECT question_id, title, link, content_license, is_answered, view_count, answe
        owner.accept_rate AS owner_accept_rate, owner.display_name AS owner_display_name,
        owner.profile_image AS owner_profile_image, owner.link AS owner_link
 FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY question_id
-      ORDER BY last_activity_date DESC NULLS LAST, creation_date DESC NULLS LAST, snapshot DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY {QUESTION_VERSION_ORDER_SQL}) AS rn
   FROM question_snapshots WHERE question_id IS NOT NULL
 ) WHERE rn = 1
 """
 
-SILVER_ANSWERS_SQL = """
+SILVER_ANSWERS_SQL = f"""
 SELECT answer_id, question_id,
        make_timestamp(creation_date * 1000000) AS creation_date,
        score, is_accepted,
@@ -34,9 +43,7 @@ SELECT answer_id, question_id,
        CAST(make_timestamp(creation_date * 1000000) AS DATE) AS date,
        make_timestamp(last_activity_date * 1000000) AS last_activity_date
 FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY answer_id
-      ORDER BY last_activity_date DESC NULLS LAST, creation_date DESC NULLS LAST, snapshot DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY answer_id ORDER BY {ANSWER_VERSION_ORDER_SQL}) AS rn
   FROM answer_snapshots WHERE answer_id IS NOT NULL
 ) WHERE rn = 1
 """

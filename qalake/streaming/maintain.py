@@ -46,7 +46,8 @@ CARRY = {"questions": ("date",), "answers": ("date", "is_accepted", "question_id
 def typed_latest(entity: str, bronze: DataFrame) -> DataFrame:
     """Latest version per key among bronze rows, typed as silver, with its snapshot name."""
     key = KEYS[entity]
-    latest = latest_per_key(bronze.where(F.col(key).isNotNull()), [key], version_order())
+    tie_break = silver.QUESTION_TIE_BREAK if entity == "questions" else silver.ANSWER_TIE_BREAK
+    latest = latest_per_key(bronze.where(F.col(key).isNotNull()), [key], version_order(tie_break=tie_break))
     typed = silver.type_question(latest) if entity == "questions" else silver.type_answer(latest)
     return typed.join(latest.select(key, "snapshot"), key)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from qalake import jobs
+from qalake.operators.quality import DataQualityError
 from qalake.plans.reference_sql import reference_sql
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
+
+GATED = {"silver_questions": "dq_silver_questions_report", "silver_answers": "dq_silver_answers_report"}
 
 ORDERED = {"busiest_days", "best_acceptance_days", "low_acceptance_questions", "top_tags",
            "top_tags_by_acceptance", "most_viewed_questions", "unresolved_questions",
@@ -18,5 +21,11 @@ ORDERED = {"busiest_days", "best_acceptance_days", "low_acceptance_questions", "
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, dataset):
     tables_dir = request.getfixturevalue(dataset)
+    if name in GATED:
+        _, report = duck_rows(tables_dir, reference_sql()[GATED[name]])
+        if not all(row[-1] for row in report):
+            with pytest.raises(DataQualityError):
+                getattr(jobs, name)(spark, tables_dir)
+            return
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, tables_dir, reference_sql()[name], ordered=name in ORDERED)

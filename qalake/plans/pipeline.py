@@ -127,25 +127,49 @@ def full_refresh(spark: SparkSession, bronze_questions: DataFrame, bronze_answer
     """Rebuild silver, gold and serving from all bronze rows in dependency order, then write the
     seven ranking results. The first failed gate stops the run before any later table changes.
     Returns (table_name, row_count) for the six silver and gold tables.
+
+    Each stage is fed the persisted, checked frame of the stage before it rather than a
+    re-read of the folder just written, so the partitioned tables are listed once, by readers.
     """
     lake = LakePaths(root)
-    sq = build_silver_questions(bronze_questions, lake.silver_questions, as_of)
-    sa = build_silver_answers(bronze_answers, lake.silver_answers, as_of)
-    fq = build_fact_questions(sq, lake.gold("fact_questions"))
-    fa = build_fact_answers(sa, lake.gold("fact_answers"))
-    acc = build_agg_question_acceptance(fa, lake.gold("agg_question_acceptance"))
-    daily = build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
-    golds = {
-        "fact_questions": fq, "fact_answers": fa,
-        "agg_question_acceptance": acc, "agg_daily_activity": daily,
-    }
-    serving.publish_serving_tables(spark, golds, database, lake.serving)
-    tables = {name: spark.table(f"{database}.{name}") for name in golds}
-    for name, result in ranking_results(tables).items():
-        write_table(result, lake.result(name))
-    counts = [
-        ("silver_questions", sq.count()), ("silver_answers", sa.count()),
-        ("fact_questions", fq.count()), ("fact_answers", fa.count()),
-        ("agg_question_acceptance", acc.count()), ("agg_daily_activity", daily.count()),
-    ]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    persisted = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(df)
+        return df
+
+    try:
+        sq = keep(silver.silver_questions(bronze_questions))
+        enforce_gate(sq, GateSpec(key="question_id", as_of=as_of))
+        sa = keep(silver.silver_answers(bronze_answers))
+        enforce_gate(sa, GateSpec(key="answer_id", not_null=("question_id",), as_of=as_of))
+        write_partitioned(sq, lake.silver_questions)
+        write_partitioned(sa, lake.silver_answers)
+        fq = gold.fact_questions(sq)
+        fa = gold.fact_answers(sa)
+        write_partitioned(fq, lake.gold("fact_questions"))
+        write_partitioned(fa, lake.gold("fact_answers"))
+        acc = keep(gold.agg_question_acceptance(fa))
+        daily = keep(gold.agg_daily_activity(fq, fa))
+        write_table(acc, lake.gold("agg_question_acceptance"))
+        write_table(daily, lake.gold("agg_daily_activity"))
+        golds = {
+            "fact_questions": fq, "fact_answers": fa,
+            "agg_question_acceptance": acc, "agg_daily_activity": daily,
+        }
+        counts = serving.publish_serving_tables(spark, golds, database, lake.serving)
+        tables = {name: spark.table(f"{database}.{name}") for name in golds}
+        for name, result in ranking_results(tables).items():
+            write_table(result, lake.result(name))
+        sizes = {r["table_name"]: r["row_count"] for r in counts.collect()}
+        rows = [
+            ("silver_questions", sizes["fact_questions"]), ("silver_answers", sizes["fact_answers"]),
+            ("fact_questions", sizes["fact_questions"]), ("fact_answers", sizes["fact_answers"]),
+            ("agg_question_acceptance", sizes["agg_question_acceptance"]),
+            ("agg_daily_activity", sizes["agg_daily_activity"]),
+        ]
+    finally:
+        for df in persisted:
+            df.unpersist()
+    return spark.createDataFrame(rows, COUNT_SCHEMA)

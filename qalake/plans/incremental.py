@@ -82,9 +82,9 @@ def winning_versions(spark: SparkSession, table: str, key: str, candidates: Data
                      tie_break: list[str] | None = None) -> DataFrame:
     """Candidates (typed silver rows) that win over the stored row of their key.
 
-    A candidate wins if its key is new or it is not older in the silver order (activity, then
-    creation, then `tie` such as the snapshot name when the table keeps it; on a full tie the
-    candidate wins, so replays change nothing). Stale re-reads never win. The result is
+    A candidate wins if its key is new or it is not older in the silver order: activity, then
+    creation, then, when the table keeps it, the snapshot name `tie` and the remaining fields.
+    On a full tie the candidate wins, so replays change nothing. Stale re-reads never win. The result is
     checkpointed and carries `old_exists` and the stored row's `old_<c>` for c in `carry`.
     """
     if tie_break is None:
@@ -96,7 +96,9 @@ def winning_versions(spark: SparkSession, table: str, key: str, candidates: Data
         order.append(F.col(tie).desc_nulls_last())
     order += [F.col(c).desc_nulls_last() for c in tie_break]
     latest = latest_per_key(candidates, [key], order)
-    tie_cols = ([F.col(tie)] if tie is not None else []) + [F.col(c) for c in tie_break]
+    # Without a snapshot column in the table, candidates come from later snapshots than any
+    # stored row, so they win every tie on the two times.
+    tie_cols = [F.col(tie)] + [F.col(c) for c in tie_break] if tie is not None else []
     current = spark.table(table).select(
         key, _version_key(F.col("last_activity_date"), F.col("creation_date"), tie_cols).alias("old_key"),
         F.lit(True).alias("old_exists"), *[F.col(c).alias(f"old_{c}") for c in carry],

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from qalake.functions.rates import ratio, ratio_or_zero
 from qalake.operators.dedup import latest_per_key, version_order
+from qalake.operators.quality import DataQualityError
 from qalake.plans import incremental, silver
 
 DELTA_SCHEMA = T.StructType(
@@ -90,11 +91,21 @@ def _recorded(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str | None = None):
-    """The stage-one foreachBatch function for `entity` ('questions' or 'answers')."""
+def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str | None = None,
+                  failures: list | None = None):
+    """The stage-one foreachBatch function for `entity` ('questions' or 'answers'). A failed
+    gate stops the stream; the error is also appended to `failures` for the caller."""
     key = KEYS[entity]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        try:
+            _merge(batch, batch_id)
+        except DataQualityError as err:
+            if failures is not None:
+                failures.append(err)
+            raise
+
+    def _merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = typed_latest(entity, batch)
         winners = incremental.winning_versions(spark, table, key, candidates, CARRY[entity], tie="snapshot")
@@ -117,13 +128,19 @@ def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
+    failures: list = []
     query = (
-        stream.writeStream.foreachBatch(merge_batches(entity, table, staging_root, deltas_dir))
+        stream.writeStream.foreachBatch(merge_batches(entity, table, staging_root, deltas_dir, failures))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except Exception:
+        if failures:
+            raise failures[0] from None
+        raise
 
 
 def _upsert_mart(key: str, path: str, finish):

@@ -9,7 +9,18 @@ from qalake.operators.quality import DataQualityError
 from qalake.plans.reference_sql import reference_sql
 from tests.oracle import assert_same, duck_rows
 
-GATED = {"silver_questions": "dq_silver_questions_report", "silver_answers": "dq_silver_answers_report"}
+QUESTIONS_GATE, ANSWERS_GATE = "dq_silver_questions_report", "dq_silver_answers_report"
+# Jobs that write gated silver tables: they must fail when the gate fails.
+GATED = {
+    "silver_questions": [QUESTIONS_GATE], "silver_answers": [ANSWERS_GATE],
+    "incremental_silver_merge": [ANSWERS_GATE], "resume_after_stop": [QUESTIONS_GATE],
+    "compact_silver_files": [QUESTIONS_GATE], "backfill_date_range": [QUESTIONS_GATE, ANSWERS_GATE],
+    "streaming_silver_questions": [QUESTIONS_GATE], "streaming_silver_answers": [ANSWERS_GATE],
+    "streaming_question_acceptance": [ANSWERS_GATE],
+    "streaming_daily_activity": [QUESTIONS_GATE, ANSWERS_GATE],
+    "full_refresh_run": [QUESTIONS_GATE, ANSWERS_GATE, "dq_serving_contract"],
+    "serving_tables": ["dq_serving_contract"],
+}
 
 ORDERED = {"busiest_days", "best_acceptance_days", "low_acceptance_questions", "top_tags",
            "top_tags_by_acceptance", "most_viewed_questions", "unresolved_questions",
@@ -22,8 +33,8 @@ ORDERED = {"busiest_days", "best_acceptance_days", "low_acceptance_questions", "
 def test_matches_reference_sql(spark, request, name, dataset):
     tables_dir = request.getfixturevalue(dataset)
     if name in GATED:
-        _, report = duck_rows(tables_dir, reference_sql()[GATED[name]])
-        if not all(row[-1] for row in report):
+        reports = [duck_rows(tables_dir, reference_sql()[gate])[1] for gate in GATED[name]]
+        if not all(row[-1] for report in reports for row in report):
             with pytest.raises(DataQualityError):
                 getattr(jobs, name)(spark, tables_dir)
             return

@@ -66,11 +66,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 300) -> DataFrame:
     """(node, rank) by weighted PageRank over the nodes on `edges`.
 
-    Out-weights are normalised per node; the rank of nodes without out-edges is spread evenly
-    over all nodes; ranks sum to 1. Iterates until the L1 change is below `tolerance`.
+    Out-weights are normalised per node; the rank held by nodes without out-edges is spread
+    evenly over all nodes; ranks sum to 1. Iterates until the L1 change between two iterations
+    is below `tolerance`. Every iteration checkpoints its ranks (the ranks feed two branches of
+    the next step, so an uncut plan would double in size each round), then one aggregate over
+    the checkpoint measures both the change and the next dangling mass.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -80,32 +83,34 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     out_weight = w.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = w.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     links = links.checkpoint(eager=True)
-    nodes = w.select(F.col("src").alias("node")).union(w.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    nodes = (
+        w.select(F.col("src").alias("node")).union(w.select(F.col("dst").alias("node"))).distinct()
+        .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
+        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .checkpoint(eager=True)
+    )
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling = (
-            ranks.join(has_out, "node", "left").where(F.col("has_out").isNull())
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")).first()["d"]
-        )
         contrib = (
-            links.join(ranks.withColumnRenamed("node", "src"), "src")
+            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new_ranks = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
-        ).checkpoint(eager=True)
-        delta = (
-            new_ranks.alias("n").join(ranks.alias("o"), "node")
-            .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("d")).first()["d"]
+        base = (1.0 - damping) / n + damping * dangling_mass / n
+        stepped = ranks.select("node", "dangling", F.col("rank").alias("old")).join(contrib, "node", "left").select(
+            "node", "dangling", "old",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
         )
-        ranks = new_ranks
-        if delta is None or delta < tolerance:
+        stepped = stepped.checkpoint(eager=True)
+        stats = stepped.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling_mass"),
+        ).first()
+        ranks, dangling_mass = stepped.select("node", "dangling", "rank"), stats["dangling_mass"]
+        if stats["delta"] < tolerance:
             break
-    return ranks
+    return ranks.select("node", "rank")

@@ -31,9 +31,11 @@ def read_bronze_json(spark: SparkSession, path: str, schema: T.StructType, layou
         reader = reader.option("pathGlobFilter", f"{prefix}_*")
     df = reader.json(path)
     name = F.col("_metadata.file_path")
+    # Snapshots landed by Spark are folders `snapshot=<name>` (or `<name>`) holding part files;
+    # snapshots landed as single files carry the name themselves.
+    in_folder = F.regexp_extract(name, r"snapshot=([^/]+)/[^/]+$", 1)
     if layout == "array":
-        snapshot = F.element_at(F.split(name, "/"), -1)
+        own = F.element_at(F.split(name, "/"), -1)
     else:
-        # Spark-written snapshots are folders named after the snapshot, holding part files.
-        snapshot = F.element_at(F.split(name, "/"), -2)
-    return df.withColumn("snapshot", snapshot)
+        own = F.element_at(F.split(name, "/"), -2)
+    return df.withColumn("snapshot", F.when(in_folder != "", in_folder).otherwise(own))

@@ -184,3 +184,14 @@ def test_landed_snapshot_files_read_back(spark):
 
 def test_bronze_snapshots_schema_matches_tables(spark):
     assert [f.name for f in QUESTION_SNAPSHOTS.fields][-1] == "snapshot"
+
+
+def test_landed_files_scan_back_as_bronze(spark):
+    items = [{"answer_id": 5, "question_id": 6, "score": 2, "owner": {"user_id": 1}}, {"answer_id": 7}]
+    classified = api.classify_pages(pages(spark, [json.dumps({"items": items}), json.dumps({"items": items[:1]})]))
+    folder = tempfile.mkdtemp(prefix="qalake-land-") + "/answers"
+    api.land_snapshot_files(api.landed_pages(classified, "answers"), folder)
+    bronze = read_bronze_json(spark, folder, ANSWER_RECORD, layout="array")
+    got = sorted((r["snapshot"], r["answer_id"], r["score"]) for r in bronze.collect())
+    assert got == [("answers_2024-01-01T00-00-00.json", 5, 2), ("answers_2024-01-01T00-00-00.json", 7, None),
+                   ("answers_2024-01-01T00-00-01.json", 5, 2)]

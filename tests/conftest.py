@@ -49,3 +49,8 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    return os.path.join(data_root(), "sf0.1")

@@ -40,3 +40,10 @@ def test_matches_reference_sql(spark, request, name, dataset):
             return
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, tables_dir, reference_sql()[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["page_validation_quarantine", "api_fetch_health", "duplicate_api_pages",
+                                  "parse_question_pages", "parse_answer_pages"])
+def test_response_jobs_on_varied_responses(spark, sf1, name):
+    df = getattr(jobs, name)(spark, sf1)
+    assert_same(df, sf1, reference_sql()[name])

@@ -610,8 +610,10 @@ def streaming_question_acceptance(spark: SparkSession, tables_dir: str) -> DataF
     root = new_run_root(spark, "stream_acceptance")
     deltas = f"{root}/deltas"
     _stream_silver(spark, layers, "answers", root, deltas)
-    mart = f"{root}/gold/agg_question_acceptance"
-    maintain.run_mart_stream(spark, deltas, "question", mart, f"{root}/_checkpoints/mart")
+    mart = maintain.create_question_mart(
+        spark, f"stream_acceptance_{root.rsplit('-', 1)[-1]}", f"{root}/gold/agg_question_acceptance"
+    )
+    maintain.run_mart_stream(spark, deltas, "question", mart, f"{root}/_checkpoints/mart", f"{root}/_staging")
     return maintain.read_mart(spark, mart, "question")
 
 

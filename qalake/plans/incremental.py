@@ -46,31 +46,38 @@ def _temp_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def replace_date_partitions(spark: SparkSession, table: str, content: DataFrame, dates: list[date],
-                            staging: str) -> None:
-    """Make the rows of `table` for each date in `dates` exactly the rows of `content` (which
-    must only hold those dates). Dates without content rows end up empty."""
+def replace_partitions(spark: SparkSession, table: str, content: DataFrame, values: list, staging: str,
+                       partition_col: str = "date") -> None:
+    """Make the rows of `table` for each `partition_col` value in `values` exactly the rows of
+    `content` (which must only hold those values). Values without content rows end up empty."""
     columns = spark.table(table).columns
-    write_partitioned(content.select(*columns), staging)
+    write_partitioned(content.select(*columns), staging, partition_col)
     staged = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
     view = _temp_name("staged")
     staged.createOrReplaceTempView(view)
-    filled = {r["date"] for r in staged.select("date").distinct().collect()}
-    data_cols = ", ".join(f"`{c}`" for c in columns if c != "date")
+    filled = {r[partition_col] for r in staged.select(partition_col).distinct().collect()}
+    data_cols = ", ".join(f"`{c}`" for c in columns if c != partition_col)
     if filled:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date) SELECT * FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col}) SELECT * FROM {view}")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    for d in sorted(set(dates) - filled):
+    for value in sorted(set(values) - filled):
+        literal = f"DATE'{value.isoformat()}'" if isinstance(value, date) else repr(value)
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (date = DATE'{d.isoformat()}') "
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = {literal}) "
             f"SELECT {data_cols} FROM {view} WHERE false"
         )
     spark.catalog.dropTempView(view)
 
 
+def replace_date_partitions(spark: SparkSession, table: str, content: DataFrame, dates: list[date],
+                            staging: str) -> None:
+    """`replace_partitions` on the `date` column."""
+    replace_partitions(spark, table, content, dates, staging, "date")
+
+
 def _version_key(lad: Column, cd: Column, ties: list[Column] | None = None) -> Column:
     """Silver version order as one comparable value: a struct compares field by field and a
     null field ranks below any value, matching descending order with nulls last."""

@@ -143,15 +143,18 @@ def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_
         raise
 
 
-def _upsert_mart(key: str, path: str, finish):
-    """foreachBatch of stage two: replace the changed mart rows, keep the rest."""
+MART_BUCKETS = 64
+
+
+def _upsert_daily(path: str, finish):
+    """foreachBatch of stage two for the daily mart (one row per day): replace changed days."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = finish(batch)
         try:
             previous = spark.read.parquet(path)
-            merged = previous.join(changed.select(key), key, "left_anti").unionByName(changed)
+            merged = previous.join(changed.select("date"), "date", "left_anti").unionByName(changed)
         except AnalysisException:
             merged = changed
         staged = f"{path}-staged-{batch_id}-{uuid.uuid4().hex[:8]}"
@@ -161,8 +164,44 @@ def _upsert_mart(key: str, path: str, finish):
     return upsert
 
 
-def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, path: str, checkpoint: str) -> None:
-    """Stage two: running totals from the delta files into a mart ('question' or 'daily')."""
+def _bucket(key: str):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(MART_BUCKETS)).cast("int")
+
+
+def _upsert_by_bucket(table: str, staging_root: str, finish):
+    """foreachBatch of stage two for the per-question mart: the table is partitioned by a hash
+    bucket of question_id, and only the buckets holding changed questions are rewritten."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = finish(batch).withColumn("bucket", _bucket("question_id")).checkpoint(eager=True)
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        stored = spark.table(table)
+        kept = stored.where(F.col("bucket").isin(touched)).alias("s").join(
+            changed.select("question_id").alias("c"), F.col("s.question_id").eqNullSafe(F.col("c.question_id")),
+            "left_anti",
+        )
+        content = kept.select(*stored.columns).unionByName(changed.select(*stored.columns))
+        incremental.replace_partitions(
+            spark, table, content, touched, f"{staging_root}/mart-{batch_id}-{uuid.uuid4().hex[:8]}", "bucket"
+        )
+
+    return upsert
+
+
+def create_question_mart(spark: SparkSession, table: str, path: str) -> str:
+    """An empty per-question mart partitioned by hash bucket of question_id."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (question_id BIGINT, total_answers BIGINT, accepted_answers BIGINT, "
+        f"accepted_answer_rate DOUBLE, bucket INT) USING parquet PARTITIONED BY (bucket) LOCATION '{path}'"
+    )
+    return table
+
+
+def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, target: str, checkpoint: str,
+                    staging_root: str | None = None) -> None:
+    """Stage two: running totals from the delta files into a mart. `mart` is 'question' (then
+    `target` names the bucketed catalog table) or 'daily' (then `target` is a folder)."""
     deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_dir)
     if mart == "question":
         grouped = deltas.where(F.col("entity") == "answers").groupBy("question_id").agg(
@@ -175,7 +214,7 @@ def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, path: str,
                 ratio("accepted_answers", "total_answers").alias("accepted_answer_rate"),
             )
 
-        key = "question_id"
+        sink = _upsert_by_bucket(target, staging_root or f"{checkpoint}-staging", finish)
     else:
         grouped = deltas.groupBy("date").agg(
             F.sum("d_answers").alias("total_answers"), F.sum("d_accepted").alias("accepted_answers"),
@@ -189,10 +228,10 @@ def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, path: str,
                 ratio_or_zero("accepted_answers", "total_answers").alias("accepted_answer_rate_daily"),
             )
 
-        key = "date"
+        sink = _upsert_daily(target, finish)
     query = (
         grouped.writeStream.outputMode("update")
-        .foreachBatch(_upsert_mart(key, path, finish))
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -200,11 +239,11 @@ def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, path: str,
     query.awaitTermination()
 
 
-def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
+def read_mart(spark: SparkSession, target: str, mart: str) -> DataFrame:
     """The maintained mart without rows whose totals fell to zero."""
-    df = spark.read.parquet(path)
     if mart == "question":
-        return df.where(F.col("total_answers") > 0)
+        return spark.table(target).where(F.col("total_answers") > 0).drop("bucket")
+    df = spark.read.parquet(target)
     return df.where((F.col("total_answers") > 0) | (F.col("total_questions") > 0))
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qalake.operators.quality import GateSpec, gate_report
+from qalake.operators.quality import gate_report
 from qalake.plans import (
     activity,
     gold,

@@ -224,6 +224,16 @@ def _read_commits(spark: SparkSession, log_dir: str) -> DataFrame | None:
         return None
 
 
+PUBLISHED = "published"
+
+
+def _commit(spark: SparkSession, log_dir: str, batch: str, path: str) -> None:
+    """Append one entry to the commit log; an append becomes visible only when its job commits."""
+    spark.createDataFrame([(batch, path)], "batch string, state_path string").withColumn(
+        "committed_at", F.current_timestamp()
+    ).write.mode("append").parquet(log_dir)
+
+
 def restartable_silver_questions(spark: SparkSession, bronze_questions: DataFrame, snapshot_files: DataFrame,
                                  root: str, stop_after: int | None = None) -> DataFrame | None:
     """Silver questions built snapshot month by snapshot month, resumable after any stop.
@@ -232,8 +242,9 @@ def restartable_silver_questions(spark: SparkSession, bronze_questions: DataFram
     of its own; only then is the batch appended to the commit log (an append is visible only
     once its job commits). A restart reads the log, takes the last committed state and goes on
     with the next month; a state folder without a log entry is never read. Empty snapshot files
-    count as processed. When all months are committed the silver table is gated and written.
-    Returns the finished silver table, or None when stopped after `stop_after` batches.
+    count as processed. When all months are committed the silver table is gated, written to a
+    fresh folder and published by a last log entry. Returns the finished silver table, or None
+    when stopped after `stop_after` batches.
     """
     from qalake.functions.time import snapshot_time
     from qalake.operators.dedup import latest_per_key, version_order
@@ -263,17 +274,29 @@ def restartable_silver_questions(spark: SparkSession, bronze_questions: DataFram
         latest_per_key(rows, ["question_id"], version_order(tie_break=silver.QUESTION_TIE_BREAK)).write.parquet(
             new_state
         )
-        spark.createDataFrame(
-            [(m, new_state)], "batch string, state_path string"
-        ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log_dir)
+        _commit(spark, log_dir, m, new_state)
         state_path = new_state
         processed += 1
+    if processed == 0 and PUBLISHED in done:
+        return published_silver_questions(spark, root)
     if state_path is None:
         final = keyed.where(F.lit(False))
     else:
         final = spark.read.schema(bronze_questions.schema).parquet(state_path)
     silver_rows = silver.silver_questions(final)
     enforce_gate(silver_rows, silver.QUESTION_GATE)
-    out = f"{root}/silver/questions"
+    # A fresh folder, recorded in the log only once complete: readers follow the log, so a
+    # stop during this write leaves nothing half-written in view.
+    out = f"{root}/silver/questions-{uuid.uuid4().hex}"
     write_partitioned(silver_rows, out)
+    _commit(spark, log_dir, PUBLISHED, out)
     return spark.read.parquet(out)
+
+
+def published_silver_questions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The silver table the restartable refresh last published under `root`, if any."""
+    commits = _read_commits(spark, f"{root}/_commits")
+    if commits is None:
+        return None
+    rows = commits.where(F.col("batch") == PUBLISHED).orderBy(F.col("committed_at").desc()).limit(1).collect()
+    return spark.read.parquet(rows[0]["state_path"]) if rows else None

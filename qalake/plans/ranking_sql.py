@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect) for the ranking queries, over the landed tables as views."""
 
 from qalake.plans.silver_sql import (
-    AGG_QUESTION_ACCEPTANCE_SQL,
     FACT_ANSWERS_SQL,
     FACT_QUESTIONS_SQL,
     SERVING_DAILY_ACTIVITY_SQL,

@@ -631,3 +631,16 @@ def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.read_mart(spark, mart, "daily").select(
         "date", "total_answers", "accepted_answers", "total_questions", "accepted_answer_rate_daily"
     )
+
+
+# ---- further analyses ---------------------------------------------------------------------
+
+def answerer_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answerer: answers to fetched questions and the median minutes from asking to answer."""
+    layers = Layers(spark, tables_dir)
+    return users.answerer_response_latency(layers.silver_questions, layers.silver_answers)
+
+
+def tag_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly questions per tag and the change from the tag's previous active week."""
+    return tags.tag_weekly_trend(Layers(spark, tables_dir).silver_questions)

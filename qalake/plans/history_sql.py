@@ -197,3 +197,13 @@ l AS (SELECT *, lag(reputation) OVER (PARTITION BY user_id ORDER BY observed_at,
 SELECT user_id, observed_at, reputation, reputation - prev AS change
 FROM l WHERE prev IS NULL OR prev <> reputation
 """
+
+ANSWERER_RESPONSE_LATENCY_SQL = f"""
+WITH t AS (SELECT a.owner_user_id AS user_id, a.creation_date,
+                  (epoch(a.creation_date) - epoch(q.creation_date)) / 60.0 AS minutes
+           FROM ({SILVER_ANSWERS_SQL}) a JOIN ({SILVER_QUESTIONS_SQL}) q ON a.question_id = q.question_id
+           WHERE a.owner_user_id IS NOT NULL AND a.creation_date IS NOT NULL)
+SELECT user_id, count(*) AS answers, median(minutes) AS median_minutes,
+       min(creation_date) AS first_answer_at, max(creation_date) AS last_answer_at
+FROM t GROUP BY user_id
+"""

@@ -73,4 +73,6 @@ def reference_sql() -> dict[str, str]:
         "full_refresh_run": pipeline_sql.REFRESHED_TABLE_COUNTS_SQL,
         "serving_tables": pipeline_sql.SERVING_TABLE_COUNTS_SQL,
         "dq_serving_contract": pipeline_sql.DQ_SERVING_CONTRACT_SQL,
+        "answerer_response_latency": history_sql.ANSWERER_RESPONSE_LATENCY_SQL,
+        "tag_weekly_trend": tags_sql.TAG_WEEKLY_TREND_SQL,
     }

@@ -118,3 +118,19 @@ def tag_graph_components(silver_questions: DataFrame) -> DataFrame:
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("tag", "component", "size")
+
+
+def tag_weekly_trend(silver_questions: DataFrame) -> DataFrame:
+    """Questions per tag per week (weeks start on Monday) and the change from the tag's previous
+    week with questions. Counts are aggregated before the per-tag window, so a tag's window holds
+    one row per week, not its questions."""
+    from pyspark.sql import Window
+
+    weekly = distinct_tags(silver_questions, "date").groupBy(
+        "tag", F.date_trunc("week", F.col("date")).cast("date").alias("week")
+    ).agg(F.count(F.lit(1)).alias("questions"))
+    previous = F.lag("questions").over(Window.partitionBy("tag").orderBy("week"))
+    return weekly.select(
+        "tag", "week", "questions", previous.alias("previous_questions"),
+        (F.col("questions") - F.coalesce(previous, F.lit(0))).alias("change"),
+    )

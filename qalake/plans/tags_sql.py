@@ -73,3 +73,11 @@ SELECT answer_id, question_id,
        count(*) OVER (PARTITION BY question_id) AS answers_in_question
 FROM ({SILVER_ANSWERS_SQL})
 """
+
+TAG_WEEKLY_TREND_SQL = f"""
+WITH w AS (SELECT tag, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS questions
+           FROM ({_DISTINCT_TAGS}) GROUP BY 1, 2)
+SELECT tag, week, questions, lag(questions) OVER (PARTITION BY tag ORDER BY week) AS previous_questions,
+       questions - coalesce(lag(questions) OVER (PARTITION BY tag ORDER BY week), 0) AS change
+FROM w
+"""

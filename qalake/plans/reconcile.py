@@ -118,9 +118,13 @@ def time_to_first_answer(silver_questions: DataFrame, silver_answers: DataFrame)
 def time_to_accepted_answer(silver_questions: DataFrame, silver_answers: DataFrame) -> DataFrame:
     """Seconds from asking to the accepted answer, and its rank by creation among the answers.
 
-    The rank counts earlier answers with a join to one row per question plus a partial
-    aggregate, rather than a window over each question's answers.
+    Answers are counted per (question, creation time) first; a skew-safe running sum over those
+    counts gives, for each creation time, how many answers of the question came strictly
+    earlier. The accepted answer then joins one row, so the hot question's answers are never
+    gathered in one task.
     """
+    from qalake.operators.sequence import sequenced
+
     accepted = silver_questions.where(F.col("accepted_answer_id").isNotNull()).select(
         "question_id", "accepted_answer_id", F.col("creation_date").alias("asked")
     )
@@ -131,16 +135,19 @@ def time_to_accepted_answer(silver_questions: DataFrame, silver_answers: DataFra
         ),
         ["question_id", "accepted_answer_id"],
     )
-    earlier = (
-        silver_answers.select("question_id", "creation_date")
-        .join(matched.select("question_id", "accepted_at"), "question_id")
-        .groupBy("question_id")
-        .agg(F.count_if(F.col("creation_date") < F.col("accepted_at")).alias("earlier"))
-    )
-    return matched.join(earlier, "question_id").select(
+    per_time = (
+        silver_answers.where(F.col("creation_date").isNotNull())
+        .groupBy("question_id", "creation_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    earlier = sequenced(
+        per_time, ["question_id"], [F.col("creation_date").asc()], running={"earlier": ("sum", "n", False)}
+    ).select("question_id", F.col("creation_date").alias("accepted_at"), "earlier")
+    ranked = matched.join(earlier, ["question_id", "accepted_at"], "left")
+    return ranked.select(
         "question_id", "accepted_answer_id",
         (F.unix_seconds(F.col("accepted_at")) - F.unix_seconds(F.col("asked"))).alias("seconds"),
-        (F.col("earlier") + 1).cast("int").alias("answer_rank"),
+        (F.coalesce(F.col("earlier"), F.lit(0)) + 1).cast("int").alias("answer_rank"),
     )
 
 

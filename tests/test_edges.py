@@ -195,3 +195,16 @@ def test_landed_files_scan_back_as_bronze(spark):
     got = sorted((r["snapshot"], r["answer_id"], r["score"]) for r in bronze.collect())
     assert got == [("answers_2024-01-01T00-00-00.json", 5, 2), ("answers_2024-01-01T00-00-00.json", 7, None),
                    ("answers_2024-01-01T00-00-01.json", 5, 2)]
+
+
+def test_landing_again_keeps_one_file_per_snapshot_and_earlier_ones(spark):
+    first = api.landed_pages(api.classify_pages(pages(spark, [json.dumps({"items": [{"answer_id": 1}]})])), "answers")
+    later_pages = pages(spark, [json.dumps({"items": [{"answer_id": 1}]}), json.dumps({"items": [{"answer_id": 2}]})])
+    later = api.landed_pages(api.classify_pages(later_pages), "answers").where("page_id = 1")
+    folder = tempfile.mkdtemp(prefix="qalake-land-") + "/answers"
+    api.land_snapshot_files(first, folder)
+    api.land_snapshot_files(later, folder)
+    api.land_snapshot_files(later, folder)
+    bronze = read_bronze_json(spark, folder, ANSWER_RECORD, layout="array")
+    got = sorted((r["snapshot"], r["answer_id"]) for r in bronze.collect())
+    assert got == [("answers_2024-01-01T00-00-00.json", 1), ("answers_2024-01-01T00-00-01.json", 2)]

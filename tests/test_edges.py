@@ -132,6 +132,7 @@ def test_empty_bodies_give_no_rows(spark):
 
 def test_page_outcomes(spark):
     good = {"items": [{"answer_id": 1, "question_id": 2, "is_accepted": True, "owner": {"user_id": 3}}]}
+    # Made-up responses, one deliberately truncated and two with wrongly typed fields.
     bodies = [
         json.dumps(good),
         json.dumps({"items": [{"answer_id": 1, "score": "1,204"}]}),
@@ -163,6 +164,7 @@ def test_bronze_json_array_layout_round_trip(spark):
 def test_bronze_json_corrupt_file_fails(spark):
     folder = tempfile.mkdtemp(prefix="qalake-bronze-")
     with open(os.path.join(folder, "answers_2024-01-01T00-00-00.json"), "w") as fh:
+        # Deliberately truncated, made up for this test.
         fh.write('[{"answer_id": 1, "question_id": ')
     with pytest.raises(Exception):
         read_bronze_json(spark, folder, ANSWER_RECORD, layout="array").collect()

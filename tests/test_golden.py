@@ -32,6 +32,7 @@ def a(snap, aid, qid, created, active, accepted):
     return (aid, qid, t(created), t(active), None, accepted, None, snap)
 
 
+# Made-up questions and answers for this test: two snapshot files, a and b, b the later.
 QUESTIONS = [
     q(A, 1, "old", ["spark"], "01-01 10:00:00", "01-01 10:00:00", 10, 0, None),
     q(B, 1, "new", ["spark", "sql"], "01-01 10:00:00", "01-02 09:00:00", 100, 4, 11),

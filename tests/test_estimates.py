@@ -19,7 +19,9 @@ def _silver(tables_dir, sql, cols):
     return duck(tables_dir).execute(f"SELECT {cols} FROM ({sql})").fetchall()
 
 
-def test_heavy_hitters_within_bounds(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_heavy_hitters_within_bounds(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     rows = _silver(sf01, SILVER_QUESTIONS_SQL, "tags")
     counts = Counter(t for (tags,) in rows if tags for t in tags if t is not None)
     n = sum(counts.values())
@@ -116,7 +118,9 @@ def _components(pairs):
     return {x: (min(m), len(m)) for m in members.values() for x in m}
 
 
-def test_user_components_match_union_find(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_user_components_match_union_find(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     expected = _components([(s, d) for s, d, _ in _edges(sf01)])
     got = {r["user_id"]: (r["component"], r["size"]) for r in jobs.user_interaction_components(spark, sf01).collect()}
     assert got == expected
@@ -164,7 +168,9 @@ def _rank_ok(values, q, v):
     return bool(positions) and min(abs(p - target) for p in positions) <= slack
 
 
-def test_view_count_quantiles(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_view_count_quantiles(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     rows = _silver(sf01, SILVER_QUESTIONS_SQL, "question_id, view_count, tags")
     per_tag = defaultdict(list)
     for _, views, tags in rows:
@@ -180,7 +186,9 @@ def test_view_count_quantiles(spark, sf01):
         assert _rank_ok(vals, 0.5, r["p50"]) and _rank_ok(vals, 0.9, r["p90"])
 
 
-def test_daily_active_users(spark, sf01):
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_daily_active_users(spark, request, dataset):
+    sf01 = request.getfixturevalue(dataset)
     sql = f"""
     SELECT date, count(DISTINCT owner_user_id) AS users, count(*) AS posts FROM (
       SELECT date, owner_user_id FROM ({SILVER_QUESTIONS_SQL})
@@ -197,7 +205,7 @@ def test_daily_active_users(spark, sf01):
             assert abs(r["users_estimate"] - users) <= 5
 
 
-@pytest.mark.parametrize("dataset", ["sf001"])
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_first_answer_latency_quantiles(spark, request, dataset):
     tables_dir = request.getfixturevalue(dataset)
     latency = jobs.time_to_first_answer(spark, tables_dir).join(

@@ -13,17 +13,24 @@ from pyspark.sql import types as T
 
 
 def read_bronze_json(spark: SparkSession, path: str, schema: T.StructType, layout: str = "array",
-                     prefix: str | None = None) -> DataFrame:
+                     prefix: str | None = None, mode: str = "FAILFAST") -> DataFrame:
     """All snapshot files under `path`, one row per record, with the file name as `snapshot`.
 
-    Absent fields are null (declared schema). A corrupt file fails the read (FAILFAST) instead of
-    becoming an all-null row that key filtering would hide.
+    Absent fields are null (declared schema). By default a corrupt file (truncated, or a value
+    of the wrong type) fails the read instead of becoming an all-null row that key filtering
+    would hide. With mode="PERMISSIVE" the read goes on and such rows carry the raw text in
+    `_corrupt_record`, so `corrupt_files` can report them.
     """
     if layout not in ("array", "lines"):
         raise ValueError(f"unknown layout {layout!r}")
+    if mode not in ("FAILFAST", "PERMISSIVE"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if mode == "PERMISSIVE":
+        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
     reader = (
         spark.read.schema(schema)
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("multiLine", layout == "array")
         .option("recursiveFileLookup", "true")
     )
@@ -39,3 +46,12 @@ def read_bronze_json(spark: SparkSession, path: str, schema: T.StructType, layou
     else:
         own = F.element_at(F.split(name, "/"), -2)
     return df.withColumn("snapshot", F.when(in_folder != "", in_folder).otherwise(own))
+
+
+def corrupt_files(bronze: DataFrame) -> DataFrame:
+    """(snapshot, corrupt_rows) for files that held unreadable records in a permissive read."""
+    return (
+        bronze.where(F.col("_corrupt_record").isNotNull())
+        .groupBy("snapshot")
+        .agg(F.count(F.lit(1)).alias("corrupt_rows"))
+    )

@@ -210,3 +210,18 @@ def test_landing_again_keeps_one_file_per_snapshot_and_earlier_ones(spark):
     bronze = read_bronze_json(spark, folder, ANSWER_RECORD, layout="array")
     got = sorted((r["snapshot"], r["answer_id"]) for r in bronze.collect())
     assert got == [("answers_2024-01-01T00-00-00.json", 1), ("answers_2024-01-01T00-00-01.json", 2)]
+
+
+def test_bronze_json_wrong_type_fails_or_is_reported(spark):
+    from qalake.sources.bronze_json import corrupt_files
+
+    folder = tempfile.mkdtemp(prefix="qalake-bronze-")
+    with open(os.path.join(folder, "answers_2024-01-01T00-00-00.json"), "w") as fh:
+        json.dump([{"answer_id": 1, "score": 3}], fh)
+    with open(os.path.join(folder, "answers_2024-01-02T00-00-00.json"), "w") as fh:
+        # A number sent as text, made up for this test.
+        json.dump([{"answer_id": 2, "score": "1,204"}], fh)
+    with pytest.raises(Exception):
+        read_bronze_json(spark, folder, ANSWER_RECORD).collect()
+    lenient = read_bronze_json(spark, folder, ANSWER_RECORD, mode="PERMISSIVE").cache()
+    assert [tuple(r) for r in corrupt_files(lenient).collect()] == [("answers_2024-01-02T00-00-00.json", 1)]

@@ -16,12 +16,12 @@ from qalake.operators.quality import gate_report
 from qalake.plans import (
     activity,
     gold,
-    incremental,
     history,
+    incremental,
     models,
-    pipeline,
     ranking,
     reconcile,
+    refresh,
     serving,
     silver,
     tags,
@@ -93,8 +93,8 @@ class Layers:
         return serving.serving_frames(self.golds)
 
 
-def _lake(spark: SparkSession, name: str) -> pipeline.LakePaths:
-    return pipeline.LakePaths(new_run_root(spark, name))
+def _lake(spark: SparkSession, name: str) -> refresh.LakePaths:
+    return refresh.LakePaths(new_run_root(spark, name))
 
 
 # ---- silver and gold write jobs -------------------------------------------------------------
@@ -103,42 +103,42 @@ def silver_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and gate silver questions, replace the table (partitioned by date), read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "silver_questions")
-    return pipeline.build_silver_questions(layers.bronze_questions, lake.silver_questions)
+    return refresh.build_silver_questions(layers.bronze_questions, lake.silver_questions)
 
 
 def silver_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and gate silver answers, replace the table (partitioned by date), read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "silver_answers")
-    return pipeline.build_silver_answers(layers.bronze_answers, lake.silver_answers)
+    return refresh.build_silver_answers(layers.bronze_answers, lake.silver_answers)
 
 
 def fact_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the gold question fact (partitioned by date) and read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "fact_questions")
-    return pipeline.build_fact_questions(layers.silver_questions, lake.gold("fact_questions"))
+    return refresh.build_fact_questions(layers.silver_questions, lake.gold("fact_questions"))
 
 
 def fact_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the gold answer fact (partitioned by date) and read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "fact_answers")
-    return pipeline.build_fact_answers(layers.silver_answers, lake.gold("fact_answers"))
+    return refresh.build_fact_answers(layers.silver_answers, lake.gold("fact_answers"))
 
 
 def agg_question_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-question acceptance mart and read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "agg_question_acceptance")
-    return pipeline.build_agg_question_acceptance(layers.fact_answers, lake.gold("agg_question_acceptance"))
+    return refresh.build_agg_question_acceptance(layers.fact_answers, lake.gold("agg_question_acceptance"))
 
 
 def agg_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily activity mart and read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "agg_daily_activity")
-    return pipeline.build_agg_daily_activity(
+    return refresh.build_agg_daily_activity(
         layers.fact_questions, layers.fact_answers, lake.gold("agg_daily_activity")
     )
 
@@ -156,7 +156,7 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     root = new_run_root(spark, "full_refresh")
     database = "qalake_" + root.rsplit("-", 1)[-1]
-    return pipeline.full_refresh(spark, layers.bronze_questions, layers.bronze_answers, root, database)
+    return refresh.full_refresh(spark, layers.bronze_questions, layers.bronze_answers, root, database)
 
 
 # ---- quality reports ------------------------------------------------------------------------
@@ -502,14 +502,14 @@ def backfill_date_range(spark: SparkSession, tables_dir: str, first: str = "2024
 
     layers = Layers(spark, tables_dir)
     root = new_run_root(spark, "backfill")
-    lake = pipeline.LakePaths(root)
+    lake = refresh.LakePaths(root)
     early_q = layers.bronze_questions.where(F.col("snapshot") < f"questions_{cutoff}")
     early_a = layers.bronze_answers.where(F.col("snapshot") < f"answers_{cutoff}")
-    sq = pipeline.build_silver_questions(early_q, lake.silver_questions)
-    sa = pipeline.build_silver_answers(early_a, lake.silver_answers)
-    fq = pipeline.build_fact_questions(sq, lake.gold("fact_questions"))
-    fa = pipeline.build_fact_answers(sa, lake.gold("fact_answers"))
-    pipeline.build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
+    sq = refresh.build_silver_questions(early_q, lake.silver_questions)
+    sa = refresh.build_silver_answers(early_a, lake.silver_answers)
+    fq = refresh.build_fact_questions(sq, lake.gold("fact_questions"))
+    fa = refresh.build_fact_answers(sa, lake.gold("fact_answers"))
+    refresh.build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
     suffix = root.rsplit("-", 1)[-1]
     tables = {
         "silver_questions": incremental.register_partitioned(spark, f"silver_questions_{suffix}", lake.silver_questions, sq),
@@ -529,8 +529,8 @@ def compact_silver_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write silver questions, compact every date partition into one file, read it back."""
     layers = Layers(spark, tables_dir)
     root = new_run_root(spark, "compact")
-    lake = pipeline.LakePaths(root)
-    sq = pipeline.build_silver_questions(layers.bronze_questions, lake.silver_questions)
+    lake = refresh.LakePaths(root)
+    sq = refresh.build_silver_questions(layers.bronze_questions, lake.silver_questions)
     table = incremental.register_partitioned(
         spark, f"silver_questions_{root.rsplit('-', 1)[-1]}", lake.silver_questions, sq
     )

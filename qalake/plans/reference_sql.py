@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from qalake.plans import history_sql, pipeline_sql, ranking_sql, reconcile_sql, silver_sql, tags_sql
+from qalake.plans import history_sql, refresh_sql, ranking_sql, reconcile_sql, silver_sql, tags_sql
 from qalake.sources import api_sql
 
 
@@ -63,16 +63,16 @@ def reference_sql() -> dict[str, str]:
         "parse_question_pages": api_sql.PARSE_QUESTION_PAGES_SQL,
         "parse_answer_pages": api_sql.PARSE_ANSWER_PAGES_SQL,
         "incremental_silver_merge": silver_sql.SILVER_ANSWERS_SQL,
-        "resume_after_stop": pipeline_sql.SILVER_QUESTION_SUMMARY_SQL,
-        "compact_silver_files": pipeline_sql.COMPACTED_SILVER_QUESTIONS_SQL,
-        "backfill_date_range": pipeline_sql.BACKFILLED_DAILY_ACTIVITY_SQL,
-        "streaming_silver_questions": pipeline_sql.SILVER_QUESTION_SUMMARY_SQL,
-        "streaming_silver_answers": pipeline_sql.SILVER_ANSWER_SUMMARY_SQL,
+        "resume_after_stop": refresh_sql.SILVER_QUESTION_SUMMARY_SQL,
+        "compact_silver_files": refresh_sql.COMPACTED_SILVER_QUESTIONS_SQL,
+        "backfill_date_range": refresh_sql.BACKFILLED_DAILY_ACTIVITY_SQL,
+        "streaming_silver_questions": refresh_sql.SILVER_QUESTION_SUMMARY_SQL,
+        "streaming_silver_answers": refresh_sql.SILVER_ANSWER_SUMMARY_SQL,
         "streaming_question_acceptance": silver_sql.AGG_QUESTION_ACCEPTANCE_SQL,
         "streaming_daily_activity": silver_sql.AGG_DAILY_ACTIVITY_SQL,
-        "full_refresh_run": pipeline_sql.REFRESHED_TABLE_COUNTS_SQL,
-        "serving_tables": pipeline_sql.SERVING_TABLE_COUNTS_SQL,
-        "dq_serving_contract": pipeline_sql.DQ_SERVING_CONTRACT_SQL,
+        "full_refresh_run": refresh_sql.REFRESHED_TABLE_COUNTS_SQL,
+        "serving_tables": refresh_sql.SERVING_TABLE_COUNTS_SQL,
+        "dq_serving_contract": refresh_sql.DQ_SERVING_CONTRACT_SQL,
         "answerer_response_latency": history_sql.ANSWERER_RESPONSE_LATENCY_SQL,
         "tag_weekly_trend": tags_sql.TAG_WEEKLY_TREND_SQL,
     }

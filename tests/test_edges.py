@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from qalake.functions.rates import rate_half_up
 from qalake.functions.time import epoch_to_date, epoch_to_timestamp
 from qalake.operators.quality import DataQualityError, GateSpec, check_row_count, gate_report
-from qalake.plans import pipeline, ranking, serving, silver
+from qalake.plans import ranking, refresh, serving, silver
 from qalake.schemas import ANSWER_RECORD, ANSWER_SNAPSHOTS, API_PAGES, QUESTION_SNAPSHOTS
 from qalake.sources import api
 from qalake.sources.bronze_json import read_bronze_json
@@ -34,7 +34,7 @@ def test_surviving_null_question_id_fails_and_writes_nothing(spark):
     bronze = spark.createDataFrame([answer(1, None, 100), answer(2, 5, 100)], ANSWER_SNAPSHOTS)
     target = tempfile.mkdtemp(prefix="qalake-gate-") + "/silver_answers"
     with pytest.raises(DataQualityError) as err:
-        pipeline.build_silver_answers(bronze, target)
+        refresh.build_silver_answers(bronze, target)
     assert err.value.column == "question_id" and err.value.violations == 1
     assert not os.path.exists(target)
 

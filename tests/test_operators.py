@@ -78,3 +78,35 @@ def test_normalized_tags_fold_case_and_blanks(spark):
 def test_title_words():
     # Made-up title: entities, full-width letters and punctuation runs.
     assert title_words("How to &amp; why: ＳＱＬ -- joins_2 joins") == ["2", "how", "joins", "sql", "to", "why"]
+
+
+READ_ONLY_JOBS = [
+    "busiest_days", "best_acceptance_days", "low_acceptance_questions", "top_tags", "top_tags_by_acceptance",
+    "most_viewed_questions", "unresolved_questions", "newest_questions_page", "hot_questions_last_week",
+    "top_answerers", "orphan_answers", "unanswered_questions", "accepted_flag_mismatch",
+    "multiple_accepted_answers", "answer_count_gap", "time_to_first_answer", "question_funnel_by_month",
+    "tag_daily_counts", "tag_cooccurrence", "tag_acceptance_rates", "duplicate_closure_by_tag",
+    "view_count_quantiles_by_tag", "rolling_7day_activity", "activity_rollup", "answer_score_histogram",
+    "daily_active_users_approx", "first_capture_lag", "late_rows_by_snapshot", "snapshot_inventory",
+    "bronze_column_profile", "user_dimension", "user_activity_summary", "page_validation_quarantine",
+    "parse_question_pages", "parse_answer_pages", "api_fetch_health", "duplicate_api_pages",
+    "dq_silver_questions_report", "dq_silver_answers_report", "dq_serving_contract", "tag_weekly_trend",
+    "clean_titles", "normalized_tag_counts",
+]
+
+
+def test_read_only_plans_have_no_cartesian_joins_or_row_udfs(spark, sf001):
+    from qalake import jobs
+
+    for name in READ_ONLY_JOBS:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in plan, (name, bad)
+
+
+def test_tag_pool_joins_per_question_aggregates(spark, sf001):
+    from qalake import jobs
+
+    plan = jobs.top_tags_by_acceptance(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join Inner")
+    assert "Aggregate [question_id" in plan[join_at:], "answers must be reduced per question before the join"

@@ -577,7 +577,7 @@ def _stream_silver(spark: SparkSession, layers: Layers, entity: str, root: str,
         maintain.land_in_snapshot_order(arrival, source, files)
         maintain.run_silver_stream(
             spark, entity, source, bronze.schema, table, f"{root}/_checkpoints/silver_{entity}",
-            f"{root}/_staging", deltas_dir, files_per_batch=2,
+            f"{root}/_staging", deltas_dir, files_per_batch=files,
         )
     return table
 

@@ -75,4 +75,5 @@ def reference_sql() -> dict[str, str]:
         "dq_serving_contract": refresh_sql.DQ_SERVING_CONTRACT_SQL,
         "answerer_response_latency": history_sql.ANSWERER_RESPONSE_LATENCY_SQL,
         "tag_weekly_trend": tags_sql.TAG_WEEKLY_TREND_SQL,
+        "normalized_tag_counts": tags_sql.NORMALIZED_TAG_COUNTS_SQL,
     }

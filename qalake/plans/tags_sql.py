@@ -81,3 +81,10 @@ SELECT tag, week, questions, lag(questions) OVER (PARTITION BY tag ORDER BY week
        questions - coalesce(lag(questions) OVER (PARTITION BY tag ORDER BY week), 0) AS change
 FROM w
 """
+
+NORMALIZED_TAG_COUNTS_SQL = f"""
+WITH raw AS (SELECT question_id, unnest(tags) AS raw FROM ({SILVER_QUESTIONS_SQL})),
+n AS (SELECT question_id, raw, nfc_normalize(lower(trim(raw))) AS tag FROM raw WHERE raw IS NOT NULL)
+SELECT tag, count(DISTINCT question_id) AS questions, count(DISTINCT raw) AS variants
+FROM n WHERE tag <> '' GROUP BY tag
+"""

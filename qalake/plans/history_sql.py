@@ -207,3 +207,17 @@ SELECT user_id, count(*) AS answers, median(minutes) AS median_minutes,
        min(creation_date) AS first_answer_at, max(creation_date) AS last_answer_at
 FROM t GROUP BY user_id
 """
+
+_INTERACTION_EDGES = f"""
+SELECT DISTINCT q.owner_user_id AS a, x.owner_user_id AS b
+FROM ({SILVER_ANSWERS_SQL}) x JOIN ({SILVER_QUESTIONS_SQL}) q ON x.question_id = q.question_id
+WHERE q.owner_user_id IS NOT NULL AND x.owner_user_id IS NOT NULL AND q.owner_user_id <> x.owner_user_id
+"""
+
+USER_INTERACTION_COMPONENTS_SQL = f"""
+WITH RECURSIVE d AS ({_INTERACTION_EDGES}),
+e AS (SELECT a, b FROM d UNION SELECT b, a FROM d),
+r(node, reach) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON r.reach = e.a),
+c AS (SELECT node, min(reach) AS component FROM r GROUP BY node)
+SELECT node AS user_id, component, count(*) OVER (PARTITION BY component) AS size FROM c
+"""

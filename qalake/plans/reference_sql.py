@@ -76,4 +76,6 @@ def reference_sql() -> dict[str, str]:
         "answerer_response_latency": history_sql.ANSWERER_RESPONSE_LATENCY_SQL,
         "tag_weekly_trend": tags_sql.TAG_WEEKLY_TREND_SQL,
         "normalized_tag_counts": tags_sql.NORMALIZED_TAG_COUNTS_SQL,
+        "user_interaction_components": history_sql.USER_INTERACTION_COMPONENTS_SQL,
+        "tag_graph_components": tags_sql.TAG_GRAPH_COMPONENTS_SQL,
     }

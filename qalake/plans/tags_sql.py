@@ -88,3 +88,11 @@ n AS (SELECT question_id, raw, nfc_normalize(lower(trim(raw))) AS tag FROM raw W
 SELECT tag, count(DISTINCT question_id) AS questions, count(DISTINCT raw) AS variants
 FROM n WHERE tag <> '' GROUP BY tag
 """
+
+TAG_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE t AS ({_DISTINCT_TAGS}),
+e AS (SELECT x.tag AS a, y.tag AS b FROM t x JOIN t y ON x.question_id = y.question_id AND x.tag <> y.tag),
+r(node, reach) AS (SELECT DISTINCT tag, tag FROM t UNION SELECT r.node, e.b FROM r JOIN e ON r.reach = e.a),
+c AS (SELECT node, min(reach) AS component FROM r GROUP BY node)
+SELECT node AS tag, component, count(*) OVER (PARTITION BY component) AS size FROM c
+"""

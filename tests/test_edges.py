@@ -225,3 +225,18 @@ def test_bronze_json_wrong_type_fails_or_is_reported(spark):
         read_bronze_json(spark, folder, ANSWER_RECORD).collect()
     lenient = read_bronze_json(spark, folder, ANSWER_RECORD, mode="PERMISSIVE").cache()
     assert [tuple(r) for r in corrupt_files(lenient).collect()] == [("answers_2024-01-02T00-00-00.json", 1)]
+
+
+def test_rate_rounding_matches_exact_fractions(spark):
+    from decimal import Decimal
+    from fractions import Fraction
+
+    pairs = spark.range(1, 301).select(F.col("id").alias("n")).select(
+        "n", F.explode(F.sequence(F.lit(0), F.col("n"))).alias("a"))
+    got = {(r["a"], r["n"]): r["r"] for r in pairs.select("a", "n", rate_half_up("a", "n").alias("r")).collect()}
+    assert len(got) == sum(n + 1 for n in range(1, 301))
+    for (a, n), r in got.items():
+        scaled = Fraction(a * 10000, n)
+        # Half-up: add one half, then drop the fraction.
+        rounded = (2 * scaled.numerator + scaled.denominator) // (2 * scaled.denominator)
+        assert r == Decimal(rounded) / 10000, (a, n, r)

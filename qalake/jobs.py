@@ -179,45 +179,55 @@ def dq_serving_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- ranking queries (serving form) ---------------------------------------------------------
 
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with the most questions created (serving agg_daily_activity)."""
     return ranking.busiest_days(Layers(spark, tables_dir).serving["agg_daily_activity"])
 
 
 def best_acceptance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with answers, by rounded daily acceptance rate."""
     return ranking.best_acceptance_days(Layers(spark, tables_dir).serving["agg_daily_activity"])
 
 
 def low_acceptance_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-answered fetched questions whose rounded acceptance rate is below `threshold`."""
     s = Layers(spark, tables_dir).serving
     return ranking.low_acceptance_questions(s["fact_questions"], s["agg_question_acceptance"])
 
 
 def top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags with the most entries; repeats within an array count, null and empty add nothing."""
     return ranking.top_tags(Layers(spark, tables_dir).fact_questions)
 
 
 def top_tags_by_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags whose questions' ingested answers have the highest rounded acceptance rate."""
     layers = Layers(spark, tables_dir)
     return ranking.top_tags_by_acceptance(layers.fact_questions, layers.agg_question_acceptance)
 
 
 def most_viewed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-viewed questions with known view and answer counts; fewer answers break ties."""
     return ranking.most_viewed_questions(Layers(spark, tables_dir).serving["fact_questions"])
 
 
 def unresolved_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions without an accepted answer with the most site-reported answers, then views."""
     return ranking.unresolved_questions(Layers(spark, tables_dir).serving["fact_questions"])
 
 
 def newest_questions_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The n most recently created questions, newest first (the extractor's page)."""
     return ranking.newest_questions_page(Layers(spark, tables_dir).silver_questions)
 
 
 def hot_questions_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions with the most answers created in the seven days before `as_of`; orphans kept."""
     layers = Layers(spark, tables_dir)
     return ranking.hot_questions_last_week(layers.silver_questions, layers.silver_answers)
 
 
 def top_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with the most accepted answers; display name from their latest answer."""
     return ranking.top_answerers(Layers(spark, tables_dir).silver_answers)
 
 
@@ -226,40 +236,48 @@ def top_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions referenced by answers but never fetched, with their answer counts."""
     layers = Layers(spark, tables_dir)
     return reconcile.orphan_answers(layers.silver_questions, layers.silver_answers)
 
 
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched questions with no ingested answer, their age in whole days and the site's count."""
     layers = Layers(spark, tables_dir)
     return reconcile.unanswered_questions(layers.silver_questions, layers.silver_answers)
 
 
 def accepted_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disagreements between a question's accepted_answer_id and its answers' is_accepted flags."""
     layers = Layers(spark, tables_dir)
     return reconcile.accepted_flag_mismatch(layers.silver_questions, layers.silver_answers)
 
 
 def multiple_accepted_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions with two or more answers flagged accepted, with those answer ids ascending."""
     return reconcile.multiple_accepted_answers(Layers(spark, tables_dir).silver_answers)
 
 
 def answer_count_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site answer_count against ingested answers per fetched question."""
     layers = Layers(spark, tables_dir)
     return reconcile.answer_count_gap(layers.silver_questions, layers.silver_answers)
 
 
 def time_to_first_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from asking to the earliest ingested answer (ties to the smaller answer_id)."""
     layers = Layers(spark, tables_dir)
     return reconcile.time_to_first_answer(layers.silver_questions, layers.silver_answers)
 
 
 def time_to_accepted_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from asking to the accepted answer, and its rank by creation among the answers."""
     layers = Layers(spark, tables_dir)
     return reconcile.time_to_accepted_answer(layers.silver_questions, layers.silver_answers)
 
 
 def question_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of asking: asked, answered in ingested data, with accepted answer, closed."""
     layers = Layers(spark, tables_dir)
     return reconcile.question_funnel_by_month(layers.silver_questions, layers.silver_answers)
 
@@ -277,58 +295,71 @@ def question_tag_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions per (date, tag); a tag repeated in one array counts once."""
     return tags.tag_daily_counts(Layers(spark, tables_dir).silver_questions)
 
 
 def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions per unordered pair of distinct tags (tag_a < tag_b)."""
     return tags.tag_cooccurrence(Layers(spark, tables_dir).silver_questions)
 
 
 def tag_acceptance_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers, accepted answers, rounded rate and contributing questions for every tag."""
     layers = Layers(spark, tables_dir)
     return tags.tag_acceptance_rates(layers.fact_questions, layers.agg_question_acceptance)
 
 
 def normalized_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions and raw spellings per normalised tag (trimmed, lower case, NFC)."""
     return tags.normalized_tag_counts(Layers(spark, tables_dir).silver_questions)
 
 
 def duplicate_closure_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: questions, those closed as 'Duplicate', and their share."""
     return tags.duplicate_closure_by_tag(Layers(spark, tables_dir).silver_questions)
 
 
 def view_count_quantiles_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of view_count per distinct tag."""
     return tags.view_count_quantiles_by_tag(Layers(spark, tables_dir).silver_questions)
 
 
 # ---- activity -----------------------------------------------------------------------------
 
 def rolling_7day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day sums per mart date (absent days add 0)."""
     return activity.rolling_7day_activity(Layers(spark, tables_dir).agg_daily_activity)
 
 
 def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by (year, month, day) with month, year and grand-total subtotals."""
     return activity.activity_rollup(Layers(spark, tables_dir).agg_daily_activity)
 
 
 def answer_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per (month of creation, accepted, score bucket)."""
     return activity.answer_score_histogram(Layers(spark, tables_dir).silver_answers)
 
 
 def closed_questions_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed questions per (month of closing, reason) and the exact median days to close."""
     return activity.closed_questions_by_reason(Layers(spark, tables_dir).silver_questions)
 
 
 def answer_rank_within_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score rank (ties share, null scores last), position and answer count within each question."""
     return activity.answer_rank_within_question(Layers(spark, tables_dir).silver_answers)
 
 
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct askers and answerers per day (HyperLogLog++), and exact posts."""
     layers = Layers(spark, tables_dir)
     return activity.daily_active_users_approx(layers.silver_questions, layers.silver_answers)
 
 
 def first_answer_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of time to first answer per month of asking."""
     layers = Layers(spark, tables_dir)
     return activity.first_answer_latency_quantiles(layers.silver_questions, layers.silver_answers)
 
@@ -336,37 +367,45 @@ def first_answer_latency_quantiles(spark: SparkSession, tables_dir: str) -> Data
 # ---- snapshot history ---------------------------------------------------------------------
 
 def question_version_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed bronze row numbered in the silver version order; rank 1 is what silver keeps."""
     return history.question_version_rank(Layers(spark, tables_dir).bronze_questions)
 
 
 def stale_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(question, snapshot) pairs carrying an older activity time than an earlier snapshot had."""
     return history.stale_versions(Layers(spark, tables_dir).bronze_questions)
 
 
 def question_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct consecutive version of each question with its validity interval."""
     return history.question_scd2_history(Layers(spark, tables_dir).bronze_questions)
 
 
 def question_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-level changes between consecutive snapshots of each question (text values)."""
     return history.question_change_log(Layers(spark, tables_dir).bronze_questions)
 
 
 def first_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from creation (earliest seen) to the first snapshot holding each key."""
     layers = Layers(spark, tables_dir)
     return history.first_capture_lag(layers.bronze_questions, layers.bronze_answers)
 
 
 def late_rows_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, rows older than taken_at minus the bound, and the largest lateness."""
     layers = Layers(spark, tables_dir)
     return history.late_rows_by_snapshot(layers.bronze_questions, layers.bronze_answers, layers.snapshot_files)
 
 
 def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, rows without key, distinct keys and exact repeated rows."""
     layers = Layers(spark, tables_dir)
     return history.snapshot_inventory(layers.bronze_questions, layers.bronze_answers, layers.snapshot_files)
 
 
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and distinct counts of every bronze column and owner field of both tables."""
     layers = Layers(spark, tables_dir)
     return history.bronze_column_profile(layers.bronze_questions, layers.bronze_answers)
 
@@ -374,34 +413,41 @@ def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- users --------------------------------------------------------------------------------
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per user from the latest sighting (a partial aggregate per user)."""
     layers = Layers(spark, tables_dir)
     return users.user_dimension(layers.bronze_questions, layers.bronze_answers)
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: questions asked, answers given and accepted, answer acceptance rate."""
     layers = Layers(spark, tables_dir)
     return users.user_activity_summary(layers.silver_questions, layers.silver_answers)
 
 
 def user_answer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's answers grouped into sessions split by gaps of more than `gap_minutes`."""
     return users.user_answer_sessions(Layers(spark, tables_dir).silver_answers)
 
 
 def answerer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by month of first answer, and how many answer again in each later month."""
     return users.answerer_cohort_retention(Layers(spark, tables_dir).silver_answers)
 
 
 def user_reputation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's reputation at the first sighting and at every change, in time order."""
     layers = Layers(spark, tables_dir)
     return users.user_reputation_history(layers.bronze_questions, layers.bronze_answers)
 
 
 def user_interaction_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of users on the weighted asker-to-answerer graph, with answers received."""
     layers = Layers(spark, tables_dir)
     return users.user_interaction_pagerank(layers.silver_questions, layers.silver_answers)
 
 
 def user_interaction_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of users linked by answering each other's questions."""
     layers = Layers(spark, tables_dir)
     return users.user_interaction_components(layers.silver_questions, layers.silver_answers)
 
@@ -418,18 +464,22 @@ def page_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def parse_question_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed question records, one per item, from the usable stored questions responses."""
     return api.parse_question_pages(api.classify_pages(Layers(spark, tables_dir).api_pages))
 
 
 def parse_answer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed answer records, one per item, from the usable stored answers responses."""
     return api.parse_answer_pages(api.classify_pages(Layers(spark, tables_dir).api_pages))
 
 
 def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (UTC day, endpoint): fetches, outcomes, items received and the lowest quota left."""
     return api.fetch_health(api.classify_pages(Layers(spark, tables_dir).api_pages))
 
 
 def duplicate_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses whose (endpoint, body) was stored before, with the first page's id."""
     return api.duplicate_pages(Layers(spark, tables_dir).api_pages)
 
 
@@ -453,14 +503,17 @@ def extract_answers_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- sketches, titles and models ----------------------------------------------------------
 
 def heavy_hitter_tags_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags above `share` of all tag entries, with Misra-Gries estimates, in one bounded pass."""
     return tags.heavy_hitter_tags_approx(Layers(spark, tables_dir).silver_questions)
 
 
 def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles with entities decoded, NFC, trimmed and inner white space collapsed."""
     return titles.clean_titles(Layers(spark, tables_dir).silver_questions)
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of questions whose title word sets have Jaccard similarity of at least `threshold`."""
     return titles.near_duplicate_titles(Layers(spark, tables_dir).silver_questions)
 
 
@@ -479,6 +532,7 @@ def accepted_answer_predictor(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def tag_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected clusters of tags linked by co-occurring on a question; lone tags stand alone."""
     return tags.tag_graph_components(Layers(spark, tables_dir).silver_questions)
 
 

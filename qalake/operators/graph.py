@@ -11,58 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.session import checkpoint_dir
+from qalake.session import checkpoint_dir, remove_written, written
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node of the connected component.
 
-    Min-label propagation with pointer jumping: every round a node takes the smallest label
-    among itself and its neighbours, then the label of its label. Labels only decrease and
-    always name a node of the same component, so the fixed point labels each component with
-    its smallest node; pointer jumping keeps the number of rounds near logarithmic on long
-    chains. Undirected: each edge is used in both directions.
+    Links are rewired until every component is a star around its smallest node. A round has two
+    halves. First each node passes its larger neighbours on to the smallest node it knows; then it
+    does the same with its smaller neighbours and itself. Neither half breaks a component apart, and
+    paths shrink by a constant factor at least, so long chains take few rounds. The loop ends when a
+    round changes nothing. Nodes linked only to themselves are their own component; links with a null
+    end are ignored. Undirected: each edge is used in both directions.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed(
-        "a", "node"
-    )
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nb_label"), "b")
-            .groupBy("a")
-            .agg(F.min("nb_label").alias("nb_min"))
-            .withColumnRenamed("a", "node")
-        )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", "nb_min").alias("label")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("t.label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links, path = written(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    alone = links.where("a = b").select(F.col("a").alias("node"))
+    first_path, state = path, None
+    links = links.where("a != b")
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        # (larger neighbour, smallest node known); a link whose larger end is the neighbour.
+        links = links.select(F.col("b").alias("a"), F.col("a").alias("larger")).join(nearest, "a").select(
+            F.col("larger").alias("a"), F.col("root").alias("b")).distinct()
+        nearest = links.groupBy("a").agg(F.min("b").alias("root"))
+        passed_on = links.join(nearest, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        links = passed_on.unionByName(nearest.withColumnRenamed("root", "b")).distinct()
+        links, new_path = written(links, "links")
+        before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
+                                         F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if path != first_path:
+            remove_written(spark, path)
+        path = new_path
+        if state == before:
             break
-    return labels
+    labelled = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = labelled.select("component").unionByName(alone.select(F.col("node").alias("component"))).distinct()
+    known = labelled.select("node")
+    return labelled.unionByName(
+        roots.join(known, F.col("component") == F.col("node"), "left_anti")
+        .select(F.col("component").alias("node"), "component"))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",

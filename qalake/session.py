@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -33,3 +33,21 @@ def new_run_root(spark: SparkSession, name: str = "run") -> str:
     """A fresh folder under the warehouse for one job run's tables; never reused, never cleared."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{warehouse_dir(spark)}/qalake/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def written(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write a frame as Parquet in the shared checkpoint folder; the frame read back, and its path.
+
+    Like a checkpoint this cuts the lineage and survives a lost executor. It also gives the optimiser
+    the true size: a checkpoint hands on the estimate, which a loop of joins squares in every round.
+    """
+    spark = frame.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `written` made earlier in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

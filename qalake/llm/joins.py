@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qalake.session import written
 
 #: Narrow tables of at most this many rows (tens of bytes each) are sent to every task.
-FEW_ROWS = 2_000_000
+FEW_ROWS = 500_000
 
 
 def beside(large: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -22,11 +22,11 @@ from qalake.session import written
 
 SHINGLE = 10
 BANDS = 8
-ROWS = 4
+ROWS = 5
 #: The smallest hashes of a line stand for all of them in its signature.
-SAMPLE = 12
-#: Places where a shingle starts: all but those after a lower-case letter or a digit.
-SHINGLES_AT = rf"(?s)(?<![\p{{Ll}}\p{{M}}\p{{N}}])(?=(\S.{{0,{SHINGLE - 1}}}))"
+SAMPLE = 16
+#: A shingle starts with the line, and after each blank and each letter without case.
+SHINGLES_AT = rf"(?s)(?:^|[ \t\p{{Lo}}])(?=(\S.{{0,{SHINGLE - 1}}}))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -41,12 +41,15 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
-def _bands(smallest: Column) -> list[Column]:
-    """Keys of the bands; each hashes the minima of a few orders of the same sample of shingles."""
+def _bands(sample: Column) -> Column:
+    """One key per band: the first few shingles of the sample in an order that belongs to the band.
+
+    Two lines agree on a band if those few are the same: about as often as the power of their similarity.
+    """
     source = random.Random(11)
-    orders = [F.lit(source.getrandbits(63)) for _ in range(BANDS * ROWS)]
-    minima = [F.array_min(F.transform(smallest, lambda h, o=o: h.bitwiseXOR(o))) for o in orders]
-    return [F.xxhash64(F.lit(b), *minima[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)]
+    orders = [F.lit(source.getrandbits(63)) for _ in range(BANDS)]
+    return F.array(*(F.xxhash64(F.lit(b), F.slice(F.sort_array(F.transform(sample, lambda h, o=o: h.bitwiseXOR(o))), 1, ROWS))
+                     for b, o in enumerate(orders)))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -60,8 +63,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = _lines(docs).where(F.length("line") >= SHINGLE)
     first = F.struct("doc_id", "row", "line_no")
     classes = (
-        lines.withColumn("smallest", F.slice(F.array_sort(_shingles(F.col("line"))), 1, SAMPLE))
-        .select("line_id", first.alias("first"), F.array(*_bands(F.col("smallest"))).alias("bands"))
+        lines.withColumn("smallest", F.slice(F.sort_array(_shingles(F.col("line"))), 1, SAMPLE))
+        .select("line_id", first.alias("first"), _bands(F.col("smallest")).alias("bands"))
         .groupBy("line_id").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     )
     classes, _ = written(classes, "lines")

@@ -27,9 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes lines that repeat, or nearly repeat, those of earlier documents."""
+    """Removes lines that repeat, or nearly repeat, those of earlier documents, and texts left with none."""
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", size)
+    rest = line_dedup.remove_repeated_lines(docs)
+    return rest.where("text IS NULL OR text != '' OR n_chars = 0").withColumn("n_chars", size)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def map_columns(frame: DataFrame, columns: list[str], convert: Callable[..., Ite
     return frame.select(*columns).mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, target_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, target_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch of long texts into slices of about `target_bytes`, to bound a worker's memory."""
     rows = batch.num_rows
     if rows:

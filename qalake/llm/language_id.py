@@ -132,7 +132,7 @@ def _gradients(net: Network, batch: np.ndarray, y: np.ndarray) -> list[np.ndarra
 
 
 def train(docs: DataFrame, per_language: int = 800) -> Network:
-    """Fit on at most `per_language` documents (doc_id, text, lang) of each language."""
+    """Fit on about `per_language` documents (doc_id, text, lang) of each language."""
     chosen = hashed_sample(docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang"),
                            "lang", per_language)
     rows = (

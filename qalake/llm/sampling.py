@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def hashed_sample(keys: DataFrame, group: str, per_group: int) -> DataFrame:
-    """At most `per_group` rows of each value of `group`, the same ones on every run.
+    """About `per_group` rows of each value of `group`, or all if there are fewer; the same ones on every run.
 
-    Rows are ranked by a hash of all their columns, so the choice doesn't depend on how the rows are
-    partitioned. Spark keeps only the best of each group before it moves any row.
+    A row is chosen if a hash of its columns is low enough for the size of its group. So the rows are only
+    counted, never sorted or brought together, and the choice doesn't depend on how they are partitioned.
+    `group` must have few different values, such as labels or languages.
     """
-    order = Window.partitionBy(group).orderBy(F.xxhash64(*keys.columns), *keys.columns)
-    return keys.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_group).drop("_rank")
+    sizes = keys.groupBy(group).count().collect()
+    draw = F.xxhash64(*keys.columns).bitwiseAND(F.lit(2**53 - 1)) / 2.0**53
+    chosen = F.lit(False)
+    for value, size in sizes:
+        chosen = chosen | (F.col(group).eqNullSafe(F.lit(value)) & (draw < per_group / size))
+    return keys.where(chosen)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from operator import sub
 
 import numpy as np
@@ -45,7 +45,7 @@ def _byte_alphabet() -> list[str]:
 class PrefixCounter:
     """Token counts for all prefixes of a text; results of repeated words are kept in a memo."""
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 400_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 800_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.alphabet = _byte_alphabet()
@@ -55,29 +55,27 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, specials))) if specials else None
         self.memo: dict[str, tuple[int, bytes]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        #: The latest piece, with the last token and the number of tokens of each of its prefixes.
+        self.latest: tuple[str, list[str], list[int]] = "", [""], [0]
         self.memo_entries = memo_entries
 
-    def count(self, text: str) -> tuple[int, bytes]:
-        """(tokens of the whole text, steps of the count from prefix to prefix)."""
-        memo, total, steps = self.memo, 0, []
-        for unit in UNITS.findall(text):
-            found = memo.get(unit)
-            if found is None:
-                found = self._remember(unit)
-            total += found[0]
-            steps.append(found[1])
-        return total, b"".join(steps)
-
-    def _remember(self, unit: str) -> tuple[int, bytes]:
-        if len(self.memo) >= self.memo_entries:  # forget the oldest half
-            for old in list(islice(self.memo, self.memo_entries // 2)):
-                del self.memo[old]
-        counts = self._special_counts(unit)
-        # An array of signed bytes: it raises OverflowError rather than store a wrong step.
-        found = (counts[-1], array("b", map(sub, counts, [0, *counts])).tobytes())
-        if len(unit) <= 64:
-            self.memo[unit] = found
-        return found
+    def count(self, texts: list[str]) -> list[tuple[int, bytes]]:
+        """For each text, its tokens and the steps of the count from prefix to prefix."""
+        memo = self.memo
+        if len(memo) > self.memo_entries:
+            memo.clear()
+        split = [UNITS.findall(text) for text in texts]
+        # In alphabetical order, each new word can go on from the prefix that it shares with the last.
+        new = sorted({unit for units in split for unit in units if unit not in memo})
+        for unit in new:
+            counts = self._special_counts(unit)
+            # An array of signed bytes: it raises OverflowError rather than store a wrong step.
+            memo[unit] = counts[-1], array("b", map(sub, counts, [0, *counts])).tobytes()
+        found = [[memo[unit] for unit in units] for units in split]
+        for unit in new:
+            if len(unit) > 64:  # rarely seen again
+                del memo[unit]
+        return [(sum(n for n, _ in units), b"".join([steps for _, steps in units])) for units in found]
 
     def _special_counts(self, unit: str) -> list[int]:
         """Counts of every prefix where special strings, once complete, are one token each."""
@@ -120,13 +118,23 @@ class PrefixCounter:
         encoded = piece.encode()
         symbols = "".join(map(self.alphabet.__getitem__, encoded))
         size, vocabulary, longest = len(symbols), self.vocabulary, self.longest
-        last, count = [""] * (size + 1), [0] * (size + 1)
-        for end in range(1, size + 1):
-            for start in range(max(0, end - longest), end):
+        before, last, count = self.latest
+        same = 0
+        for a, b in zip(before, symbols):
+            if a != b:
+                break
+            same += 1
+        last, count = last[: same + 1], count[: same + 1]
+        for end in range(same + 1, size + 1):
+            # Only one token fits. Mostly it is the last one, longer by a byte, so that is tried first.
+            for start in chain((end - 1 - len(last[-1]),), range(max(0, end - longest), end)):
                 token = symbols[start:end]
                 if token in vocabulary and self._follows(last[start], token):
-                    last[end], count[end] = token, count[start] + 1
+                    last.append(token)
+                    count.append(count[start] + 1)
                     break
+        if size > 3:
+            self.latest = symbols, last, count
         if len(encoded) == len(piece):
             return count[1:]
         return [count[i] for i in range(1, size + 1) if i == size or encoded[i] & 0xC0 != 0x80]
@@ -167,7 +175,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_tokens: int, key: str
     def convert(keys: list, texts: list) -> tuple:
         counter = _counter(definition.value)
         texts = ["" if t is None else t for t in texts]
-        counted = [counter.count(t) for t in texts]
+        counted = counter.count(texts)
         return (keys, [len(t.encode()) for t in texts], [n for n, _ in counted],
                 [len(t) if n <= max_tokens and not counter.special else longest_prefix(s, max_tokens)
                  for t, (n, s) in zip(texts, counted, strict=True)],

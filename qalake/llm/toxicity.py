@@ -97,7 +97,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 400, least_documents: i
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 4_000) -> Model:
-    """Fit on at most `per_label` documents of each label (0 and 1).
+    """Fit on about `per_label` documents of each label (0 and 1).
 
     `labels` holds doc_id and toxic; rows with a null in either, or without a document, teach nothing.
     """

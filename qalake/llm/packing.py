@@ -38,21 +38,30 @@ class WordEncoder:
     Words are encoded once and kept as little-endian 32-bit ids.
     """
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 400_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.memo: dict[str, bytes] = {}
         self.memo_entries = memo_entries
 
-    def encode(self, text: str) -> bytes:
-        words = WORDS.findall(text) if UNUSUAL.search(text) else text.split()
-        new = [w for w in set(words) if w not in self.memo]
-        if new:
-            if len(self.memo) > self.memo_entries:
-                self.memo.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.memo[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.memo.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.memo) > self.memo_entries:
+            self.memo.clear()
+        split = [WORDS.findall(text) if UNUSUAL.search(text) else text.split() for text in texts]
+        self._learn([word for word in {w for words in split for w in words} if word not in self.memo])
+        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text, where a special token between them shows where each one ends."""
+        mark, mark_id = next(iter(self.specials.items()), (None, None))
+        together = [w for w in words if mark and not any(s in w for s in self.specials)]
+        ids = np.array(self.tokenizer.encode(mark.join(together), add_special_tokens=False).ids if together else [], "<u4")
+        ends = np.append(np.flatnonzero(ids == mark_id), len(ids)).tolist()
+        for word, start, end in zip(together, [0, *(e + 1 for e in ends)], ends):
+            self.memo[word] = ids[start:end].tobytes()
+        for word in set(words) - set(together):
+            alone = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.memo[word] = np.array(alone, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -73,9 +82,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     end = end_id.to_bytes(4, "little")
 
     def convert(keys: list, texts: list) -> tuple:
-        encoder, rows = _encoder(definition.value), []
-        for key, text in zip(keys, texts, strict=True):
-            ids = encoder.encode(text or "") + end
+        rows = []
+        for key, ids in zip(keys, _encoder(definition.value).encode([t or "" for t in texts]), strict=True):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -45,7 +45,7 @@ def _byte_alphabet() -> list[str]:
 class PrefixCounter:
     """Token counts for all prefixes of a text; results of repeated words are kept in a memo."""
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 800_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.alphabet = _byte_alphabet()
@@ -53,7 +53,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, specials))) if specials else None
-        self.memo: dict[str, tuple[int, bytes]] = {}
+        self.memo: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         #: The latest piece, with the last token and the number of tokens of each of its prefixes.
         self.latest: tuple[str, list[str], list[int]] = "", [""], [0]
@@ -68,14 +68,15 @@ class PrefixCounter:
         # In alphabetical order, each new word can go on from the prefix that it shares with the last.
         new = sorted({unit for units in split for unit in units if unit not in memo})
         for unit in new:
-            counts = self._special_counts(unit)
+            plain = unit[0] == " " and unit.isascii() and unit[1:].isalpha()
+            counts = self._piece_counts(unit) if plain else self._special_counts(unit)
             # An array of signed bytes: it raises OverflowError rather than store a wrong step.
-            memo[unit] = counts[-1], array("b", map(sub, counts, [0, *counts])).tobytes()
-        found = [[memo[unit] for unit in units] for units in split]
+            memo[unit] = array("b", map(sub, counts, [0, *counts])).tobytes()
+        steps = [b"".join(map(memo.__getitem__, units)) for units in split]
         for unit in new:
             if len(unit) > 64:  # rarely seen again
                 del memo[unit]
-        return [(sum(n for n, _ in units), b"".join([steps for _, steps in units])) for units in found]
+        return [(int(np.frombuffer(s, np.int8).sum(dtype=np.int64)), s) for s in steps]
 
     def _special_counts(self, unit: str) -> list[int]:
         """Counts of every prefix where special strings, once complete, are one token each."""
@@ -117,7 +118,7 @@ class PrefixCounter:
         """The dynamic program over one pre-token's bytes, read at the ends of its characters."""
         encoded = piece.encode()
         symbols = "".join(map(self.alphabet.__getitem__, encoded))
-        size, vocabulary, longest = len(symbols), self.vocabulary, self.longest
+        size, vocabulary, longest, pairs = len(symbols), self.vocabulary, self.longest, self.pairs
         before, last, count = self.latest
         same = 0
         for a, b in zip(before, symbols):
@@ -129,7 +130,10 @@ class PrefixCounter:
             # Only one token fits. Mostly it is the last one, longer by a byte, so that is tried first.
             for start in chain((end - 1 - len(last[-1]),), range(max(0, end - longest), end)):
                 token = symbols[start:end]
-                if token in vocabulary and self._follows(last[start], token):
+                if token not in vocabulary:
+                    continue
+                known = pairs.get((last[start], token))
+                if known or known is None and self._follows(last[start], token):
                     last.append(token)
                     count.append(count[start] + 1)
                     break
@@ -140,13 +144,12 @@ class PrefixCounter:
         return [count[i] for i in range(1, size + 1) if i == size or encoded[i] & 0xC0 != 0x80]
 
     def _follows(self, before: str, token: str) -> bool:
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) > 1_000_000:
-                self.pairs.clear()
-            known = [t.value for t in self.model.tokenize(before + token)] == [t for t in (before, token) if t]
-            self.pairs[before, token] = known
-        return known
+        """Whether two tokens in a row encode to themselves; kept in `pairs`."""
+        if len(self.pairs) > 1_000_000:
+            self.pairs.clear()
+        joined = [t.value for t in self.model.tokenize(before + token)]
+        self.pairs[before, token] = joined == [t for t in (before, token) if t]
+        return self.pairs[before, token]
 
 
 def prefix_counts(steps: bytes) -> np.ndarray:

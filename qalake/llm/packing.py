@@ -29,11 +29,12 @@ from qalake.session import checkpoint_dir
 
 #: Control characters that Python splits words at, but tokenizers does not.
 UNUSUAL = regex.compile("[\x1c-\x1f]")
+STOPS = ".,;:!?"
 WORDS = regex.compile(r"[^\t-\r \x85\p{Z}]++")
 
 
 class WordEncoder:
-    """Token ids of texts, for a vocabulary whose tokens never cross white space.
+    """Token ids of texts, for a vocabulary whose tokens cross neither white space nor the end of a word.
 
     Words are encoded once and kept as little-endian 32-bit ids.
     """
@@ -41,6 +42,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, memo_entries: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.ignores_case = self._ids("Case") == self._ids("cASE")
         self.memo: dict[str, bytes] = {}
         self.memo_entries = memo_entries
 
@@ -48,20 +50,42 @@ class WordEncoder:
         if len(self.memo) > self.memo_entries:
             self.memo.clear()
         split = [WORDS.findall(text) if UNUSUAL.search(text) else text.split() for text in texts]
-        self._learn([word for word in {w for words in split for w in words} if word not in self.memo])
+        # Letters and digits never share a token with the punctuation after them.
+        parts = {}
+        for word in {w for words in split for w in words}:
+            if word not in self.memo:
+                core = word.rstrip(STOPS)
+                if core.isalnum():
+                    parts[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
+                else:
+                    parts[word] = word, ""
+        self._learn([part for part in {p for both in parts.values() for p in both} if part not in self.memo])
+        for word, (core, stops) in parts.items():
+            self.memo[word] = self.memo[core] + self.memo[stops]
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
         """Encode many words as one text, where a special token between them shows where each one ends."""
         mark, mark_id = next(iter(self.specials.items()), (None, None))
-        together = [w for w in words if mark and not any(s in w for s in self.specials)]
-        ids = np.array(self.tokenizer.encode(mark.join(together), add_special_tokens=False).ids if together else [], "<u4")
-        ends = np.append(np.flatnonzero(ids == mark_id), len(ids)).tolist()
-        for word, start, end in zip(together, [0, *(e + 1 for e in ends)], ends):
-            self.memo[word] = ids[start:end].tobytes()
-        for word in set(words) - set(together):
-            alone = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.memo[word] = np.array(alone, "<u4").tobytes()
+        everything = "\n".join(words)
+        if mark is None:
+            together = []
+        elif any(special in everything for special in self.specials):
+            together = [w for w in words if not any(special in w for special in self.specials)]
+        else:
+            together = words
+        if together:
+            ids = np.array(self._ids(mark.join(together)), "<u4")
+            ends = (4 * np.append(np.flatnonzero(ids == mark_id), len(ids))).tolist()
+            data = ids.tobytes()
+            for word, start, end in zip(together, [0, *(e + 4 for e in ends[:-1])], ends, strict=True):
+                self.memo[word] = data[start:end]
+        if len(together) < len(words):
+            for word in set(words) - set(together):
+                self.memo[word] = np.array(self._ids(word), "<u4").tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)

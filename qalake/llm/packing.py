@@ -39,7 +39,7 @@ class WordEncoder:
     Words are encoded once and kept as little-endian 32-bit ids.
     """
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 900_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.ignores_case = self._ids("Case") == self._ids("cASE")
@@ -52,14 +52,13 @@ class WordEncoder:
         split = [WORDS.findall(text) if UNUSUAL.search(text) else text.split() for text in texts]
         # Letters and digits never share a token with the punctuation after them.
         parts = {}
-        for word in {w for words in split for w in words}:
-            if word not in self.memo:
-                core = word.rstrip(STOPS)
-                if core.isalnum():
-                    parts[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
-                else:
-                    parts[word] = word, ""
-        self._learn([part for part in {p for both in parts.values() for p in both} if part not in self.memo])
+        for word in set().union(*split).difference(self.memo):
+            core = word.rstrip(STOPS)
+            if core.isalnum():
+                parts[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
+            else:
+                parts[word] = word, ""
+        self._learn(list(set().union(*parts.values()).difference(self.memo)))
         for word, (core, stops) in parts.items():
             self.memo[word] = self.memo[core] + self.memo[stops]
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]

@@ -45,7 +45,7 @@ def _byte_alphabet() -> list[str]:
 class PrefixCounter:
     """Token counts for all prefixes of a text; results of repeated words are kept in a memo."""
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 700_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.alphabet = _byte_alphabet()
@@ -66,7 +66,7 @@ class PrefixCounter:
             memo.clear()
         split = [UNITS.findall(text) for text in texts]
         # In alphabetical order, each new word can go on from the prefix that it shares with the last.
-        new = sorted({unit for units in split for unit in units if unit not in memo})
+        new = sorted(set().union(*split).difference(memo))
         for unit in new:
             plain = unit[0] == " " and unit.isascii() and unit[1:].isalpha()
             counts = self._piece_counts(unit) if plain else self._special_counts(unit)
@@ -145,7 +145,7 @@ class PrefixCounter:
 
     def _follows(self, before: str, token: str) -> bool:
         """Whether two tokens in a row encode to themselves; kept in `pairs`."""
-        if len(self.pairs) > 1_000_000:
+        if len(self.pairs) > 300_000:
             self.pairs.clear()
         joined = [t.value for t in self.model.tokenize(before + token)]
         self.pairs[before, token] = joined == [t for t in (before, token) if t]

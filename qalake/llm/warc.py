@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.llm.batches import map_columns
+from qalake.llm.joins import beside
 from qalake.session import written
 
 END = "\r\n\r\n"
@@ -51,10 +52,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
     first, _ = written(first.where("copies > 1").drop("copies"), "first-pages")
     revisits = (
         digests.join(first, "digest").where(F.col("page_id") != F.col("first_id"))
-        .select(F.col("page_id").alias("copy_id"), "first_id").distinct()
+        .select("page_id", "first_id").distinct()
     )
-    records = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).join(
-        revisits, F.col("page_id") == F.col("copy_id"), "left")
+    revisits, _ = written(revisits, "revisits")
+    records = beside(pages.select("page_id", "url", html.alias("html")), revisits, "page_id", "left")
 
     def compose(ids: list, urls: list, payloads: list, firsts: list) -> tuple:
         return ([_record(*r, captured_at) for r in zip(ids, urls, payloads, firsts, strict=True)],)

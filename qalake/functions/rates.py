@@ -32,9 +32,7 @@ def rate_half_up(part, whole, scale: int = 4) -> Column:
     w = _col(whole).cast("long")
     numerator = p * (2 * unit) + w
     denominator = w * 2
-    # numerator - (numerator mod denominator) is an exact multiple of denominator, so the
-    # division below is exact and the cast to long loses nothing.
-    quotient = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("long")
+    quotient = F.call_function("div", numerator, F.when(w > 0, denominator))
     rounded = (quotient.cast("decimal(20,0)") / F.lit(unit).cast("decimal(20,0)")).cast(
         f"decimal(10,{scale})"
     )

@@ -37,44 +37,6 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def check_not_null(df: DataFrame, column: str) -> int:
-    """Fail on any null in `column`."""
-    n = df.agg(F.count_if(F.col(column).isNull()).alias("n")).first()["n"]
-    if n:
-        raise DataQualityError("not_null", column, n, f"column '{column}' contains {n} NULL values")
-    return 0
-
-
-def check_duplicates(df: DataFrame, key: str) -> int:
-    """Fail when a key value occurs more than once; counts key values (null is one value)."""
-    n = df.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("n")).first()["n"]
-    if n:
-        raise DataQualityError("unique", key, n, f"column '{key}' contains {n} duplicate keys")
-    return 0
-
-
-def check_row_count(df: DataFrame, min_rows: int = 1) -> int:
-    """Fail below `min_rows` rows, reading at most `min_rows` of them."""
-    seen = df.limit(min_rows).count()
-    if seen < min_rows:
-        raise DataQualityError("min_rows", "*", 1, f"row count is less than expected minimum ({min_rows})")
-    return 0
-
-
-def check_valid_timestamp(df: DataFrame, column: str, as_of: str = DEFAULT_AS_OF) -> int:
-    """Fail on null timestamps or ones later than `as_of`; both counts are reported."""
-    row = df.agg(
-        F.count_if(F.col(column).isNull()).alias("nulls"),
-        F.count_if(F.col(column) > as_of_timestamp(as_of)).alias("future"),
-    ).first()
-    if row["nulls"] or row["future"]:
-        raise DataQualityError(
-            "valid_timestamp", column, row["nulls"] + row["future"],
-            f"column '{column}' has {row['nulls']} NULL values and {row['future']} future timestamps",
-        )
-    return 0
-
-
 @dataclass(frozen=True)
 class GateSpec:
     """Rules of a silver gate: key not null and unique, extra not-null columns, a minimum row

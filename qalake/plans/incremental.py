@@ -121,10 +121,12 @@ def apply_winners(spark: SparkSession, table: str, key: str, winners: DataFrame,
                   gate: GateSpec) -> None:
     """Write winning versions into the table: only dates holding a replaced or inserted row are
     rewritten (a row whose date changed moves), after the rewritten dates pass `gate`."""
+    if winners.isEmpty():  # nothing new: a stale or empty batch leaves the table as it is
+        return
     stored = spark.table(table)
-    dates = winners.select(F.col("date").alias("d")).union(
-        spark.table(table).join(winners.select(key), key).select(F.col("date").alias("d"))
-    )
+    old_dates = (winners.select("old_date") if "old_date" in winners.columns
+                 else stored.join(winners.select(key), key).select("date"))
+    dates = winners.select(F.col("date").alias("d")).union(old_dates)
     touched = [r["d"] for r in dates.distinct().collect() if r["d"] is not None]
     columns = stored.columns
     kept = stored.where(F.col("date").isin(touched)).join(winners.select(key), key, "left_anti")

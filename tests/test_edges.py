@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from qalake.functions.rates import rate_half_up
 from qalake.functions.time import epoch_to_date, epoch_to_timestamp
-from qalake.operators.quality import DataQualityError, GateSpec, check_row_count, gate_report
+from qalake.operators.graph import connected_components
+from qalake.operators.quality import DataQualityError, GateSpec, enforce_gate, gate_report
 from qalake.plans import ranking, refresh, serving, silver
+from qalake.plans.activity import exact_median
 from qalake.schemas import ANSWER_RECORD, ANSWER_SNAPSHOTS, API_PAGES, QUESTION_SNAPSHOTS
 from qalake.sources import api
 from qalake.sources.bronze_json import read_bronze_json
@@ -51,8 +53,7 @@ def test_empty_input_fails_min_rows(spark):
     empty = spark.createDataFrame([], ANSWER_SNAPSHOTS)
     assert report(silver.silver_answers(empty), silver.ANSWER_GATE)[("min_rows", "*")] == 1
     with pytest.raises(DataQualityError):
-        check_row_count(empty, 1)
-    assert check_row_count(empty, 0) == 0
+        enforce_gate(silver.silver_answers(empty), silver.ANSWER_GATE)
 
 
 def test_null_and_future_timestamps(spark):
@@ -240,3 +241,38 @@ def test_rate_rounding_matches_exact_fractions(spark):
         # Half-up: add one half, then drop the fraction.
         rounded = (2 * scaled.numerator + scaled.denominator) // (2 * scaled.denominator)
         assert r == Decimal(rounded) / 10000, (a, n, r)
+
+
+def test_rates_of_large_counts_are_exact(spark):
+    df = spark.createDataFrame([(950683481668, 993725642111), (1, 0)], "part long, whole long")
+    assert [str(r[0]) for r in df.select(rate_half_up("part", "whole")).collect()] == ["0.9567", "None"]
+
+
+def test_median_ignores_nulls(spark):
+    df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 9.0, None, None)], "k string, v double")
+    assert exact_median(df, ["k"], "v", "m").first()["m"] == 2.0
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = list(range(5000))
+    random.Random(4).shuffle(nodes)
+    links = spark.createDataFrame([*zip(nodes, nodes[1:]), (7000, 7001), (8000, 8000)], "src long, dst long")
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert {found[n] for n in nodes} == {0}
+    assert (found[7001], found[7000], found[8000]) == (7000, 7000, 8000)
+
+
+def test_pages_are_classed_by_json_validity_not_field_types(spark):
+    # Response bodies made up for this test.
+    bodies = {
+        1: ('{"items":[{"question_id":1}],"quota_max":"10,000"}', "ok"),
+        2: ('{"error_id":"502","items":[]}', "api_error"),
+        3: ('{"items":[]}{"items":[]}', "corrupt"),
+        4: ('{"items":[{"question_id":1}', "corrupt"),
+        5: ('{"items":[]},{"items":[]}', "corrupt"),
+    }
+    pages = spark.createDataFrame([(i, "questions", 200, b) for i, (b, _) in bodies.items()],
+                                  "page_id long, endpoint string, status int, body string")
+    got = api.classify_pages(pages.withColumn("fetched_at", F.lit(0).cast("long"))).collect()
+    assert {r["page_id"]: r["outcome"] for r in got} == {i: o for i, (_, o) in bodies.items()}
+    assert {r["page_id"]: r["items"] for r in got}[1] == 1

@@ -114,7 +114,7 @@ def tag_graph_components(silver_questions: DataFrame) -> DataFrame:
     labels = connected_components(pairs)
     nodes = distinct_tags(silver_questions).select("tag").distinct()
     labelled = nodes.join(labels.withColumnRenamed("node", "tag"), "tag", "left").select(
-        "tag", F.coalesce(F.col("label"), F.col("tag")).alias("component")
+        "tag", F.coalesce(F.col("component"), F.col("tag")).alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("tag", "component", "size")

@@ -156,7 +156,7 @@ def _ranges(docs: DataFrame) -> DataFrame:
     """Adds `range`, so that there are a few ranges of doc_id for each shuffle partition."""
     number = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / number for i in range(1, number)], 10 * number)).first()[0]
-    splits = [-float("inf"), *sorted({float(c) for c in cuts or ()}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts or (0,)}), float("inf")]
     key = F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))
     return (
         Bucketizer(splits=splits, inputCol="_key", outputCol="range").transform(docs.withColumn("_key", key))

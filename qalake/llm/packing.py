@@ -39,7 +39,7 @@ class WordEncoder:
     Words are encoded once and kept as little-endian 32-bit ids.
     """
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 600_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.ignores_case = self._ids("Case") == self._ids("cASE")

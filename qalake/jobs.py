@@ -63,6 +63,14 @@ class Layers:
     def silver_answers(self) -> DataFrame:
         return silver.silver_answers(self.bronze_answers)
 
+    def questions(self, *columns: str) -> DataFrame:
+        """Silver questions with only these columns; bronze is read no wider than they need."""
+        return silver.silver_questions(self.bronze_questions, ["question_id", *columns])
+
+    def answers(self, *columns: str) -> DataFrame:
+        """Silver answers with only these columns; bronze is read no wider than they need."""
+        return silver.silver_answers(self.bronze_answers, ["answer_id", *columns])
+
     @cached_property
     def fact_questions(self) -> DataFrame:
         return gold.fact_questions(self.silver_questions)
@@ -73,11 +81,11 @@ class Layers:
 
     @cached_property
     def agg_question_acceptance(self) -> DataFrame:
-        return gold.agg_question_acceptance(self.fact_answers)
+        return gold.agg_question_acceptance(self.answers("question_id", "is_accepted"))
 
     @cached_property
     def agg_daily_activity(self) -> DataFrame:
-        return gold.agg_daily_activity(self.fact_questions, self.fact_answers)
+        return gold.agg_daily_activity(self.questions("date"), self.answers("date", "is_accepted"))
 
     @cached_property
     def golds(self) -> dict[str, DataFrame]:
@@ -131,7 +139,7 @@ def agg_question_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-question acceptance mart and read it back."""
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "agg_question_acceptance")
-    return refresh.build_agg_question_acceptance(layers.fact_answers, lake.gold("agg_question_acceptance"))
+    return refresh.build_agg_question_acceptance(layers.answers("question_id", "is_accepted"), lake.gold("agg_question_acceptance"))
 
 
 def agg_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +147,7 @@ def agg_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     lake = _lake(spark, "agg_daily_activity")
     return refresh.build_agg_daily_activity(
-        layers.fact_questions, layers.fact_answers, lake.gold("agg_daily_activity")
+        layers.questions("date"), layers.answers("date", "is_accepted"), lake.gold("agg_daily_activity")
     )
 
 
@@ -163,12 +171,12 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_silver_questions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each silver-questions gate rule with its violation count, from one pass."""
-    return gate_report(Layers(spark, tables_dir).silver_questions, silver.QUESTION_GATE)
+    return gate_report(Layers(spark, tables_dir).questions("creation_date"), silver.QUESTION_GATE)
 
 
 def dq_silver_answers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each silver-answers gate rule with its violation count, from one pass."""
-    return gate_report(Layers(spark, tables_dir).silver_answers, silver.ANSWER_GATE)
+    return gate_report(Layers(spark, tables_dir).answers("question_id", "creation_date"), silver.ANSWER_GATE)
 
 
 def dq_serving_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,48 +246,62 @@ def top_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions referenced by answers but never fetched, with their answer counts."""
     layers = Layers(spark, tables_dir)
-    return reconcile.orphan_answers(layers.silver_questions, layers.silver_answers)
+    return reconcile.orphan_answers(
+        layers.questions(), layers.answers("question_id", "is_accepted", "creation_date")
+    )
 
 
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched questions with no ingested answer, their age in whole days and the site's count."""
     layers = Layers(spark, tables_dir)
-    return reconcile.unanswered_questions(layers.silver_questions, layers.silver_answers)
+    return reconcile.unanswered_questions(
+        layers.questions("date", "answer_count", "view_count", "creation_date", "closed_date"), layers.answers("question_id")
+    )
 
 
 def accepted_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disagreements between a question's accepted_answer_id and its answers' is_accepted flags."""
     layers = Layers(spark, tables_dir)
-    return reconcile.accepted_flag_mismatch(layers.silver_questions, layers.silver_answers)
+    return reconcile.accepted_flag_mismatch(
+        layers.questions("accepted_answer_id"), layers.answers("question_id", "is_accepted")
+    )
 
 
 def multiple_accepted_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions with two or more answers flagged accepted, with those answer ids ascending."""
-    return reconcile.multiple_accepted_answers(Layers(spark, tables_dir).silver_answers)
+    return reconcile.multiple_accepted_answers(Layers(spark, tables_dir).answers("question_id", "is_accepted"))
 
 
 def answer_count_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site answer_count against ingested answers per fetched question."""
     layers = Layers(spark, tables_dir)
-    return reconcile.answer_count_gap(layers.silver_questions, layers.silver_answers)
+    return reconcile.answer_count_gap(
+        layers.questions("answer_count"), layers.answers("question_id")
+    )
 
 
 def time_to_first_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from asking to the earliest ingested answer (ties to the smaller answer_id)."""
     layers = Layers(spark, tables_dir)
-    return reconcile.time_to_first_answer(layers.silver_questions, layers.silver_answers)
+    return reconcile.time_to_first_answer(
+        layers.questions("creation_date"), layers.answers("question_id", "creation_date")
+    )
 
 
 def time_to_accepted_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from asking to the accepted answer, and its rank by creation among the answers."""
     layers = Layers(spark, tables_dir)
-    return reconcile.time_to_accepted_answer(layers.silver_questions, layers.silver_answers)
+    return reconcile.time_to_accepted_answer(
+        layers.questions("accepted_answer_id", "creation_date"), layers.answers("question_id", "creation_date")
+    )
 
 
 def question_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of asking: asked, answered in ingested data, with accepted answer, closed."""
     layers = Layers(spark, tables_dir)
-    return reconcile.question_funnel_by_month(layers.silver_questions, layers.silver_answers)
+    return reconcile.question_funnel_by_month(
+        layers.questions("date", "accepted_answer_id", "closed_date"), layers.answers("question_id")
+    )
 
 
 # ---- tags ---------------------------------------------------------------------------------
@@ -339,12 +361,13 @@ def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers per (month of creation, accepted, score bucket)."""
-    return activity.answer_score_histogram(Layers(spark, tables_dir).silver_answers)
+    return activity.answer_score_histogram(Layers(spark, tables_dir).answers("date", "score", "is_accepted"))
 
 
 def closed_questions_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed questions per (month of closing, reason) and the exact median days to close."""
-    return activity.closed_questions_by_reason(Layers(spark, tables_dir).silver_questions)
+    layers = Layers(spark, tables_dir)
+    return activity.closed_questions_by_reason(layers.questions("closed_date", "creation_date", "closed_reason"))
 
 
 def answer_rank_within_question(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,7 +384,9 @@ def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 def first_answer_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of time to first answer per month of asking."""
     layers = Layers(spark, tables_dir)
-    return activity.first_answer_latency_quantiles(layers.silver_questions, layers.silver_answers)
+    return activity.first_answer_latency_quantiles(
+        layers.questions("date", "creation_date"), layers.answers("question_id", "creation_date")
+    )
 
 
 # ---- snapshot history ---------------------------------------------------------------------

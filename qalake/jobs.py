@@ -2,7 +2,8 @@
 
 `tables_dir` is a folder holding the landed tables as Parquet (question_snapshots,
 answer_snapshots, snapshot_files, api_pages). Read-only jobs return a lazy DataFrame; write jobs
-write under a fresh folder in the session's warehouse and return what they wrote, read back.
+return what they wrote, read back. They replace the tables of the lake folder or database they are
+given; single tables go to a fresh folder in the session's warehouse by default.
 Every job pins the session time zone to UTC.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qalake.operators.quality import gate_report
 from qalake.plans import (
     activity,
+    changes,
     gold,
     history,
     incremental,
@@ -28,8 +30,8 @@ from qalake.plans import (
     titles,
     users,
 )
-from qalake.session import new_run_root, use_utc
-from qalake.sources import api, tables
+from qalake.session import new_run_root, table_root, use_utc
+from qalake.sources import api, api_audit, tables
 
 
 class Layers:
@@ -101,70 +103,70 @@ class Layers:
         return serving.serving_frames(self.golds)
 
 
-def _lake(spark: SparkSession, name: str) -> refresh.LakePaths:
-    return refresh.LakePaths(new_run_root(spark, name))
+def _lake(spark: SparkSession, name: str, root: str | None) -> refresh.LakePaths:
+    """Tables under `root`, which a run replaces; by default a fresh folder."""
+    return refresh.LakePaths(root or new_run_root(spark, name))
 
 
 # ---- silver and gold write jobs -------------------------------------------------------------
 
-def silver_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_questions(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Build and gate silver questions, replace the table (partitioned by date), read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "silver_questions")
-    return refresh.build_silver_questions(layers.bronze_questions, lake.silver_questions)
+    paths = _lake(spark, "silver_questions", lake)
+    return refresh.build_silver_questions(layers.bronze_questions, paths.silver_questions)
 
 
-def silver_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_answers(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Build and gate silver answers, replace the table (partitioned by date), read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "silver_answers")
-    return refresh.build_silver_answers(layers.bronze_answers, lake.silver_answers)
+    paths = _lake(spark, "silver_answers", lake)
+    return refresh.build_silver_answers(layers.bronze_answers, paths.silver_answers)
 
 
-def fact_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_questions(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write the gold question fact (partitioned by date) and read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "fact_questions")
-    return refresh.build_fact_questions(layers.silver_questions, lake.gold("fact_questions"))
+    paths = _lake(spark, "fact_questions", lake)
+    return refresh.build_fact_questions(layers.silver_questions, paths.gold("fact_questions"))
 
 
-def fact_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_answers(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write the gold answer fact (partitioned by date) and read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "fact_answers")
-    return refresh.build_fact_answers(layers.silver_answers, lake.gold("fact_answers"))
+    paths = _lake(spark, "fact_answers", lake)
+    return refresh.build_fact_answers(layers.silver_answers, paths.gold("fact_answers"))
 
 
-def agg_question_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def agg_question_acceptance(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write the per-question acceptance mart and read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "agg_question_acceptance")
-    return refresh.build_agg_question_acceptance(layers.answers("question_id", "is_accepted"), lake.gold("agg_question_acceptance"))
+    paths = _lake(spark, "agg_question_acceptance", lake)
+    return refresh.build_agg_question_acceptance(layers.answers("question_id", "is_accepted"), paths.gold("agg_question_acceptance"))
 
 
-def agg_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def agg_daily_activity(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write the daily activity mart and read it back."""
     layers = Layers(spark, tables_dir)
-    lake = _lake(spark, "agg_daily_activity")
+    paths = _lake(spark, "agg_daily_activity", lake)
     return refresh.build_agg_daily_activity(
-        layers.questions("date"), layers.answers("date", "is_accepted"), lake.gold("agg_daily_activity")
+        layers.questions("date"), layers.answers("date", "is_accepted"), paths.gold("agg_daily_activity")
     )
 
 
-def serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the serving constraints, then publish the four typed serving tables."""
-    layers = Layers(spark, tables_dir)
-    root = new_run_root(spark, "serving")
-    database = "qalake_" + root.rsplit("-", 1)[-1]
-    return serving.publish_serving_tables(spark, layers.golds, database, f"{root}/serving")
+def serving_tables(spark: SparkSession, tables_dir: str, database: str = "qalake_serving") -> DataFrame:
+    """Check the serving constraints, then replace the four typed tables of `database`."""
+    return serving.publish_serving_tables(
+        spark, Layers(spark, tables_dir).golds, database, f"{table_root(spark, database)}/serving"
+    )
 
 
-def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver, gold and serving and write the seven ranking results."""
+def full_refresh_run(spark: SparkSession, tables_dir: str, database: str = "qalake_refresh") -> DataFrame:
+    """Rebuild silver, gold and the serving tables of `database`, and write the seven ranking results."""
     layers = Layers(spark, tables_dir)
-    root = new_run_root(spark, "full_refresh")
-    database = "qalake_" + root.rsplit("-", 1)[-1]
-    return refresh.full_refresh(spark, layers.bronze_questions, layers.bronze_answers, root, database)
+    return refresh.full_refresh(
+        spark, layers.bronze_questions, layers.bronze_answers, table_root(spark, database), database
+    )
 
 
 # ---- quality reports ------------------------------------------------------------------------
@@ -723,3 +725,42 @@ def answerer_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame
 def tag_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly questions per tag and the change from the tag's previous active week."""
     return tags.tag_weekly_trend(Layers(spark, tables_dir).silver_questions)
+
+
+def answer_edit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of answering: answers active after creation and the median hours until then."""
+    return activity.answer_edit_activity(
+        Layers(spark, tables_dir).answers("date", "creation_date", "last_activity_date")
+    )
+
+
+def tag_view_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views gained per tag and month, from successive captures of each question."""
+    layers = Layers(spark, tables_dir)
+    return tags.tag_view_trend(layers.bronze_questions, layers.questions("tags"))
+
+
+def extraction_gap_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time windows whose new posts the extract may have missed between two fetched pages."""
+    return api_audit.extraction_gap_windows(api.classify_pages(Layers(spark, tables_dir).api_pages))
+
+
+def api_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types seen in stored records, against the declared ones."""
+    return api_audit.api_schema_drift(api.classify_pages(Layers(spark, tables_dir).api_pages))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str, since: str = "2024-07-01T00-00-00",
+                          lake: str | None = None) -> DataFrame:
+    """Rows added, removed, changed and unchanged per table once the snapshots from `since` on are in."""
+    layers = Layers(spark, tables_dir)
+    return changes.refresh_change_report(
+        spark, layers.bronze_questions, layers.bronze_answers, since, lake or new_run_root(spark, "change_report")
+    )
+
+
+def landed_json_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Land stored responses as JSON files, read them back and replace silver questions and answers."""
+    return changes.landed_json_refresh(
+        spark, Layers(spark, tables_dir).api_pages, lake or table_root(spark, "landed")
+    )

@@ -78,4 +78,8 @@ def reference_sql() -> dict[str, str]:
         "normalized_tag_counts": tags_sql.NORMALIZED_TAG_COUNTS_SQL,
         "user_interaction_components": history_sql.USER_INTERACTION_COMPONENTS_SQL,
         "tag_graph_components": tags_sql.TAG_GRAPH_COMPONENTS_SQL,
+        "answer_edit_activity": tags_sql.ANSWER_EDIT_ACTIVITY_SQL,
+        "tag_view_trend": tags_sql.TAG_VIEW_TREND_SQL,
+        "extraction_gap_windows": api_sql.EXTRACTION_GAP_WINDOWS_SQL,
+        "api_schema_drift": api_sql.API_SCHEMA_DRIFT_SQL,
     }

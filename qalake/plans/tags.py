@@ -3,11 +3,12 @@ acceptance by tag, normalised tags, duplicate closure and view quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.functions.rates import rate_half_up
 from qalake.functions.text import normalize_tag
+from qalake.functions.time import epoch_to_date, month_start, snapshot_time
 from qalake.plans.ranking import tag_answer_pool
 
 
@@ -134,3 +135,24 @@ def tag_weekly_trend(silver_questions: DataFrame) -> DataFrame:
         "tag", "week", "questions", previous.alias("previous_questions"),
         (F.col("questions") - F.coalesce(previous, F.lit(0))).alias("change"),
     )
+
+
+def tag_view_trend(bronze_questions: DataFrame, silver_questions: DataFrame) -> DataFrame:
+    """Views gained per tag and month of capture.
+
+    Gains between captures add up to the rise of the greatest count seen, so each question is first
+    reduced to its greatest count per month; a later month gains only what exceeds all months before.
+    """
+    monthly = (
+        bronze_questions.where(F.col("question_id").isNotNull() & F.col("view_count").isNotNull())
+        .groupBy("question_id", month_start(epoch_to_date(F.unix_seconds(snapshot_time("snapshot")))).alias("month"))
+        .agg(F.max("view_count").alias("views"))
+    )
+    earlier = Window.partitionBy("question_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    gains = monthly.select(
+        "question_id", "month",
+        (F.col("views") - F.greatest(F.lit(0), F.max("views").over(earlier))).alias("gain"),
+    ).where(F.col("gain") > 0)
+    return gains.join(distinct_tags(silver_questions), "question_id").groupBy("month", "tag").agg(
+        F.sum("gain").alias("views_gained"), F.count(F.lit(1)).alias("questions")
+    )

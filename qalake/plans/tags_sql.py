@@ -96,3 +96,24 @@ r(node, reach) AS (SELECT DISTINCT tag, tag FROM t UNION SELECT r.node, e.b FROM
 c AS (SELECT node, min(reach) AS component FROM r GROUP BY node)
 SELECT node AS tag, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
+
+# Captures are compared one by one here, where the job compares months.
+TAG_VIEW_TREND_SQL = f"""
+WITH captures AS (
+  SELECT question_id, snapshot, max(view_count) AS views FROM question_snapshots
+  WHERE question_id IS NOT NULL AND view_count IS NOT NULL GROUP BY ALL),
+gains AS (
+  SELECT question_id, CAST(replace(regexp_extract(snapshot, '\\d{{4}}-\\d{{2}}'), '_', '') || '-01' AS DATE) AS month,
+         views - greatest(0, coalesce(max(views) OVER (PARTITION BY question_id ORDER BY snapshot
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS gain
+  FROM captures),
+tagged AS (SELECT DISTINCT question_id, unnest(tags) AS tag FROM ({SILVER_QUESTIONS_SQL}))
+SELECT month, tag, CAST(sum(gain) AS BIGINT) AS views_gained, count(DISTINCT question_id) AS questions
+FROM gains JOIN tagged USING (question_id) WHERE gain > 0 AND tag IS NOT NULL GROUP BY month, tag
+"""
+
+ANSWER_EDIT_ACTIVITY_SQL = f"""
+SELECT date, count(*) AS active_answers,
+       median((epoch(last_activity_date) - epoch(creation_date)) / 3600.0) AS median_hours
+FROM ({SILVER_ANSWERS_SQL}) WHERE last_activity_date > creation_date GROUP BY date
+"""

@@ -35,6 +35,11 @@ def new_run_root(spark: SparkSession, name: str = "run") -> str:
     return f"{warehouse_dir(spark)}/qalake/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_root(spark: SparkSession, name: str) -> str:
+    """The folder under the warehouse whose tables every run of the named job replaces."""
+    return f"{warehouse_dir(spark)}/qalake/{name}"
+
+
 def written(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write a frame as Parquet in the shared checkpoint folder; the frame read back, and its path.
 

@@ -87,3 +87,53 @@ SELECT page_id, position, item.answer_id, item.question_id, item.creation_date,
        item.owner.display_name AS owner_display_name, item.owner.reputation AS owner_reputation
 FROM ({_items_sql("answers")})
 """
+
+EXTRACTION_GAP_WINDOWS_SQL = f"""
+WITH pages AS (
+  SELECT endpoint, page_id, fetched_at, list_min(times) AS oldest, list_max(times) AS newest
+  FROM (SELECT *, CAST(json_extract(jb, '$.items[*].creation_date') AS BIGINT[]) AS times
+        FROM ({CLASSIFIED_PAGES_SQL}) WHERE outcome = 'ok')),
+followed AS (
+  SELECT *, max(newest) OVER (PARTITION BY endpoint ORDER BY fetched_at, page_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+  FROM pages WHERE newest IS NOT NULL)
+SELECT endpoint, page_id, make_timestamp(reached * 1000000) AS gap_from, make_timestamp(oldest * 1000000) AS gap_to,
+       oldest - reached AS gap_seconds
+FROM followed WHERE oldest > reached
+"""
+
+API_SCHEMA_DRIFT_SQL = f"""
+WITH items AS (
+  SELECT endpoint, fetched_at, unnest(json_extract(jb, '$.items[*]')) AS item
+  FROM ({CLASSIFIED_PAGES_SQL}) WHERE status = 200 AND jb IS NOT NULL),
+top AS (
+  SELECT endpoint, fetched_at, unnest(json_keys(item)) AS field, item FROM items WHERE json_type(item) = 'OBJECT'),
+typed AS (
+  SELECT endpoint, fetched_at, field, json_type(item, '$."' || field || '"') AS kind FROM top
+  UNION ALL
+  SELECT endpoint, fetched_at, 'owner.' || name, json_type(item, '$.owner."' || name || '"')
+  FROM (SELECT *, unnest(json_keys(item, '$.owner')) AS name FROM top
+        WHERE field = 'owner' AND json_type(item, '$.owner') = 'OBJECT')),
+seen AS (
+  SELECT endpoint, field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer'
+           WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal' ELSE lower(kind) END AS json_type,
+         count(*) AS records, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+  FROM typed GROUP BY 1, 2, 3),
+known AS (
+  SELECT table_name[1:1] AS initial, column_name AS field, data_type FROM (
+    SELECT 'questions' AS table_name, column_name, column_type AS data_type FROM (DESCRIBE question_snapshots)
+    UNION ALL SELECT 'answers', column_name, column_type FROM (DESCRIBE answer_snapshots))
+  WHERE column_name <> 'snapshot'),
+known_types AS (
+  SELECT initial, field, CASE WHEN data_type LIKE 'STRUCT%' THEN 'object' WHEN data_type LIKE '%[]' THEN 'array'
+           WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BOOLEAN' THEN 'boolean' ELSE 'integer' END AS json_type
+  FROM known
+  UNION ALL
+  SELECT initial, 'owner.' || split_part(trim(part), ' ', 1),
+         CASE WHEN part LIKE '%VARCHAR%' THEN 'string' ELSE 'integer' END
+  FROM (SELECT initial, unnest(string_split(replace(regexp_replace(data_type, '^STRUCT\\(|\\)$', '', 'g'), '"', ''), ',')) AS part
+        FROM known WHERE field = 'owner'))
+SELECT s.endpoint, s.field, s.json_type, records, first_seen, last_seen,
+       k.field IS NOT NULL AND (s.json_type = 'null' OR s.json_type = k.json_type) AS declared
+FROM seen s LEFT JOIN known_types k ON k.initial = s.endpoint[1:1] AND k.field = s.field
+"""

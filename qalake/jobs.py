@@ -619,21 +619,18 @@ def compact_silver_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select("question_id", "date", "title", "last_activity_date")
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 5) -> DataFrame:
-    """Run the month-by-month refresh, stop it after `stop_after` batches, leave an uncommitted
-    state folder behind as a crash would, then restart it to the end."""
+def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 1) -> DataFrame:
+    """Stop the restartable refresh after `stop_after` batches of snapshots, start it again, and return
+    the silver questions of the finished tables."""
     layers = Layers(spark, tables_dir)
     root = new_run_root(spark, "resume")
-    stopped = incremental.restartable_silver_questions(
-        spark, layers.bronze_questions, layers.snapshot_files, root, stop_after=stop_after
-    )
-    if stopped is None:
-        # A crash after writing a state folder but before its commit: the restart must ignore it.
-        layers.bronze_questions.where("view_count IS NOT NULL").write.parquet(f"{root}/state/uncommitted")
-    finished = incremental.restartable_silver_questions(
-        spark, layers.bronze_questions, layers.snapshot_files, root
-    )
-    return finished.select(
+    out = None
+    for stop in (stop_after, None):
+        out = out or incremental.restartable_refresh(
+            spark, layers.bronze_questions, layers.bronze_answers, layers.snapshot_files, root,
+            "qalake_resumed", stop_after=stop,
+        )
+    return spark.read.parquet(refresh.LakePaths(out).silver_questions).select(
         "question_id", "title", "tags", "view_count", "answer_count", "accepted_answer_id",
         "last_activity_date", "date",
     )
@@ -642,7 +639,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 5)
 # ---- streaming ----------------------------------------------------------------------------
 
 def _stream_silver(spark: SparkSession, layers: Layers, entity: str, root: str, deltas_dir: str | None,
-                   split: str = "2024-01-01", files: int = 4) -> str:
+                   split: str = "2024-01-01") -> str:
     """Land one snapshot table as a stream source in two arrivals (snapshots before `split`,
     then the rest) and run the silver stream after each, restarting from its checkpoint."""
     from pyspark.sql import functions as F
@@ -655,10 +652,10 @@ def _stream_silver(spark: SparkSession, layers: Layers, entity: str, root: str,
     maintain.create_silver_table(spark, table, f"{root}/silver/{entity}", entity, bronze.schema)
     boundary = f"{entity}_{split}"
     for arrival in (bronze.where(F.col("snapshot") < boundary), bronze.where(F.col("snapshot") >= boundary)):
-        maintain.land_in_snapshot_order(arrival, source, files)
+        maintain.land_in_snapshot_order(arrival, source)
         maintain.run_silver_stream(
             spark, entity, source, bronze.schema, table, f"{root}/_checkpoints/silver_{entity}",
-            f"{root}/_staging", deltas_dir, files_per_batch=files,
+            f"{root}/_staging", deltas_dir,
         )
     return table
 

@@ -14,12 +14,13 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.operators.dedup import latest_per_key
+from qalake.operators.dedup import latest_per_key, version_order
 from qalake.operators.quality import GateSpec, enforce_gate
-from qalake.plans import gold, silver
+from qalake.plans import gold, refresh, silver
 from qalake.schemas import SILVER_ANSWER_COLUMNS
 from qalake.sources.sinks import write_partitioned
 
@@ -58,11 +59,12 @@ def replace_partitions(spark: SparkSession, table: str, content: DataFrame, valu
     filled = {r[partition_col] for r in staged.select(partition_col).distinct().collect()}
     data_cols = ", ".join(f"`{c}`" for c in columns if c != partition_col)
     if filled:
+        mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col}) SELECT * FROM {view}")
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     for value in sorted(set(values) - filled):
         literal = f"DATE'{value.isoformat()}'" if isinstance(value, date) else repr(value)
         spark.sql(
@@ -213,92 +215,81 @@ def compact_partitions(spark: SparkSession, table: str, rewrite_root: str, files
         )
 
 
+COMMIT_SCHEMA = "entity string, batch int, path string, covers array<string>"
+PUBLISHED = "tables"
 
-COMMIT_SCHEMA = "batch string, state_path string, committed_at timestamp"
-
-
-def _read_commits(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
 
+def _commits(spark: SparkSession, root: str, entity: str) -> list:
+    """The commit log's entries of one entity, oldest first."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(log_dir)
-    except AnalysisException:
-        return None
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
+    except AnalysisException:  # nothing was committed yet
+        return []
+    return log.where(F.col("entity") == entity).orderBy("batch").collect()
 
 
-PUBLISHED = "published"
+def _commit(spark: SparkSession, root: str, entity: str, batch: int, path: str, covers: list[str]) -> None:
+    """Append one entry to the commit log; an append becomes visible only when its job commits."""
+    spark.createDataFrame([(entity, batch, path, covers)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/_commits"
+    )
 
 
-def _commit(spark: SparkSession, log_dir: str, batch: str, path: str) -> None:
-    """Append one entry to the commit log; an append becomes visible only when its job commits."""
-    spark.createDataFrame([(batch, path)], "batch string, state_path string").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(log_dir)
-
-
-def restartable_silver_questions(spark: SparkSession, bronze_questions: DataFrame, snapshot_files: DataFrame,
-                                 root: str, stop_after: int | None = None) -> DataFrame | None:
-    """Silver questions built snapshot month by snapshot month, resumable after any stop.
-
-    State after each batch (the latest bronze row per question so far) is written to a folder
-    of its own; only then is the batch appended to the commit log (an append is visible only
-    once its job commits). A restart reads the log, takes the last committed state and goes on
-    with the next month; a state folder without a log entry is never read. Empty snapshot files
-    count as processed. When all months are committed the silver table is gated, written to a
-    fresh folder and published by a last log entry. Returns the finished silver table, or None
-    when stopped after `stop_after` batches.
+def merge_pending_snapshots(spark: SparkSession, entity: str, bronze: DataFrame, snapshot_files: DataFrame, root: str,
+                            per_batch: int = 200, stop_after: int | None = None) -> str | None:
+    """Merge the snapshots of 'questions' or 'answers' that the commit log lacks, in order of their names.
+
+    The state is the latest bronze row per key so far. Every batch writes a state folder of its own and
+    only then commits it together with the snapshot names it covers, so a folder left by a crash is never
+    read. A snapshot that lands late is pending whatever came after it. Scans take the range of names
+    between a batch's first and last; merging a snapshot twice changes nothing. Returns the last state's
+    path, or None when stopped after `stop_after` batches.
     """
-    from qalake.functions.time import snapshot_time
-    from qalake.operators.dedup import latest_per_key, version_order
-
-    log_dir = f"{root}/_commits"
-    months = [
-        r["m"] for r in snapshot_files.where(F.col("entity") == "questions")
-        .select(F.date_format(snapshot_time("snapshot"), "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
-    ]
-    commits = _read_commits(spark, log_dir)
-    done = {} if commits is None else {r["batch"]: r["state_path"] for r in commits.collect()}
-    keyed = bronze_questions.where(F.col("question_id").isNotNull())
-    state_path = None
-    for m in months:
-        if m in done:
-            state_path = done[m]
-    processed = 0
-    for m in months:
-        if m in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
+    key, tie_break = (("question_id", silver.QUESTION_TIE_BREAK) if entity == "questions"
+                      else ("answer_id", silver.ANSWER_TIE_BREAK))
+    log = _commits(spark, root, entity)
+    names = snapshot_files.where(F.col("entity") == entity).select("snapshot").union(bronze.select("snapshot"))
+    pending = sorted({r["snapshot"] for r in names.distinct().collect()} - {n for entry in log for n in entry["covers"]})
+    state, batch = (log[-1]["path"], log[-1]["batch"]) if log else (None, 0)
+    for done, start in enumerate(range(0, len(pending), per_batch)):
+        if done == stop_after:
             return None
-        rows = keyed.where(F.date_format(snapshot_time("snapshot"), "yyyy-MM") == m)
-        if state_path is not None:
-            rows = spark.read.schema(bronze_questions.schema).parquet(state_path).unionByName(rows)
-        new_state = f"{root}/state/{m}-{uuid.uuid4().hex}"
-        latest_per_key(rows, ["question_id"], version_order(tie_break=silver.QUESTION_TIE_BREAK)).write.parquet(
-            new_state
-        )
-        _commit(spark, log_dir, m, new_state)
-        state_path = new_state
-        processed += 1
-    if processed == 0 and PUBLISHED in done:
-        return published_silver_questions(spark, root)
-    if state_path is None:
-        final = keyed.where(F.lit(False))
-    else:
-        final = spark.read.schema(bronze_questions.schema).parquet(state_path)
-    silver_rows = silver.silver_questions(final)
-    enforce_gate(silver_rows, silver.QUESTION_GATE)
-    # A fresh folder, recorded in the log only once complete: readers follow the log, so a
-    # stop during this write leaves nothing half-written in view.
-    out = f"{root}/silver/questions-{uuid.uuid4().hex}"
-    write_partitioned(silver_rows, out)
-    _commit(spark, log_dir, PUBLISHED, out)
-    return spark.read.parquet(out)
-
-
-def published_silver_questions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The silver table the restartable refresh last published under `root`, if any."""
-    commits = _read_commits(spark, f"{root}/_commits")
-    if commits is None:
-        return None
-    rows = commits.where(F.col("batch") == PUBLISHED).orderBy(F.col("committed_at").desc()).limit(1).collect()
-    return spark.read.parquet(rows[0]["state_path"]) if rows else None
+        covers = pending[start:start + per_batch]
+        rows = bronze.where(F.col(key).isNotNull() & F.col("snapshot").between(covers[0], covers[-1]))
+        if state is not None:
+            rows = spark.read.schema(bronze.schema).parquet(state).unionByName(rows)
+        state, batch = f"{root}/state/{entity}-{uuid.uuid4().hex}", batch + 1
+        latest_per_key(rows, [key], version_order(tie_break=tie_break)).write.parquet(state)
+        _commit(spark, root, entity, batch, state, covers)
+    return state
+
+
+def restartable_refresh(spark: SparkSession, bronze_questions: DataFrame, bronze_answers: DataFrame,
+                        snapshot_files: DataFrame, root: str, database: str, per_batch: int = 200,
+                        stop_after: int | None = None) -> str | None:
+    """A full refresh that goes on where it was stopped, and takes in snapshots that landed since.
+
+    The tables are built from the merged states into a fresh folder, which counts only once it is
+    committed. Returns that folder, or None when stopped after `stop_after` batches of an entity.
+    """
+    states = []
+    for entity, bronze in (("questions", bronze_questions), ("answers", bronze_answers)):
+        state = merge_pending_snapshots(spark, entity, bronze, snapshot_files, root, per_batch, stop_after)
+        if state is None:
+            return None
+        states.append(state)
+    published = _commits(spark, root, PUBLISHED)
+    if published and published[-1]["covers"] == states:
+        return published[-1]["path"]
+    out = f"{root}/tables-{uuid.uuid4().hex}"
+    questions = spark.read.schema(bronze_questions.schema).parquet(states[0])
+    answers = spark.read.schema(bronze_answers.schema).parquet(states[1])
+    refresh.full_refresh(spark, questions, answers, out, database)
+    _commit(spark, root, PUBLISHED, len(published) + 1, out, states)
+    return out
+
+
+def published_tables(spark: SparkSession, root: str) -> str | None:
+    """The folder of the tables that the restartable refresh last committed under `root`, if any."""
+    published = _commits(spark, root, PUBLISHED)
+    return published[-1]["path"] if published else None

@@ -52,6 +52,24 @@ def written(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
     return spark.read.schema(frame.schema).parquet(path), path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` was committed; a folder left by a crashed write has no success marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The last committed folder `version=<number>` under `path`, or the last one below number `before`."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+    for number in numbers:
+        if (before is None or number < before) and is_complete(spark, f"{path}/version={number}"):
+            return f"{path}/version={number}"
+    return None
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder that `written` made earlier in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

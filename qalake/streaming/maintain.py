@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from qalake.functions.rates import ratio, ratio_or_zero
 from qalake.operators.dedup import latest_per_key, version_order
 from qalake.operators.quality import DataQualityError
 from qalake.plans import incremental, silver
+from qalake.session import is_complete, latest_version
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -83,14 +83,6 @@ def _deltas(entity: str, winners: DataFrame) -> DataFrame:
     return new.unionByName(old)
 
 
-def _recorded(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(DELTA_SCHEMA).parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str | None = None,
                   failures: list | None = None):
     """The stage-one foreachBatch function for `entity` ('questions' or 'answers'). A failed
@@ -111,8 +103,8 @@ def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str |
         winners = incremental.winning_versions(spark, table, key, candidates, CARRY[entity], tie="snapshot")
         if deltas_dir is not None:
             target = f"{deltas_dir}/entity={entity}/batch={batch_id}"
-            if not _recorded(spark, target):
-                _deltas(entity, winners).write.parquet(target)
+            if not is_complete(spark, target):
+                _deltas(entity, winners).write.mode("overwrite").parquet(target)
         staging = f"{staging_root}/{entity}-{batch_id}-{uuid.uuid4().hex[:8]}"
         incremental.apply_winners(spark, table, key, winners, staging, GATES[entity])
 
@@ -121,11 +113,11 @@ def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str |
 
 def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_schema: T.StructType,
                       table: str, checkpoint: str, staging_root: str, deltas_dir: str | None = None,
-                      files_per_batch: int = 1) -> None:
+                      bytes_per_batch: int = 64 << 30) -> None:
     """Process every landed file under `source_dir` not yet in the checkpoint, then stop."""
     stream = (
         spark.readStream.schema(bronze_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
     failures: list = []
@@ -147,19 +139,21 @@ MART_BUCKETS = 64
 
 
 def _upsert_daily(path: str, finish):
-    """foreachBatch of stage two for the daily mart (one row per day): replace changed days."""
+    """foreachBatch of stage two for the daily mart (one row per day): replace changed days.
+
+    Every micro-batch writes the whole small mart as a version of its own, from the last version before
+    it, so a crash leaves the earlier version in force and a replay starts from the same rows.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = finish(batch)
-        try:
-            previous = spark.read.parquet(path)
-            merged = previous.join(changed.select("date"), "date", "left_anti").unionByName(changed)
-        except AnalysisException:
-            merged = changed
-        staged = f"{path}-staged-{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+        merged = changed = finish(batch)
+        previous = latest_version(spark, path, before=batch_id)
+        if previous is not None:
+            kept = spark.read.parquet(previous).alias("p").join(
+                changed.select("date").alias("c"), F.col("p.date").eqNullSafe(F.col("c.date")), "left_anti")
+            merged = kept.unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
     return upsert
 
@@ -243,13 +237,11 @@ def read_mart(spark: SparkSession, target: str, mart: str) -> DataFrame:
     """The maintained mart without rows whose totals fell to zero."""
     if mart == "question":
         return spark.table(target).where(F.col("total_answers") > 0).drop("bucket")
-    df = spark.read.parquet(target)
+    df = spark.read.parquet(latest_version(spark, target))
     return df.where((F.col("total_answers") > 0) | (F.col("total_questions") > 0))
 
 
-def land_in_snapshot_order(bronze: DataFrame, source_dir: str, files: int) -> None:
-    """Write bronze rows as `files` Parquet files, each a contiguous range of snapshot names,
-    the way an extractor lands them over time."""
-    bronze.repartitionByRange(files, "snapshot").sortWithinPartitions("snapshot").write.mode("append").parquet(
-        source_dir
-    )
+def land_in_snapshot_order(bronze: DataFrame, source_dir: str) -> None:
+    """Write bronze rows as Parquet files, each a contiguous range of snapshot names, the way an
+    extractor lands them over time. The number of files follows the size of the rows."""
+    bronze.repartitionByRange("snapshot").sortWithinPartitions("snapshot").write.mode("append").parquet(source_dir)

@@ -4,26 +4,57 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from qalake import jobs
 from qalake.plans import incremental, silver
-from qalake.schemas import ANSWER_SNAPSHOTS, SILVER_ANSWER_COLUMNS, SILVER_QUESTION_COLUMNS
+from qalake.schemas import ANSWER_SNAPSHOTS, SILVER_ANSWER_COLUMNS
+from qalake.session import is_complete, latest_version
 from qalake.sources.sinks import write_partitioned
+from qalake.streaming import maintain
 
 
-def test_restart_after_stop_equals_one_run(spark, sf001):
+def test_restart_takes_in_late_snapshots_and_ignores_uncommitted_state(spark, sf001):
     layers = jobs.Layers(spark, sf001)
     root = tempfile.mkdtemp(prefix="qalake-resume-")
-    assert incremental.restartable_silver_questions(
-        spark, layers.bronze_questions, layers.snapshot_files, root, stop_after=3) is None
-    assert incremental.published_silver_questions(spark, root) is None
-    finished = incremental.restartable_silver_questions(spark, layers.bronze_questions, layers.snapshot_files, root)
-    again = incremental.restartable_silver_questions(spark, layers.bronze_questions, layers.snapshot_files, root)
-    expected = sorted(silver.silver_questions(layers.bronze_questions).select(*SILVER_QUESTION_COLUMNS).collect())
-    assert sorted(finished.select(*SILVER_QUESTION_COLUMNS).collect()) == expected
-    assert sorted(again.select(*SILVER_QUESTION_COLUMNS).collect()) == expected
+    names = sorted(r["snapshot"] for r in layers.bronze_questions.select("snapshot").distinct().collect())
+    late = names[len(names) // 2]
+    first = layers.bronze_questions.where(F.col("snapshot") != late)
+    manifest = layers.snapshot_files.where(F.col("snapshot") != late)
+
+    def merge(rows, files, stop=None):
+        return incremental.merge_pending_snapshots(
+            spark, "questions", rows, files, root, per_batch=len(names) // 3, stop_after=stop)
+
+    assert merge(first, manifest, stop=1) is None
+    # A folder as a crash between writing a state and committing it would leave it.
+    first.limit(5).write.parquet(f"{root}/state/questions-uncommitted")
+    merge(first, manifest)
+    state = merge(layers.bronze_questions, layers.snapshot_files)  # the late snapshot has landed
+    assert merge(layers.bronze_questions, layers.snapshot_files) == state
+    merged = silver.silver_questions(spark.read.schema(layers.bronze_questions.schema).parquet(state))
+    assert sorted(merged.collect(), key=str) == sorted(
+        silver.silver_questions(layers.bronze_questions).collect(), key=str)
+
+
+def test_uncommitted_deltas_and_mart_versions_are_written_again(spark):
+    root = tempfile.mkdtemp(prefix="qalake-stream-")
+    day = date(2024, 1, 1)
+
+    def batch(answers):
+        return spark.createDataFrame([(day, answers)], "date date, total_answers long")
+
+    upsert = maintain._upsert_daily(f"{root}/mart", lambda changed: changed)
+    upsert(batch(1), 0)
+    # What a crashed write leaves: a folder with a part of the rows and no success marker.
+    batch(99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/mart/version=1")
+    assert not is_complete(spark, f"{root}/mart/version=1")
+    assert spark.read.parquet(latest_version(spark, f"{root}/mart")).collect() == [(day, 1)]
+    for _ in range(2):  # the replay, and one more
+        upsert(batch(2), 1)
+        assert spark.read.parquet(latest_version(spark, f"{root}/mart")).collect() == [(day, 2)]
 
 
 def _answer(aid, qid, created, active, snap, accepted=False):

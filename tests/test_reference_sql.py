@@ -13,7 +13,7 @@ QUESTIONS_GATE, ANSWERS_GATE = "dq_silver_questions_report", "dq_silver_answers_
 # Jobs that write gated silver tables: they must fail when the gate fails.
 GATED = {
     "silver_questions": [QUESTIONS_GATE], "silver_answers": [ANSWERS_GATE],
-    "incremental_silver_merge": [ANSWERS_GATE], "resume_after_stop": [QUESTIONS_GATE],
+    "incremental_silver_merge": [ANSWERS_GATE], "resume_after_stop": [QUESTIONS_GATE, ANSWERS_GATE, "dq_serving_contract"],
     "compact_silver_files": [QUESTIONS_GATE], "backfill_date_range": [QUESTIONS_GATE, ANSWERS_GATE],
     "streaming_silver_questions": [QUESTIONS_GATE], "streaming_silver_answers": [ANSWERS_GATE],
     "streaming_question_acceptance": [ANSWERS_GATE],

@@ -102,5 +102,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         ).first()
         ranks, dangling_mass = stepped.select("node", "dangling", "rank"), stats["dangling_mass"]
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank still moves by {stats['delta']} after {max_iterations} iterations")

@@ -204,7 +204,9 @@ def bronze_column_profile(bronze_questions: DataFrame, bronze_answers: DataFrame
 
         cells = F.array(*[F.struct(F.lit(n).alias("column_name"), as_text(n).alias("value")) for n in names])
         unpivoted = df.select(F.inline(cells))
-        values = unpivoted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        # One row per column that counts nothing, so that an empty table has its columns too.
+        every = df.sparkSession.createDataFrame([(n, None, 0) for n in names], "column_name string, value string, n long")
+        values = unpivoted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(every)
         return values.groupBy("column_name").agg(
             F.sum("n").cast("long").alias("total_rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),

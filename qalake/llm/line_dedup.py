@@ -1,10 +1,10 @@
 """Removal of repeated and nearly repeated lines across documents, in DataFrame operations only.
 
-1. Equal lines form a class. Each class gets a MinHash signature of its character shingles, which is
-   cut into bands. The shingles are the ten characters from the start of each word (or of each letter in
+1. Equal lines form a class. Each class gets a MinHash signature of some of its character shingles, which
+   is cut into bands. These are the ten characters from the start of each word (or of each letter in
    scripts without case), so their number follows the words and the signature stays cheap.
 2. Classes that share a band are candidates. Each is compared with the smallest and the greatest class in
-   the band, by the exact Jaccard similarity of their shingles.
+   the band, by the exact Jaccard similarity of their shingles from every position of the line.
 3. Similar classes are joined into components by a distributed union-find, and each component keeps
    the line that comes first; all its other lines are removed.
 """
@@ -25,7 +25,9 @@ BANDS = 8
 ROWS = 5
 #: The smallest hashes of a line stand for all of them in its signature.
 SAMPLE = 16
-#: A shingle starts with the line, and after each blank and each letter without case.
+#: All shingles of a line.
+EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
+#: Those of the signature: one starts with the line, and after each blank and each letter without case.
 SHINGLES_AT = rf"(?s)(?:^|[ \t\p{{Lo}}])(?=(\S.{{0,{SHINGLE - 1}}}))"
 
 
@@ -36,8 +38,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def _shingles(line: Column) -> Column:
-    found = F.regexp_extract_all(F.lower(line), F.lit(SHINGLES_AT), F.lit(1))
+def _shingles(line: Column, pattern: str) -> Column:
+    found = F.regexp_extract_all(F.lower(line), F.lit(pattern), F.lit(1))
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
@@ -63,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = _lines(docs).where(F.length("line") >= SHINGLE)
     first = F.struct("doc_id", "row", "line_no")
     classes = (
-        lines.withColumn("smallest", F.slice(F.sort_array(_shingles(F.col("line"))), 1, SAMPLE))
+        lines.withColumn("smallest", F.slice(F.sort_array(_shingles(F.col("line"), SHINGLES_AT)), 1, SAMPLE))
         .select("line_id", first.alias("first"), _bands(F.col("smallest")).alias("bands"))
         .groupBy("line_id").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     )
@@ -106,7 +108,7 @@ def _similar(lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     pairs, _ = written(pairs, "pairs")
     wanted, _ = written(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "candidates")
     texts = beside(lines.select("line_id", "line"), wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
-    sets, _ = written(texts.select("line_id", _shingles(F.col("line")).alias("set")), "shingles")
+    sets, _ = written(texts.select("line_id", _shingles(F.col("line"), EVERYWHERE).alias("set")), "shingles")
     both = (
         pairs.join(sets.select(F.col("line_id").alias("a"), F.col("set").alias("x")), "a")
         .join(sets.select(F.col("line_id").alias("b"), F.col("set").alias("y")), "b")

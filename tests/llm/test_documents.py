@@ -57,6 +57,12 @@ def test_repeated_and_nearly_repeated_lines_go(make_docs):
     assert found == {1: f"{line}\n{other}", 2: "fresh words of its own here\nyes", 3: "yes"}
 
 
+def test_lines_that_only_begin_alike_stay(make_docs):
+    texts = {1: "https://www.a.org/x", 2: "https://www.b.org/y", 3: "2024-05-01T10:00:00", 4: "2024-05-01T23:59:58"}
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(texts)).collect()}
+    assert found == texts
+
+
 def test_surface_statistics():
     text = "a b c\na b c\n\nx # y"
     assert quality_rules.surface_statistics(text) == (9, 9, 1, 1, 6)

@@ -3,8 +3,10 @@
 1. Equal lines form a class. Each class gets a MinHash signature of some of its character shingles, which
    is cut into bands. These are the ten characters from the start of each word (or of each letter in
    scripts without case), so their number follows the words and the signature stays cheap.
-2. Classes that share a band are candidates. Each is compared with the smallest and the greatest class in
-   the band, by the exact Jaccard similarity of their shingles from every position of the line.
+2. Classes that share a band are compared by the exact Jaccard similarity of their shingles from every
+   position of the line: first each with the smallest class of the band, its hub. Classes similar to the hub
+   are thereby linked with each other; those that are not are compared with all others of the
+   band, block by block. A few bits per class rule out most pairs without a look at their shingles.
 3. Similar classes are joined into components by a distributed union-find, and each component keeps
    the line that comes first; all its other lines are removed.
 """
@@ -21,6 +23,10 @@ from qalake.operators.graph import connected_components
 from qalake.session import written
 
 SHINGLE = 10
+#: A band is compared in blocks of about so many classes.
+BLOCK = 500
+#: Words of 64 bits that rule out pairs.
+WORDS = 16
 BANDS = 8
 ROWS = 5
 #: The smallest hashes of a line stand for all of them in its signature.
@@ -97,18 +103,50 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _similar(lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): classes that share a band and whose shingles are similar."""
+    """(a, b): enough similar classes to connect all that share a band and are similar."""
     keys = classes.select("line_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
-    shared, _ = written(shared, "bands")
-    pairs = (
-        beside(keys, shared, "band").select(F.col("line_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    pairs, _ = written(pairs, "pairs")
-    wanted, _ = written(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "candidates")
+    shared = keys.groupBy("band").agg(F.min("line_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    shared, _ = written(shared.select("band", "hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "bands")
+    members, _ = written(beside(keys, shared, "band").where("line_id != hub"), "members")
+    wanted, _ = written(members.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct(), "candidates")
     texts = beside(lines.select("line_id", "line"), wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
     sets, _ = written(texts.select("line_id", _shingles(F.col("line"), EVERYWHERE).alias("set")), "shingles")
+
+    to_hub = members.select(F.col("hub").alias("a"), F.col("line_id").alias("b")).distinct()
+    near, _ = written(_confirmed(to_hub, sets, percent), "near")
+    groups, _ = written(connected_components(near, "a", "b"), "groups")
+    bits, _ = written(_bits(sets), "bits")
+    members, _ = written(
+        members.join(bits, "line_id")
+        .join(groups.select(F.col("node").alias("line_id"), F.col("component").alias("own")), "line_id", "left")
+        .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
+        .withColumn("own", F.coalesce("own", "line_id")).withColumn("linked", F.col("own") == F.coalesce("main", "hub")),
+        "members")
+    block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
+    x = members.where("NOT linked").withColumn("block", block).alias("x")
+    y = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("y")
+    # Shingles that only one of the two has: as many at least as bits that differ.
+    differing = sum((F.bit_count(F.col(f"x.bits{w}").bitwiseXOR(F.col(f"y.bits{w}"))) for w in range(WORDS)), F.lit(0))
+    likely = (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    same_block = (F.col("x.band") == F.col("y.band")) & (F.col("x.block") == F.col("y.block"))
+    # Of two classes without a link to the hub, the smaller is x.
+    once = (F.col("x.own") != F.col("y.own")) & (F.col("y.linked") | (F.col("x.line_id") < F.col("y.line_id")))
+    rest = x.join(y, same_block & once & likely).select(
+        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct()
+    rest, _ = written(rest, "pairs")
+    return near.unionByName(_confirmed(rest, sets, percent))
+
+
+def _bits(sets: DataFrame) -> DataFrame:
+    """(line_id, n, bits0, ...): the size of each set, and for each bit whether an odd number of shingles falls on it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("h", F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("h", 6), F.lit(WORDS))
+    return sets.select("line_id", F.explode("set").alias("h")).groupBy("line_id").agg(
+        F.count("*").alias("n"), *(F.bit_xor(F.when(word == w, bit).otherwise(0)).alias(f"bits{w}") for w in range(WORDS)))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets share at least `percent` of their union."""
     both = (
         pairs.join(sets.select(F.col("line_id").alias("a"), F.col("set").alias("x")), "a")
         .join(sets.select(F.col("line_id").alias("b"), F.col("set").alias("y")), "b")

@@ -63,6 +63,15 @@ def test_lines_that_only_begin_alike_stay(make_docs):
     assert found == texts
 
 
+def test_near_copies_are_found_among_lines_that_share_a_passage(make_docs):
+    source = random.Random(12)
+    passage = _prose(source, 40)
+    lines = [f"{passage} {_prose(source, 25)}" for _ in range(30)]
+    docs = make_docs(dict(enumerate(lines + [f"{line} more" for line in lines])))
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == dict(enumerate(lines + [""] * 30))
+
+
 def test_surface_statistics():
     text = "a b c\na b c\n\nx # y"
     assert quality_rules.surface_statistics(text) == (9, 9, 1, 1, 6)

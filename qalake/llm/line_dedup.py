@@ -1,8 +1,8 @@
 """Removal of repeated and nearly repeated lines across documents, in DataFrame operations only.
 
-1. Equal lines form a class. Each class gets a MinHash signature of some of its character shingles, which
-   is cut into bands. These are the ten characters from the start of each word (or of each letter in
-   scripts without case), so their number follows the words and the signature stays cheap.
+1. Equal lines form a class. Each class gets a MinHash signature of its character shingles, which is cut
+   into bands. Signatures of long lines keep to the shingles that follow a blank, a mark, a digit or a letter
+   without case, so their number follows the words and the signature stays cheap.
 2. Classes that share a band are compared by the exact Jaccard similarity of their shingles from every
    position of the line: first each with the smallest class of the band, its hub. Classes similar to the hub
    are thereby linked with each other; those that are not are compared with all others of the
@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,16 @@ SHINGLE = 10
 BLOCK = 500
 #: Words of 64 bits that rule out pairs.
 WORDS = 16
-BANDS = 8
-ROWS = 5
+BANDS = 10
+ROWS = 3
 #: The smallest hashes of a line stand for all of them in its signature.
-SAMPLE = 16
+SAMPLE = 32
+#: Lines of up to so many characters have all their shingles in the signature.
+SHORT = 100
 #: All shingles of a line.
 EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
-#: Those of the signature: one starts with the line, and after each blank and each letter without case.
-SHINGLES_AT = rf"(?s)(?:^|[ \t\p{{Lo}}])(?=(\S.{{0,{SHINGLE - 1}}}))"
+#: Those in the signature of a long line: one starts with the line, and after all but letters with case.
+AFTER_BREAKS = rf"(?s)(?:^|(?<=[^\p{{Ll}}\p{{Lu}}]))(?=(.{{{SHINGLE}}}))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -49,15 +52,30 @@ def _shingles(line: Column, pattern: str) -> Column:
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
+def _samples(line: Column) -> Column:
+    """The smallest hashes of a line's shingles, of all and of those after breaks, or null.
+
+    Lines about as long as `SHORT` have both, so that each meets all lines that can be similar to it.
+    """
+    size = F.length(line)
+    return F.array(*(F.when(some, F.slice(F.sort_array(_shingles(line, pattern)), 1, SAMPLE))
+                     for some, pattern in ((size <= SHORT, EVERYWHERE), (size > SHORT * 3 // 4, AFTER_BREAKS))))
+
+
 def _bands(sample: Column) -> Column:
-    """One key per band: the first few shingles of the sample in an order that belongs to the band.
+    """One key per band, from the first shingle in each of a few orders that belong to the band.
 
-    Two lines agree on a band if those few are the same: about as often as the power of their similarity.
+    Two lines agree on a band about as often as the power of their similarity.
     """
     source = random.Random(11)
-    orders = [F.lit(source.getrandbits(63)) for _ in range(BANDS)]
-    return F.array(*(F.xxhash64(F.lit(b), F.slice(F.sort_array(F.transform(sample, lambda h, o=o: h.bitwiseXOR(o))), 1, ROWS))
-                     for b, o in enumerate(orders)))
+    orders = [[source.getrandbits(40) | 1 << 40 for _ in range(ROWS)] for _ in range(BANDS)]
+    return F.array(*(F.xxhash64(F.lit(b), *(F.array_min(F.transform(sample, _rank(o))) for o in some))
+                     for b, some in enumerate(orders)))
+
+
+def _rank(order: int) -> Callable[[Column], Column]:
+    """Shingles come in the order of their remainders. Only one parameter: a second one would be the position."""
+    return lambda h: h % F.lit(order)
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -71,8 +89,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = _lines(docs).where(F.length("line") >= SHINGLE)
     first = F.struct("doc_id", "row", "line_no")
     classes = (
-        lines.withColumn("smallest", F.slice(F.sort_array(_shingles(F.col("line"), SHINGLES_AT)), 1, SAMPLE))
-        .select("line_id", first.alias("first"), _bands(F.col("smallest")).alias("bands"))
+        lines.withColumn("samples", _samples(F.col("line")))
+        .select("line_id", first.alias("first"), F.flatten(F.transform(F.array_compact("samples"), _bands)).alias("bands"))
         .groupBy("line_id").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     )
     classes, _ = written(classes, "lines")

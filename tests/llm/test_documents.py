@@ -72,6 +72,14 @@ def test_near_copies_are_found_among_lines_that_share_a_passage(make_docs):
     assert found == dict(enumerate(lines + [""] * 30))
 
 
+def test_short_lines_with_a_word_more_are_found(make_docs):
+    source = random.Random(13)
+    lines = [_prose(source, 4) for _ in range(30)]
+    docs = make_docs(dict(enumerate(lines + [f"the {line}" for line in lines])))
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == dict(enumerate(lines + [""] * 30))
+
+
 def test_surface_statistics():
     text = "a b c\na b c\n\nx # y"
     assert quality_rules.surface_statistics(text) == (9, 9, 1, 1, 6)

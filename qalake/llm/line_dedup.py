@@ -59,7 +59,7 @@ def _samples(line: Column) -> Column:
     """
     size = F.length(line)
     return F.array(*(F.when(some, F.slice(F.sort_array(_shingles(line, pattern)), 1, SAMPLE))
-                     for some, pattern in ((size <= SHORT, EVERYWHERE), (size > SHORT * 3 // 4, AFTER_BREAKS))))
+                     for some, pattern in (((size >= SHINGLE) & (size <= SHORT), EVERYWHERE), (size > SHORT * 3 // 4, AFTER_BREAKS))))
 
 
 def _bands(sample: Column) -> Column:
@@ -83,10 +83,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines count as repeated if they are equal, or if their shingles share at least `percent` of their
     union. The earliest line stays: that of the smallest doc_id, null first, and there the first. Lines of
-    fewer than ten characters say too little and always stay. A document can become empty but is not
+    fewer than ten characters only count if equal, and without a word they always stay. A document can become empty but is not
     dropped, a null text stays null, and equal rows of `docs` stay equal. Equality is by 64-bit hash.
     """
-    lines = _lines(docs).where(F.length("line") >= SHINGLE)
+    lines = _lines(docs).where((F.length("line") >= SHINGLE) | F.col("line").rlike(r"\S"))
     first = F.struct("doc_id", "row", "line_no")
     classes = (
         lines.withColumn("samples", _samples(F.col("line")))

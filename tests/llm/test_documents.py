@@ -54,7 +54,7 @@ def test_repeated_and_nearly_repeated_lines_go(make_docs):
     edited = line.replace(line.split()[-1], "changed")
     docs = make_docs({1: f"{line}\n{other}", 2: f"{edited}\nfresh words of its own here\nyes", 3: f"{other}\nyes"})
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert found == {1: f"{line}\n{other}", 2: "fresh words of its own here\nyes", 3: "yes"}
+    assert found == {1: f"{line}\n{other}", 2: "fresh words of its own here\nyes", 3: ""}
 
 
 def test_lines_that_only_begin_alike_stay(make_docs):

@@ -20,8 +20,11 @@ from qalake.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    resampling,
+    simhash,
     token_counts,
     toxicity,
+    vector_codes,
     warc,
 )
 from qalake.llm.sampling import in_fold
@@ -109,3 +112,21 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that repeat, or nearly repeat, those of earlier ones."""
     return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All usable vectors as codes of eight parts, with their error and that of all vectors of their label."""
+    codes, books = vector_codes.compress(table(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three of 64 bits."""
+    grouped = simhash.group_similar(table(spark, tables_dir, "documents"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws the quarter of all documents that is most like the benchmark, with some chance."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

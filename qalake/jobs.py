@@ -9,11 +9,13 @@ Every job pins the session time zone to UTC.
 
 from __future__ import annotations
 
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qalake.operators.quality import gate_report
+from qalake.operators.quality import enforce_gate, gate_report
 from qalake.plans import (
     activity,
     changes,
@@ -32,6 +34,7 @@ from qalake.plans import (
 )
 from qalake.session import new_run_root, table_root, use_utc
 from qalake.sources import api, api_audit, tables
+from qalake.sources.versions import VersionedTable
 
 
 class Layers:
@@ -577,46 +580,22 @@ def backfill_date_range(spark: SparkSession, tables_dir: str, first: str = "2024
                         last: str = "2024-03-31", cutoff: str = "2024-07-01") -> DataFrame:
     """Tables built from snapshots taken before `cutoff`, then the dates in [first, last]
     rebuilt from all snapshots; returns the daily mart rows of the range."""
-    from datetime import date as _date
-
-    from pyspark.sql import functions as F
-
-    layers = Layers(spark, tables_dir)
-    root = new_run_root(spark, "backfill")
-    lake = refresh.LakePaths(root)
-    early_q = layers.bronze_questions.where(F.col("snapshot") < f"questions_{cutoff}")
-    early_a = layers.bronze_answers.where(F.col("snapshot") < f"answers_{cutoff}")
-    sq = refresh.build_silver_questions(early_q, lake.silver_questions)
-    sa = refresh.build_silver_answers(early_a, lake.silver_answers)
-    fq = refresh.build_fact_questions(sq, lake.gold("fact_questions"))
-    fa = refresh.build_fact_answers(sa, lake.gold("fact_answers"))
-    refresh.build_agg_daily_activity(fq, fa, lake.gold("agg_daily_activity"))
-    suffix = root.rsplit("-", 1)[-1]
-    tables = {
-        "silver_questions": incremental.register_partitioned(spark, f"silver_questions_{suffix}", lake.silver_questions, sq),
-        "silver_answers": incremental.register_partitioned(spark, f"silver_answers_{suffix}", lake.silver_answers, sa),
-        "fact_questions": incremental.register_partitioned(spark, f"fact_questions_{suffix}", lake.gold("fact_questions"), fq),
-        "fact_answers": incremental.register_partitioned(spark, f"fact_answers_{suffix}", lake.gold("fact_answers"), fa),
-        "agg_daily_activity": lake.gold("agg_daily_activity"),
-    }
-    out = incremental.backfill_date_range(
-        spark, layers.bronze_questions, layers.bronze_answers, tables,
-        _date.fromisoformat(first), _date.fromisoformat(last), lake.path("_staging"),
-    )
-    return out.select("date", "total_answers", "accepted_answers", "total_questions", "accepted_answer_rate_daily")
+    layers = Layers(spark, tables_dir)
+    bronze = layers.bronze_questions, layers.bronze_answers
+    tables = incremental.lake_tables(spark, new_run_root(spark, "backfill"), *bronze)
+    early = (rows.where(F.col("snapshot") < f"{entity}_{cutoff}") for entity, rows in zip(("questions", "answers"), bronze))
+    incremental.backfill_date_range(tables, *early)
+    return incremental.backfill_date_range(tables, *bronze, date.fromisoformat(first), date.fromisoformat(last)).select(
+        "date", "total_answers", "accepted_answers", "total_questions", "accepted_answer_rate_daily")
 
 
 def compact_silver_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver questions, compact every date partition into one file, read it back."""
-    layers = Layers(spark, tables_dir)
-    root = new_run_root(spark, "compact")
-    lake = refresh.LakePaths(root)
-    sq = refresh.build_silver_questions(layers.bronze_questions, lake.silver_questions)
-    table = incremental.register_partitioned(
-        spark, f"silver_questions_{root.rsplit('-', 1)[-1]}", lake.silver_questions, sq
-    )
-    incremental.compact_partitions(spark, table, lake.path("_compacted", "silver_questions"))
-    return spark.table(table).select("question_id", "date", "title", "last_activity_date")
+    """Write silver questions, rewrite dates that have more files than their size needs, read the table back."""
+    questions = Layers(spark, tables_dir).silver_questions
+    table = VersionedTable(spark, f"{new_run_root(spark, 'compact')}/silver/questions", questions.schema)
+    table.replace(questions, check=partial(enforce_gate, spec=silver.QUESTION_GATE))
+    table.compact()
+    return table.read().select("question_id", "date", "title", "last_activity_date")
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 1) -> DataFrame:
@@ -639,32 +618,27 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 1)
 # ---- streaming ----------------------------------------------------------------------------
 
 def _stream_silver(spark: SparkSession, layers: Layers, entity: str, root: str, deltas_dir: str | None,
-                   split: str = "2024-01-01") -> str:
+                   split: str = "2024-01-01") -> DataFrame:
     """Land one snapshot table as a stream source in two arrivals (snapshots before `split`,
     then the rest) and run the silver stream after each, restarting from its checkpoint."""
-    from pyspark.sql import functions as F
-
     from qalake.streaming import maintain
 
     bronze = layers.bronze_questions if entity == "questions" else layers.bronze_answers
     source = f"{root}/stream_source/{entity}"
-    table = f"stream_silver_{entity}_{root.rsplit('-', 1)[-1]}"
-    maintain.create_silver_table(spark, table, f"{root}/silver/{entity}", entity, bronze.schema)
+    table = maintain.silver_table(spark, f"{root}/silver/{entity}", entity, bronze.schema)
     boundary = f"{entity}_{split}"
     for arrival in (bronze.where(F.col("snapshot") < boundary), bronze.where(F.col("snapshot") >= boundary)):
         maintain.land_in_snapshot_order(arrival, source)
         maintain.run_silver_stream(
-            spark, entity, source, bronze.schema, table, f"{root}/_checkpoints/silver_{entity}",
-            f"{root}/_staging", deltas_dir,
+            spark, entity, source, bronze.schema, table, f"{root}/_checkpoints/silver_{entity}", deltas_dir
         )
-    return table
+    return table.read()
 
 
 def streaming_silver_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver questions kept current by a restartable stream over the landed snapshot rows."""
     layers = Layers(spark, tables_dir)
-    table = _stream_silver(spark, layers, "questions", new_run_root(spark, "stream_questions"), None)
-    return spark.table(table).select(
+    return _stream_silver(spark, layers, "questions", new_run_root(spark, "stream_questions"), None).select(
         "question_id", "title", "tags", "view_count", "answer_count", "accepted_answer_id",
         "last_activity_date", "date",
     )
@@ -673,8 +647,7 @@ def streaming_silver_questions(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_silver_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver answers kept current by a restartable stream over the landed snapshot rows."""
     layers = Layers(spark, tables_dir)
-    table = _stream_silver(spark, layers, "answers", new_run_root(spark, "stream_answers"), None)
-    return spark.table(table).select(
+    return _stream_silver(spark, layers, "answers", new_run_root(spark, "stream_answers"), None).select(
         "answer_id", "question_id", "creation_date", "score", "is_accepted", "owner_user_id", "date",
         "last_activity_date",
     )
@@ -688,10 +661,8 @@ def streaming_question_acceptance(spark: SparkSession, tables_dir: str) -> DataF
     root = new_run_root(spark, "stream_acceptance")
     deltas = f"{root}/deltas"
     _stream_silver(spark, layers, "answers", root, deltas)
-    mart = maintain.create_question_mart(
-        spark, f"stream_acceptance_{root.rsplit('-', 1)[-1]}", f"{root}/gold/agg_question_acceptance"
-    )
-    maintain.run_mart_stream(spark, deltas, "question", mart, f"{root}/_checkpoints/mart", f"{root}/_staging")
+    mart = f"{root}/gold/agg_question_acceptance"
+    maintain.run_mart_stream(spark, deltas, "question", mart, f"{root}/_checkpoints/mart")
     return maintain.read_mart(spark, mart, "question")
 
 

@@ -1,18 +1,17 @@
 """Incremental maintenance of the date-partitioned tables: upsert of new snapshots, backfill of
 a date range, compaction of small files and a restartable refresh.
 
-Partition-level changes go through a catalog table over the data folder. New partition content
-is first written to a staging folder of its own, so a partition is never read and overwritten
-by the same job, then swapped in with `INSERT OVERWRITE ... PARTITION` (Spark replaces exactly
-the named partitions, including ones that became empty) or, for compaction, by pointing the
-partition at its rewritten folder with `ALTER TABLE ... SET LOCATION`, a single catalog update
-per partition.
+Upserts and backfills rewrite only the dates that they touch, and switch all of them in one step (see
+`sources.versions`). So a table is never read half changed, and a write that was stopped is simply run again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,63 +20,7 @@ from pyspark.sql import functions as F
 from qalake.operators.dedup import latest_per_key, version_order
 from qalake.operators.quality import GateSpec, enforce_gate
 from qalake.plans import gold, refresh, silver
-from qalake.schemas import SILVER_ANSWER_COLUMNS
-from qalake.sources.sinks import write_partitioned
-
-
-def _ddl(df: DataFrame, partition_col: str = "date") -> str:
-    cols = [f for f in df.schema.fields if f.name != partition_col]
-    part = next(f for f in df.schema.fields if f.name == partition_col)
-    body = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols + [part])
-    return body
-
-
-def register_partitioned(spark: SparkSession, table: str, path: str, example: DataFrame,
-                         partition_col: str = "date") -> str:
-    """A catalog table over a date-partitioned Parquet folder, with its partitions recovered."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(example, partition_col)}) USING parquet "
-        f"PARTITIONED BY ({partition_col}) LOCATION '{path}'"
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return table
-
-
-def _temp_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def replace_partitions(spark: SparkSession, table: str, content: DataFrame, values: list, staging: str,
-                       partition_col: str = "date") -> None:
-    """Make the rows of `table` for each `partition_col` value in `values` exactly the rows of
-    `content` (which must only hold those values). Values without content rows end up empty."""
-    columns = spark.table(table).columns
-    write_partitioned(content.select(*columns), staging, partition_col)
-    staged = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
-    view = _temp_name("staged")
-    staged.createOrReplaceTempView(view)
-    filled = {r[partition_col] for r in staged.select(partition_col).distinct().collect()}
-    data_cols = ", ".join(f"`{c}`" for c in columns if c != partition_col)
-    if filled:
-        mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col}) SELECT * FROM {view}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    for value in sorted(set(values) - filled):
-        literal = f"DATE'{value.isoformat()}'" if isinstance(value, date) else repr(value)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = {literal}) "
-            f"SELECT {data_cols} FROM {view} WHERE false"
-        )
-    spark.catalog.dropTempView(view)
-
-
-def replace_date_partitions(spark: SparkSession, table: str, content: DataFrame, dates: list[date],
-                            staging: str) -> None:
-    """`replace_partitions` on the `date` column."""
-    replace_partitions(spark, table, content, dates, staging, "date")
+from qalake.sources.versions import VersionedTable
 
 
 def _version_key(lad: Column, cd: Column, ties: list[Column] | None = None) -> Column:
@@ -86,20 +29,16 @@ def _version_key(lad: Column, cd: Column, ties: list[Column] | None = None) -> C
     return F.struct(lad, cd, *(ties or []))
 
 
-def winning_versions(spark: SparkSession, table: str, key: str, candidates: DataFrame,
-                     carry: tuple[str, ...] = ("date",), tie: str | None = None,
-                     tie_break: list[str] | None = None) -> DataFrame:
+def winning_versions(table: VersionedTable, key: str, candidates: DataFrame, carry: tuple[str, ...] = (),
+                     tie: str | None = None) -> DataFrame:
     """Candidates (typed silver rows) that win over the stored row of their key.
 
     A candidate wins if its key is new or it is not older in the silver order: activity, then
     creation, then, when the table keeps it, the snapshot name `tie` and the remaining fields.
     On a full tie the candidate wins, so replays change nothing. Stale re-reads never win. The result is
-    checkpointed and carries `old_exists` and the stored row's `old_<c>` for c in `carry`.
+    checkpointed and carries `old_exists`, `old_date` and the stored row's `old_<c>` for c in `carry`.
     """
-    if tie_break is None:
-        tie_break = silver.typed_tie_break(
-            silver.QUESTION_TIE_BREAK if key == "question_id" else silver.ANSWER_TIE_BREAK
-        )
+    tie_break = silver.typed_tie_break(silver.QUESTION_TIE_BREAK if key == "question_id" else silver.ANSWER_TIE_BREAK)
     order = [F.col("last_activity_date").desc_nulls_last(), F.col("creation_date").desc_nulls_last()]
     if tie is not None:
         order.append(F.col(tie).desc_nulls_last())
@@ -108,9 +47,9 @@ def winning_versions(spark: SparkSession, table: str, key: str, candidates: Data
     # Without a snapshot column in the table, candidates come from later snapshots than any
     # stored row, so they win every tie on the two times.
     tie_cols = [F.col(tie)] + [F.col(c) for c in tie_break] if tie is not None else []
-    current = spark.table(table).select(
+    current = table.read().select(
         key, _version_key(F.col("last_activity_date"), F.col("creation_date"), tie_cols).alias("old_key"),
-        F.lit(True).alias("old_exists"), *[F.col(c).alias(f"old_{c}") for c in carry],
+        F.lit(True).alias("old_exists"), *[F.col(c).alias(f"old_{c}") for c in ("date", *carry)],
     )
     compared = latest.join(current, key, "left")
     return compared.where(
@@ -119,100 +58,83 @@ def winning_versions(spark: SparkSession, table: str, key: str, candidates: Data
     ).drop("old_key").withColumn("old_exists", F.coalesce("old_exists", F.lit(False))).checkpoint(eager=True)
 
 
-def apply_winners(spark: SparkSession, table: str, key: str, winners: DataFrame, staging: str,
-                  gate: GateSpec) -> None:
-    """Write winning versions into the table: only dates holding a replaced or inserted row are
-    rewritten (a row whose date changed moves), after the rewritten dates pass `gate`."""
-    if winners.isEmpty():  # nothing new: a stale or empty batch leaves the table as it is
+def apply_winners(table: VersionedTable, key: str, winners: DataFrame, gate: GateSpec) -> None:
+    """Write winning versions into the table: only dates that hold a replaced or inserted row are
+    rewritten (a row whose date changed moves), and count once they have passed `gate`."""
+    dates = winners.select(F.explode(F.array_compact(F.array("date", "old_date"))).alias("date")).distinct()
+    touched = [r["date"] for r in dates.collect()]
+    if not touched:  # nothing new: a stale or empty batch leaves the table as it is
         return
-    stored = spark.table(table)
-    old_dates = (winners.select("old_date") if "old_date" in winners.columns
-                 else stored.join(winners.select(key), key).select("date"))
-    dates = winners.select(F.col("date").alias("d")).union(old_dates)
-    touched = [r["d"] for r in dates.distinct().collect() if r["d"] is not None]
-    columns = stored.columns
-    kept = stored.where(F.col("date").isin(touched)).join(winners.select(key), key, "left_anti")
-    content = kept.select(*columns).unionByName(winners.select(*columns))
-    enforce_gate(content, gate)
-    replace_date_partitions(spark, table, content, touched, staging)
-
-
-def merge_latest(spark: SparkSession, table: str, key: str, candidates: DataFrame, staging: str,
-                 gate: GateSpec, carry: tuple[str, ...] = ("date",), tie: str | None = None) -> DataFrame:
-    """Upsert typed silver rows into a date-partitioned silver table by the silver order; new
-    keys are inserted, nothing is deleted. Returns the winners (see `winning_versions`)."""
-    winners = winning_versions(spark, table, key, candidates, carry, tie)
-    apply_winners(spark, table, key, winners, staging, gate)
-    return winners
+    kept = table.read_partitions(touched).join(winners.select(key), key, "left_anti")
+    content = kept.select(table.schema.names).unionByName(winners.select(table.schema.names))
+    table.replace(content, touched, check=partial(enforce_gate, spec=gate))
 
 
-def merge_silver_answers(spark: SparkSession, table: str, new_bronze: DataFrame, staging: str) -> DataFrame:
-    """Merge newly landed answer snapshots into the silver answers table (see `merge_latest`)."""
-    return merge_latest(spark, table, "answer_id", silver.silver_answers(new_bronze), staging,
-                        silver.ANSWER_GATE, carry=("date", "is_accepted", "question_id"))
+def merge_silver_answers(table: VersionedTable, new_bronze: DataFrame) -> None:
+    """Merge newly landed answer snapshots into silver answers by the silver order; new answers are
+    inserted, nothing is deleted, and merging a snapshot again changes nothing."""
+    winners = winning_versions(table, "answer_id", silver.silver_answers(new_bronze))
+    apply_winners(table, "answer_id", winners, silver.ANSWER_GATE)
 
 
 def incremental_silver_merge(spark: SparkSession, bronze_answers: DataFrame, cutoff: str, root: str) -> DataFrame:
     """Build silver answers from snapshots up to `cutoff`, then merge the later snapshots in."""
-    path = f"{root}/silver/answers"
-    early = bronze_answers.where(F.col("snapshot") <= cutoff)
-    late = bronze_answers.where(F.col("snapshot") > cutoff)
-    initial = silver.silver_answers(early)
-    enforce_gate(initial, GateSpec(key="answer_id", not_null=("question_id",)))
-    write_partitioned(initial, path)
-    table = register_partitioned(spark, _temp_name("silver_answers"), path, initial)
-    merge_silver_answers(spark, table, late, f"{root}/_staging/{uuid.uuid4().hex}")
-    return spark.table(table).select(*SILVER_ANSWER_COLUMNS)
+    initial = silver.silver_answers(bronze_answers.where(F.col("snapshot") <= cutoff))
+    table = VersionedTable(spark, f"{root}/silver/answers", initial.schema)
+    table.replace(initial, check=partial(enforce_gate, spec=silver.ANSWER_GATE))
+    merge_silver_answers(table, bronze_answers.where(F.col("snapshot") > cutoff))
+    return table.read()
 
 
 def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def backfill_date_range(spark: SparkSession, bronze_questions: DataFrame, bronze_answers: DataFrame,
-                        tables: dict[str, str], first: date, last: date, staging_root: str) -> DataFrame:
-    """Recompute silver, facts and the daily mart for creation dates in [first, last] from all
-    snapshots and replace exactly those dates. `tables` names the catalog tables
-    silver_questions, silver_answers, fact_questions, fact_answers and the mart's folder
-    `agg_daily_activity`. Returns the mart rows in the range."""
-    days = date_range(first, last)
-    in_range = F.col("date").between(F.lit(first), F.lit(last))
-    sq = silver.silver_questions(bronze_questions).where(in_range)
-    sa = silver.silver_answers(bronze_answers).where(in_range)
-    for name, content in [
-        ("silver_questions", sq), ("silver_answers", sa),
-        ("fact_questions", gold.fact_questions(sq)), ("fact_answers", gold.fact_answers(sa)),
-    ]:
-        replace_date_partitions(spark, tables[name], content, days, f"{staging_root}/{name}-{uuid.uuid4().hex}")
-    fq = spark.table(tables["fact_questions"]).where(in_range)
-    fa = spark.table(tables["fact_answers"]).where(in_range)
-    recomputed = gold.agg_daily_activity(fq, fa)
-    mart_path = tables["agg_daily_activity"]
-    previous = spark.read.parquet(mart_path).where(~in_range)
-    merged = previous.unionByName(recomputed)
-    staged = f"{staging_root}/agg_daily_activity-{uuid.uuid4().hex}"
-    merged.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(mart_path)
-    return spark.read.parquet(mart_path).where(in_range)
-
-
-def compact_partitions(spark: SparkSession, table: str, rewrite_root: str, files_per_partition: int = 1) -> None:
-    """Rewrite every date partition of `table` into at most `files_per_partition` files and
-    point each partition at its rewritten folder, one catalog update per partition; readers
-    see either the old or the new files of a partition. Old files are left in place."""
-    rows = spark.table(table)
-    salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "date"]), F.lit(files_per_partition))
-    partitions = [r["date"] for r in rows.select("date").distinct().collect()]
-    n = max(1, min(len(partitions) * files_per_partition, 10_000))
-    (
-        rows.repartition(n, "date", salt)
-        .write.mode("overwrite").partitionBy("date").parquet(rewrite_root)
-    )
-    for d in partitions:
-        spark.sql(
-            f"ALTER TABLE {table} PARTITION (date = DATE'{d.isoformat()}') "
-            f"SET LOCATION '{rewrite_root}/date={d.isoformat()}'"
-        )
+def lake_tables(spark: SparkSession, root: str, bronze_questions: DataFrame, bronze_answers: DataFrame) -> dict[str, VersionedTable]:
+    """The silver tables, both facts and the daily mart under `root`."""
+    frames = _derived(silver.silver_questions(bronze_questions), silver.silver_answers(bronze_answers))
+    return {name: VersionedTable(spark, f"{root}/{name}", make().schema, None if name == "agg_daily_activity" else "date")
+            for name, make in frames.items()}
+
+
+def _derived(questions: DataFrame, answers: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "silver_questions": lambda: questions,
+        "silver_answers": lambda: answers,
+        "fact_questions": lambda: gold.fact_questions(questions),
+        "fact_answers": lambda: gold.fact_answers(answers),
+        "agg_daily_activity": lambda: gold.agg_daily_activity(gold.fact_questions(questions), gold.fact_answers(answers)),
+    }
+
+
+def backfill_date_range(tables: dict[str, VersionedTable], bronze_questions: DataFrame, bronze_answers: DataFrame,
+                        first: date | None = None, last: date | None = None) -> DataFrame:
+    """Recompute silver, facts and the daily mart for creation dates in [first, last], or for all dates, from
+    all snapshots and replace exactly those dates. Returns the mart rows in the range.
+
+    Each table changes in one step, after the quality gate; a stop between two tables is mended by running
+    the backfill again.
+    """
+    days = date_range(first, last) if first and last else None
+    in_range = F.col("date").between(F.lit(first), F.lit(last)) if days else F.lit(True)
+    for name, bronze, build, gate in (
+        ("silver_questions", bronze_questions, silver.silver_questions, silver.QUESTION_GATE),
+        ("silver_answers", bronze_answers, silver.silver_answers, silver.ANSWER_GATE),
+    ):
+        spec = gate if days is None else _allowing_none(gate)
+        tables[name].replace(build(bronze).where(in_range), days, check=partial(enforce_gate, spec=spec))
+    silver_rows = (tables[n].read_partitions(days) if days else tables[n].read() for n in ("silver_questions", "silver_answers"))
+    derived = _derived(*silver_rows)
+    for name in ("fact_questions", "fact_answers"):
+        tables[name].replace(derived[name](), days)
+    mart, recomputed = tables["agg_daily_activity"], derived["agg_daily_activity"]()
+    mart.replace(mart.read().where(~in_range).unionByName(recomputed) if days else recomputed)
+    return mart.read().where(in_range)
+
+
+def _allowing_none(gate: GateSpec) -> GateSpec:
+    """The same gate for a range of dates, which may be empty."""
+    return replace(gate, min_rows=0)
 
 
 COMMIT_SCHEMA = "entity string, batch int, path string, covers array<string>"

@@ -58,13 +58,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """The last committed folder `version=<number>` under `path`, or the last one below number `before`."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names of all files and folders in a folder, none if it doesn't exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-    numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
-    for number in numbers:
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def stored_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files in a folder and their size."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    summary = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder)
+    return summary.getFileCount(), summary.getLength()
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The last committed folder `version=<number>` under `path`, or the last one below number `before`."""
+    numbers = (int(n.removeprefix("version=")) for n in entries(spark, path) if n.startswith("version="))
+    for number in sorted(numbers, reverse=True):
         if (before is None or number < before) and is_complete(spark, f"{path}/version={number}"):
             return f"{path}/version={number}"
     return None

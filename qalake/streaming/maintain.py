@@ -4,9 +4,9 @@ Stage one reads landed snapshot rows as a file stream. For every micro-batch, `f
 finds the versions that win over the stored silver rows (late and stale rows are judged by the
 silver version order and never dropped for lateness), records their effect on the marts as
 signed delta rows (+1 for a new winning version, -1 for the version it replaces) under the
-micro-batch id, and then rewrites the touched date partitions of the silver table. A replayed
-micro-batch keeps the deltas its first attempt recorded and only re-applies the merge, which is
-idempotent.
+micro-batch id, and then switches the touched date partitions of the silver table in one step. A
+replayed micro-batch keeps the deltas its first attempt recorded and only re-applies the merge,
+which is idempotent.
 
 Stage two is a streaming aggregation over the delta files. Its state, kept in the checkpoint,
 holds each mart row's running totals; every micro-batch upserts the changed mart rows. Both
@@ -15,8 +15,6 @@ stages resume from their checkpoints after a stop.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +24,7 @@ from qalake.operators.dedup import latest_per_key, version_order
 from qalake.operators.quality import DataQualityError
 from qalake.plans import incremental, silver
 from qalake.session import is_complete, latest_version
+from qalake.sources.versions import VersionedTable
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -41,7 +40,7 @@ DELTA_SCHEMA = T.StructType(
 
 KEYS = {"questions": "question_id", "answers": "answer_id"}
 GATES = {"questions": silver.QUESTION_GATE, "answers": silver.ANSWER_GATE}
-CARRY = {"questions": ("date",), "answers": ("date", "is_accepted", "question_id")}
+CARRY = {"questions": (), "answers": ("is_accepted", "question_id")}
 
 
 def typed_latest(entity: str, bronze: DataFrame) -> DataFrame:
@@ -53,15 +52,9 @@ def typed_latest(entity: str, bronze: DataFrame) -> DataFrame:
     return typed.join(latest.select(key, "snapshot"), key)
 
 
-def create_silver_table(spark: SparkSession, table: str, path: str, entity: str,
-                        bronze_schema: T.StructType) -> str:
-    """An empty date-partitioned silver table that also keeps each row's snapshot name."""
-    example = typed_latest(entity, spark.createDataFrame([], bronze_schema))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({incremental._ddl(example)}) USING parquet "
-        f"PARTITIONED BY (date) LOCATION '{path}'"
-    )
-    return table
+def silver_table(spark: SparkSession, path: str, entity: str, bronze_schema: T.StructType) -> VersionedTable:
+    """The silver table at `path`, partitioned by date, which also keeps each row's snapshot name."""
+    return VersionedTable(spark, path, typed_latest(entity, spark.createDataFrame([], bronze_schema)).schema)
 
 
 def _deltas(entity: str, winners: DataFrame) -> DataFrame:
@@ -83,36 +76,28 @@ def _deltas(entity: str, winners: DataFrame) -> DataFrame:
     return new.unionByName(old)
 
 
-def merge_batches(entity: str, table: str, staging_root: str, deltas_dir: str | None = None,
-                  failures: list | None = None):
+def merge_batches(entity: str, table: VersionedTable, deltas_dir: str | None = None, failures: list | None = None):
     """The stage-one foreachBatch function for `entity` ('questions' or 'answers'). A failed
     gate stops the stream; the error is also appended to `failures` for the caller."""
-    key = KEYS[entity]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        winners = incremental.winning_versions(table, KEYS[entity], typed_latest(entity, batch), CARRY[entity], tie="snapshot")
+        if deltas_dir is not None:
+            target = f"{deltas_dir}/entity={entity}/batch={batch_id}"
+            if not is_complete(batch.sparkSession, target):
+                _deltas(entity, winners).write.mode("overwrite").parquet(target)
         try:
-            _merge(batch, batch_id)
+            incremental.apply_winners(table, KEYS[entity], winners, GATES[entity])
         except DataQualityError as err:
             if failures is not None:
                 failures.append(err)
             raise
 
-    def _merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = typed_latest(entity, batch)
-        winners = incremental.winning_versions(spark, table, key, candidates, CARRY[entity], tie="snapshot")
-        if deltas_dir is not None:
-            target = f"{deltas_dir}/entity={entity}/batch={batch_id}"
-            if not is_complete(spark, target):
-                _deltas(entity, winners).write.mode("overwrite").parquet(target)
-        staging = f"{staging_root}/{entity}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        incremental.apply_winners(spark, table, key, winners, staging, GATES[entity])
-
     return merge
 
 
 def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_schema: T.StructType,
-                      table: str, checkpoint: str, staging_root: str, deltas_dir: str | None = None,
+                      table: VersionedTable, checkpoint: str, deltas_dir: str | None = None,
                       bytes_per_batch: int = 64 << 30) -> None:
     """Process every landed file under `source_dir` not yet in the checkpoint, then stop."""
     stream = (
@@ -122,7 +107,7 @@ def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_
     )
     failures: list = []
     query = (
-        stream.writeStream.foreachBatch(merge_batches(entity, table, staging_root, deltas_dir, failures))
+        stream.writeStream.foreachBatch(merge_batches(entity, table, deltas_dir, failures))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -135,9 +120,6 @@ def run_silver_stream(spark: SparkSession, entity: str, source_dir: str, bronze_
         raise
 
 
-MART_BUCKETS = 64
-
-
 def _upsert_daily(path: str, finish):
     """foreachBatch of stage two for the daily mart (one row per day): replace changed days.
 
@@ -158,44 +140,59 @@ def _upsert_daily(path: str, finish):
     return upsert
 
 
-def _bucket(key: str):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(MART_BUCKETS)).cast("int")
+MART_SCHEMA = T.StructType(
+    [
+        T.StructField("question_id", T.LongType()),
+        T.StructField("total_answers", T.LongType()),
+        T.StructField("accepted_answers", T.LongType()),
+        T.StructField("accepted_answer_rate", T.DoubleType()),
+        T.StructField("bucket", T.LongType()),
+    ]
+)
 
 
-def _upsert_by_bucket(table: str, staging_root: str, finish):
-    """foreachBatch of stage two for the per-question mart: the table is partitioned by a hash
-    bucket of question_id, and only the buckets holding changed questions are rewritten."""
+def question_mart(spark: SparkSession, path: str) -> VersionedTable:
+    """The per-question mart at `path`, partitioned by a hash bucket of question_id.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = finish(batch).withColumn("bucket", _bucket("question_id")).checkpoint(eager=True)
-        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        stored = spark.table(table)
-        kept = stored.where(F.col("bucket").isin(touched)).alias("s").join(
-            changed.select("question_id").alias("c"), F.col("s.question_id").eqNullSafe(F.col("c.question_id")),
-            "left_anti",
-        )
-        content = kept.select(*stored.columns).unionByName(changed.select(*stored.columns))
-        incremental.replace_partitions(
-            spark, table, content, touched, f"{staging_root}/mart-{batch_id}-{uuid.uuid4().hex[:8]}", "bucket"
-        )
+    The number of buckets is a power of two, n, and they are numbered from n to 2 n - 1. So the numbers
+    in use tell how many there are.
+    """
+    return VersionedTable(spark, path, MART_SCHEMA, "bucket")
 
-    return upsert
 
+def _bucket(number: int):
+    return F.pmod(F.xxhash64("question_id"), F.lit(number)) + number
 
-def create_question_mart(spark: SparkSession, table: str, path: str) -> str:
-    """An empty per-question mart partitioned by hash bucket of question_id."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (question_id BIGINT, total_answers BIGINT, accepted_answers BIGINT, "
-        f"accepted_answer_rate DOUBLE, bucket INT) USING parquet PARTITIONED BY (bucket) LOCATION '{path}'"
-    )
-    return table
+
+def _upsert_by_bucket(mart: VersionedTable, finish, bucket_bytes: int):
+    """foreachBatch of stage two for the per-question mart: only the buckets with changed questions are
+    rewritten, in one step. Once buckets hold more than `bucket_bytes` on average, their number doubles as often
+    as needed, in the same write; so it grows with the mart, and a small batch rewrites a small part of it."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = finish(batch).checkpoint(eager=True)
+        if changed.isEmpty():
+            return
+        held = [int(name.removeprefix("bucket=")) for name in mart.partitions()]
+        before = number = 1 << (max(held).bit_length() - 1) if held else 1
+        while mart.size() > number * bucket_bytes:
+            number *= 2
+        changed = changed.withColumn("bucket", _bucket(number))
+        touched = None
+        if number == before:
+            touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        stored = (mart.read() if touched is None else mart.read_partitions(touched)).withColumn("bucket", _bucket(number))
+        kept = stored.alias("s").join(changed.select("question_id").alias("c"),
+                                      F.col("s.question_id").eqNullSafe(F.col("c.question_id")), "left_anti")
+        mart.replace(kept.unionByName(changed), touched)
+
+    return upsert
 
 
 def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, target: str, checkpoint: str,
-                    staging_root: str | None = None) -> None:
-    """Stage two: running totals from the delta files into a mart. `mart` is 'question' (then
-    `target` names the bucketed catalog table) or 'daily' (then `target` is a folder)."""
+                    bucket_bytes: int = 64 << 20) -> None:
+    """Stage two: running totals from the delta files into the mart 'question' or 'daily' in the folder
+    `target`."""
     deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_dir)
     if mart == "question":
         grouped = deltas.where(F.col("entity") == "answers").groupBy("question_id").agg(
@@ -208,7 +205,7 @@ def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, target: str
                 ratio("accepted_answers", "total_answers").alias("accepted_answer_rate"),
             )
 
-        sink = _upsert_by_bucket(target, staging_root or f"{checkpoint}-staging", finish)
+        sink = _upsert_by_bucket(question_mart(spark, target), finish, bucket_bytes)
     else:
         grouped = deltas.groupBy("date").agg(
             F.sum("d_answers").alias("total_answers"), F.sum("d_accepted").alias("accepted_answers"),
@@ -236,7 +233,7 @@ def run_mart_stream(spark: SparkSession, deltas_dir: str, mart: str, target: str
 def read_mart(spark: SparkSession, target: str, mart: str) -> DataFrame:
     """The maintained mart without rows whose totals fell to zero."""
     if mart == "question":
-        return spark.table(target).where(F.col("total_answers") > 0).drop("bucket")
+        return question_mart(spark, target).read().where(F.col("total_answers") > 0).drop("bucket")
     df = spark.read.parquet(latest_version(spark, target))
     return df.where((F.col("total_answers") > 0) | (F.col("total_questions") > 0))
 

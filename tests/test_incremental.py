@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from qalake import jobs
 from qalake.plans import incremental, silver
 from qalake.schemas import ANSWER_SNAPSHOTS, SILVER_ANSWER_COLUMNS
 from qalake.session import is_complete, latest_version
-from qalake.sources.sinks import write_partitioned
+from qalake.sources.versions import VersionedTable
 from qalake.streaming import maintain
 
 
@@ -73,17 +72,16 @@ def test_merge_moves_rows_between_dates_and_ignores_stale_rows(spark):
         _answer(3, 11, 5 * day, 5 * day, "answers_2024-02-01T00-00-00.json"),
     ]
     root = tempfile.mkdtemp(prefix="qalake-merge-")
-    path = f"{root}/silver/answers"
     initial = silver.silver_answers(spark.createDataFrame(early, ANSWER_SNAPSHOTS))
-    write_partitioned(initial, path)
-    table = incremental.register_partitioned(spark, f"merge_{uuid.uuid4().hex[:8]}", path, initial)
+    table = VersionedTable(spark, f"{root}/silver/answers", initial.schema)
+    table.replace(initial)
     batch = spark.createDataFrame(later, ANSWER_SNAPSHOTS)
     for _ in range(2):  # merging the same snapshot twice changes nothing
-        incremental.merge_silver_answers(spark, table, batch, f"{root}/_staging/{uuid.uuid4().hex}")
+        incremental.merge_silver_answers(table, batch)
         got = sorted((r["answer_id"], r["question_id"], str(r["date"]), r["is_accepted"])
-                     for r in spark.table(table).collect())
+                     for r in table.read().collect())
         assert got == [(1, 10, "1970-01-08", True), (2, 10, "1970-01-07", False), (3, 11, "1970-01-06", False)]
     everything = spark.createDataFrame(early + later, ANSWER_SNAPSHOTS)
-    assert sorted(spark.table(table).select(*SILVER_ANSWER_COLUMNS).collect()) == sorted(
+    assert sorted(table.read().select(*SILVER_ANSWER_COLUMNS).collect()) == sorted(
         silver.silver_answers(everything).collect())
-    assert spark.table(table).where(F.col("date") == F.lit("1970-01-06").cast("date")).count() == 1
+    assert table.read().where(F.col("date") == F.lit("1970-01-06").cast("date")).count() == 1

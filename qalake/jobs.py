@@ -19,6 +19,7 @@ from qalake.operators.quality import enforce_gate, gate_report
 from qalake.plans import (
     activity,
     changes,
+    erasure,
     gold,
     history,
     incremental,
@@ -236,7 +237,7 @@ def newest_questions_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_questions_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions with the most answers created in the seven days before `as_of`; orphans kept."""
     layers = Layers(spark, tables_dir)
-    return ranking.hot_questions_last_week(layers.silver_questions, layers.silver_answers)
+    return ranking.hot_questions_last_week(layers.bronze_questions, layers.answers("question_id", "creation_date"))
 
 
 def top_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -732,3 +733,21 @@ def landed_json_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
     return changes.landed_json_refresh(
         spark, Layers(spark, tables_dir).api_pages, lake or table_root(spark, "landed")
     )
+
+
+# ---- versions and erasure -----------------------------------------------------------------
+
+def serving_rollback(spark: SparkSession, tables_dir: str, since: str = "2024-07-01T00-00-00",
+                     database: str | None = None) -> DataFrame:
+    """Publish the serving tables as of `since`, then as of now, and return readers to the first version."""
+    layers = Layers(spark, tables_dir)
+    root = new_run_root(spark, "rollback")
+    return refresh.serving_rollback(spark, layers.bronze_questions, layers.bronze_answers, since,
+                                    database or f"qalake_rollback_{root.rsplit('-', 1)[-1]}", f"{root}/serving")
+
+
+def erase_users(spark: SparkSession, tables_dir: str, users: DataFrame, lake: str | None = None) -> DataFrame:
+    """Erase the owner data of `users` (user_id) from copies of all stored layers; the posts stay."""
+    layers = Layers(spark, tables_dir)
+    return erasure.erase_users(spark, layers.bronze_questions, layers.bronze_answers, layers.api_pages, users,
+                               lake or new_run_root(spark, "erasure"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from qalake.functions.time import as_of_timestamp
 from qalake.operators.ranking import top_k
+from qalake.plans import silver
 
 
 def busiest_days(daily: DataFrame, k: int = 10) -> DataFrame:
@@ -126,16 +127,22 @@ def newest_questions_page(silver_questions: DataFrame, n: int = 100) -> DataFram
     )
 
 
-def hot_questions_last_week(silver_questions: DataFrame, silver_answers: DataFrame,
+def hot_questions_last_week(bronze_questions: DataFrame, silver_answers: DataFrame,
                             as_of: str = "2025-01-01T00:00:00Z", k: int = 20) -> DataFrame:
-    """Questions with the most answers created in the seven days before `as_of`; orphans kept."""
+    """Questions with the most answers created in the seven days before `as_of`; orphans kept.
+
+    Their titles are looked up once the `k` questions are known, so only their snapshot rows are sorted.
+    """
     end = as_of_timestamp(as_of)
     start = end - F.expr("INTERVAL 7 DAYS")
     recent = silver_answers.where((F.col("creation_date") >= start) & (F.col("creation_date") < end))
     counts = recent.groupBy("question_id").agg(F.count(F.lit(1)).alias("answers_7d"))
-    best = top_k(counts, [F.col("answers_7d").desc(), F.col("question_id").asc_nulls_last()], k)
-    titled = best.join(silver_questions.select("question_id", "title"), "question_id", "left")
-    return titled.select("rank", "question_id", "title", "answers_7d").orderBy("rank")
+    ranked = top_k(counts, [F.col("answers_7d").desc(), F.col("question_id").asc_nulls_last()], k)
+    rows = ranked.collect()
+    wanted = bronze_questions.where(F.col("question_id").isin([r["question_id"] for r in rows]))
+    titles = silver.silver_questions(wanted, ["question_id", "title"])
+    best = silver_answers.sparkSession.createDataFrame(rows, ranked.schema)
+    return best.join(titles, "question_id", "left").select("rank", "question_id", "title", "answers_7d").orderBy("rank")
 
 
 def top_answerers(silver_answers: DataFrame, k: int = 20) -> DataFrame:

@@ -27,15 +27,6 @@ WHERE total_answers > 0
 ORDER BY accepted_answer_rate_daily DESC, total_answers DESC, date ASC LIMIT 10
 """
 
-LOW_ACCEPTANCE_QUESTIONS_SQL = f"""
-SELECT CAST(row_number() OVER most_answered AS INTEGER) AS rank, question_id, title, tags, view_count,
-       total_answers, accepted_answers, accepted_answer_rate
-FROM ({SERVING_QUESTION_ACCEPTANCE_SQL}) JOIN ({SERVING_FACT_QUESTIONS_SQL}) USING (question_id)
-WHERE 10 * accepted_answer_rate < 3
-WINDOW most_answered AS (ORDER BY total_answers DESC, accepted_answer_rate, question_id)
-QUALIFY row_number() OVER most_answered <= 10
-"""
-
 TOP_TAGS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag ASC) AS INTEGER) AS rank,
        tag, count(*) AS total_questions_in_tag

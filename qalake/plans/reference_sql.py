@@ -18,7 +18,6 @@ def reference_sql() -> dict[str, str]:
         "dq_silver_answers_report": silver_sql.DQ_SILVER_ANSWERS_REPORT_SQL,
         "busiest_days": ranking_sql.BUSIEST_DAYS_SQL,
         "best_acceptance_days": ranking_sql.BEST_ACCEPTANCE_DAYS_SQL,
-        "low_acceptance_questions": ranking_sql.LOW_ACCEPTANCE_QUESTIONS_SQL,
         "top_tags": ranking_sql.TOP_TAGS_SQL,
         "top_tags_by_acceptance": ranking_sql.TOP_TAGS_BY_ACCEPTANCE_SQL,
         "tag_acceptance_rates": ranking_sql.TAG_ACCEPTANCE_RATES_SQL,
@@ -72,6 +71,7 @@ def reference_sql() -> dict[str, str]:
         "streaming_daily_activity": silver_sql.AGG_DAILY_ACTIVITY_SQL,
         "full_refresh_run": refresh_sql.REFRESHED_TABLE_COUNTS_SQL,
         "serving_tables": refresh_sql.SERVING_TABLE_COUNTS_SQL,
+        "serving_rollback": refresh_sql.SERVING_VERSION_COUNTS_SQL,
         "dq_serving_contract": refresh_sql.DQ_SERVING_CONTRACT_SQL,
         "answerer_response_latency": history_sql.ANSWERER_RESPONSE_LATENCY_SQL,
         "tag_weekly_trend": tags_sql.TAG_WEEKLY_TREND_SQL,

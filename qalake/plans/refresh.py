@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qalake.functions.time import DEFAULT_AS_OF
@@ -27,6 +28,7 @@ from qalake.schemas import (
     SILVER_ANSWER_COLUMNS,
     SILVER_QUESTION_COLUMNS,
 )
+from qalake.session import written
 from qalake.sources.sinks import read_parquet, write_partitioned, write_table
 
 COUNT_SCHEMA = T.StructType(
@@ -122,6 +124,32 @@ def ranking_results(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def serving_rollback(spark: SparkSession, bronze_questions: DataFrame, bronze_answers: DataFrame, since: str,
+                     database: str, location: str) -> DataFrame:
+    """Publish the serving tables of the snapshots before `since`, then those of all, then return to the first.
+
+    Each version passes the silver gates and serving constraints before readers get it. A restart goes on after
+    the last version published. `since` is written as in snapshot names. Returns (version, table_name,
+    row_count, is_current).
+    """
+    early = [rows.where(F.col("snapshot") < f"{entity}_{since}")
+             for entity, rows in (("questions", bronze_questions), ("answers", bronze_answers))]
+    for version, (questions, answers) in enumerate((early, (bronze_questions, bronze_answers)), 1):
+        if version in {v for _, v in serving.publications(spark, database)}:
+            continue
+        sq, _ = written(silver.silver_questions(questions), "silver_questions")
+        sa, _ = written(silver.silver_answers(answers), "silver_answers")
+        enforce_gate(sq, silver.QUESTION_GATE)
+        enforce_gate(sa, silver.ANSWER_GATE)
+        fq, fa = gold.fact_questions(sq), gold.fact_answers(sa)
+        serving.publish_serving_tables(spark, {
+            "fact_questions": fq, "fact_answers": fa, "agg_question_acceptance": gold.agg_question_acceptance(fa),
+            "agg_daily_activity": gold.agg_daily_activity(fq, fa)}, database, location)
+    serving.return_to_version(spark, database, 1)
+    current = serving.publications(spark, database)[-1][1]
+    return serving.version_counts(spark, database, [1, 2]).withColumn("is_current", F.col("version") == current)
+
+
 def full_refresh(spark: SparkSession, bronze_questions: DataFrame, bronze_answers: DataFrame,
                  root: str, database: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild silver, gold and serving from all bronze rows in dependency order, then write the

@@ -44,6 +44,15 @@ UNION ALL SELECT 'agg_question_acceptance', count(*) FROM ({AGG_QUESTION_ACCEPTA
 UNION ALL SELECT 'agg_daily_activity', count(*) FROM ({AGG_DAILY_ACTIVITY_SQL})
 """
 
+SERVING_VERSION_COUNTS_SQL = f"""
+WITH early AS (
+  WITH question_snapshots AS (FROM main.question_snapshots WHERE snapshot < 'questions_2024-07-01T00-00-00'),
+       answer_snapshots AS (FROM main.answer_snapshots WHERE snapshot < 'answers_2024-07-01T00-00-00')
+  {SERVING_TABLE_COUNTS_SQL})
+SELECT 1 AS version, table_name, row_count, TRUE AS is_current FROM early
+UNION ALL SELECT 2, table_name, row_count, FALSE FROM ({SERVING_TABLE_COUNTS_SQL})
+"""
+
 
 def _contract_rows(table: str, source: str, key: str, not_null: list[str], ints: list[str]) -> str:
     parts = [

@@ -4,18 +4,22 @@ Counts and scores narrow to int, rates become decimal(10,4) rounded half-up from
 counts, timestamps become zoneless UTC values. Constraints are checked before anything is
 loaded (`serving_violations`), since Spark accepts NOT NULL and keys on Parquet tables
 without enforcing them.
+
+Each serving table is a view of a table that holds all published versions. The four views look up the
+current version in one small log, so adding a line to it switches all of them at once: to a new version,
+or back to an earlier one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from qalake.functions.rates import rate_half_up
 from qalake.functions.time import to_utc_ntz
 from qalake.operators.quality import DataQualityError
 from qalake.schemas import SERVING_DDL, SERVING_KEYS
+from qalake.session import entries
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -156,26 +160,91 @@ def serving_frames(golds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: SERVING_BUILDERS[name](golds[name]) for name in SERVING_DDL}
 
 
+PUBLICATIONS = "step BIGINT, version INT"
+
+
+def _log_path(spark: SparkSession, database: str) -> str:
+    """Where the log of publications lies. The catalog knows, so a database keeps its location."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`publications`")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def publications(spark: SparkSession, database: str) -> list[tuple[int, int]]:
+    """(step, version) of every publication, oldest first; a new database starts with version 0, which is empty."""
+    if not spark.catalog.tableExists(f"`{database}`.`publications`"):
+        return []
+    path = _log_path(spark, database)
+    return sorted(map(tuple, spark.read.schema(PUBLICATIONS).parquet(path).collect())) if entries(spark, path) else []
+
+
+def _publish(spark: SparkSession, database: str, version: int) -> None:
+    """Let readers of all four tables get `version`. The log grows by one file, which appears at once."""
+    step = max((s for s, _ in publications(spark, database)), default=-1) + 1
+    spark.createDataFrame([(step, version)], PUBLICATIONS).coalesce(1).write.mode("append").parquet(
+        _log_path(spark, database))
+
+
+def return_to_version(spark: SparkSession, database: str, version: int) -> None:
+    """Let readers of all four tables get a version that was published before, without building it again.
+
+    Readers who have begun keep the version they have. Nothing happens if it is the current one.
+    """
+    log = publications(spark, database)
+    if version not in {v for _, v in log}:
+        raise ValueError(f"version {version} was never published")
+    if version != log[-1][1]:
+        _publish(spark, database, version)
+
+
+def create_serving_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the log, the tables of versions and the views that readers use, where they don't exist.
+
+    `location` is for tables that are new; an existing database stays where it is.
+    """
+    location = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`publications` ({PUBLICATIONS}) USING parquet "
+              f"LOCATION '{location}/publications'")
+    if not publications(spark, database):
+        _publish(spark, database, 0)
+    for name, ddl in SERVING_DDL.items():
+        versions = f"`{database}`.`{name}_versions`"
+        if not spark.catalog.tableExists(versions):
+            spark.sql(f"CREATE TABLE {versions} ({ddl}, version INT) USING parquet PARTITIONED BY (version) "
+                      f"LOCATION '{location}/{name}'")
+            if entries(spark, f"{location}/{name}"):  # a new catalog over old files
+                spark.sql(f"ALTER TABLE {versions} RECOVER PARTITIONS")
+        columns = ", ".join(f"`{c}`" for c in spark.table(versions).columns if c != "version")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS SELECT {columns} FROM {versions} "
+                  f"WHERE version = (SELECT max_by(version, step) FROM parquet.`{_log_path(spark, database)}`)")
+
+
+def version_counts(spark: SparkSession, database: str, versions: list[int]) -> DataFrame:
+    """(version, table_name, row_count) of published versions; a table without rows has 0."""
+    wanted = spark.createDataFrame([(v,) for v in versions], "version int")
+    counts = None
+    for name in SERVING_DDL:
+        found = spark.table(f"`{database}`.`{name}_versions`").groupBy("version").agg(F.count("*").alias("n"))
+        part = wanted.join(found, "version", "left").select(
+            "version", F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).alias("row_count"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def publish_serving_tables(spark: SparkSession, golds: dict[str, DataFrame], database: str,
                            location: str) -> DataFrame:
-    """Check constraints, then create-if-absent and overwrite the four serving tables.
+    """Write the four serving tables as a new version and let readers get it, all four at once.
 
-    Nothing is loaded when any constraint fails. Returns (table_name, row_count).
+    A failed constraint or a stop on the way leaves the former tables as they are; the next run takes the
+    same number again. Earlier versions stay until their partitions are dropped. Returns (table_name, row_count).
     """
     check_serving_contract(golds)
-    frames = serving_frames(golds)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    counts = []
-    for name, ddl in SERVING_DDL.items():
-        table = f"`{database}`.`{name}`"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
-        )
-        ordered = frames[name].select(*spark.table(f"{database}.{name}").columns)
-        ordered.write.insertInto(f"{database}.{name}", overwrite=True)
-        counts.append((name, spark.table(f"{database}.{name}").count()))
-    schema = T.StructType(
-        [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
-    )
-    return spark.createDataFrame(counts, schema)
+    create_serving_tables(spark, database, location)
+    version = max(v for _, v in publications(spark, database)) + 1
+    for name, frame in serving_frames(golds).items():
+        versions = f"`{database}`.`{name}_versions`"
+        columns = [c for c in spark.table(versions).columns if c != "version"]
+        spark.sql(f"INSERT OVERWRITE TABLE {versions} PARTITION (version = {version}) SELECT * FROM {{rows}}",
+                  rows=frame.select(*columns))
+    _publish(spark, database, version)
+    return version_counts(spark, database, [version]).select("table_name", "row_count")

@@ -10,6 +10,7 @@ from qalake.functions.rates import rate_half_up
 from qalake.functions.text import normalize_tag
 from qalake.functions.time import epoch_to_date, month_start, snapshot_time
 from qalake.plans.ranking import tag_answer_pool
+from qalake.session import written
 
 
 def question_tag_bridge(silver_questions: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def normalized_tag_counts(silver_questions: DataFrame) -> DataFrame:
     Normalisation runs once per distinct raw spelling (the vocabulary), then joins back.
     """
     raw = silver_questions.select("question_id", F.explode("tags").alias("raw")).where(F.col("raw").isNotNull())
+    raw, _ = written(raw, "raw_tags")
     vocabulary = raw.select("raw").distinct().withColumn("tag", normalize_tag(F.col("raw")))
     mapped = raw.join(vocabulary.where(F.col("tag").isNotNull()), "raw")
     return mapped.groupBy("tag").agg(

@@ -276,3 +276,13 @@ def test_pages_are_classed_by_json_validity_not_field_types(spark):
     got = api.classify_pages(pages.withColumn("fetched_at", F.lit(0).cast("long"))).collect()
     assert {r["page_id"]: r["outcome"] for r in got} == {i: o for i, (_, o) in bodies.items()}
     assert {r["page_id"]: r["items"] for r in got}[1] == 1
+
+
+def test_bodies_may_start_with_json_white_space(spark):
+    bodies = ['\n{"items": [{"answer_id": 1}]}', '\t\r\n {"items": []}', '\x0b{"items": []}', ' [{"items": []}]', '{"items": []} {}']
+    pages = spark.createDataFrame([(i, "answers", datetime(2024, 1, 1), 200, b) for i, b in enumerate(bodies)],
+                                  "page_id long, endpoint string, fetched_at timestamp, status int, body string")
+    classified = api.classify_pages(pages)
+    assert [r.outcome for r in classified.orderBy("page_id").collect()] == ["ok", "empty", "corrupt", "corrupt", "corrupt"]
+    assert api.parse_answer_pages(classified).count() == 1
+    assert api.landed_pages(classified, "answers").count() == 1

@@ -20,9 +20,10 @@ GATED = {
     "streaming_daily_activity": [QUESTIONS_GATE, ANSWERS_GATE],
     "full_refresh_run": [QUESTIONS_GATE, ANSWERS_GATE, "dq_serving_contract"],
     "serving_tables": ["dq_serving_contract"],
+    "serving_rollback": [QUESTIONS_GATE, ANSWERS_GATE, "dq_serving_contract"],
 }
 
-ORDERED = {"busiest_days", "best_acceptance_days", "low_acceptance_questions", "top_tags",
+ORDERED = {"busiest_days", "best_acceptance_days", "top_tags",
            "top_tags_by_acceptance", "most_viewed_questions", "unresolved_questions",
            "newest_questions_page", "hot_questions_last_week", "top_answerers",
            "dq_silver_questions_report", "dq_silver_answers_report"}

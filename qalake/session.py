@@ -85,3 +85,12 @@ def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder that `written` made earlier in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier steps now.
+
+    It deletes them once the frames that they belong to are collected as garbage, which can take as long as the
+    whole job if the driver has memory to spare.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.session import written
+from qalake.session import stored_bytes, written
 
-#: Narrow tables of at most this many rows (tens of bytes each) are sent to every task.
-FEW_ROWS = 500_000
+#: Stored tables of up to so many bytes are sent to every task, where they take a few times as much.
+FEW_BYTES = 16 << 20
 
 
-def beside(large: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join `large` with an already written table, counting it first.
+def beside(large: DataFrame, small: DataFrame, path: str, on: str, how: str = "inner") -> DataFrame:
+    """`large` joined with the table `small` that is stored at `path`.
 
-    If it has few rows they go to the texts; otherwise both sides are moved by key.
+    A table of few bytes goes to the texts; otherwise both are moved by key.
     """
-    return large.join(F.broadcast(small) if small.count() <= FEW_ROWS else small, on, how)
+    few = stored_bytes(large.sparkSession, path)[1] <= FEW_BYTES
+    return large.join(F.broadcast(small) if few else small, on, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is not in `rejected`; rows without a doc_id stay."""
-    ids, _ = written(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "rejected")
-    return beside(docs, ids, "doc_id", "left_anti").select(docs.columns)
+    ids, path = written(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "rejected")
+    return beside(docs, ids, path, "doc_id", "left_anti").select(docs.columns)

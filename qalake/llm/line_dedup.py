@@ -1,14 +1,17 @@
 """Removal of repeated and nearly repeated lines across documents, in DataFrame operations only.
 
 1. Equal lines form a class. Each class gets a MinHash signature of its character shingles, which is cut
-   into bands. Signatures of long lines keep to the shingles that follow a blank, a mark, a digit or a letter
-   without case, so their number follows the words and the signature stays cheap.
-2. Classes that share a band are compared by the exact Jaccard similarity of their shingles from every
-   position of the line: first each with the smallest class of the band, its hub. Classes similar to the hub
-   are thereby linked with each other; those that are not are compared with all others of the
+   into bands. A short line has a shingle at every position. Signatures of long lines keep to the shingles that
+   start a word or follow a mark, so their number follows the words and the signature stays cheap; a line with
+   few blanks for its length is treated as a short one.
+2. Classes that share a band are compared by the exact Jaccard similarity of their ten-character shingles from
+   every position of the line: first each with the smallest class of the band, its hub. Classes similar to the
+   hub are thereby linked with each other; those that are not are compared with all others of the
    band, block by block. A few bits per class rule out most pairs without a look at their shingles.
 3. Similar classes are joined into components by a distributed union-find, and each component keeps
    the line that comes first; all its other lines are removed.
+
+Tables that only one step needs are deleted after it, as are the shuffle files that no frame needs any more.
 """
 
 from __future__ import annotations
@@ -21,23 +24,25 @@ from pyspark.sql import functions as F
 
 from qalake.llm.joins import beside
 from qalake.operators.graph import connected_components
-from qalake.session import written
+from qalake.session import free_shuffles, remove_written, written
 
 SHINGLE = 10
 #: A band is compared in blocks of about so many classes.
 BLOCK = 500
 #: Words of 64 bits that rule out pairs.
 WORDS = 16
-BANDS = 10
+BANDS = 8
 ROWS = 3
 #: The smallest hashes of a line stand for all of them in its signature.
-SAMPLE = 32
-#: Lines of up to so many characters have all their shingles in the signature.
+SAMPLE = 24
+#: Lines of up to so many characters have a shingle at every position in their signature.
 SHORT = 100
+#: So do those with fewer blanks than one in so many characters.
+SPARSE = 12
 #: All shingles of a line.
 EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
-#: Those in the signature of a long line: one starts with the line, and after all but letters with case.
-AFTER_BREAKS = rf"(?s)(?:^|(?<=[^\p{{Ll}}\p{{Lu}}]))(?=(.{{{SHINGLE}}}))"
+#: Those in the signature of a long line: after all but letters with case.
+AFTER_BREAKS = rf"(?s)[\p{{Ll}}\p{{Lu}}]*+[^\p{{Ll}}\p{{Lu}}](?=(.{{{SHINGLE}}}))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -47,30 +52,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def _shingles(line: Column, pattern: str) -> Column:
-    found = F.regexp_extract_all(F.lower(line), F.lit(pattern), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+def _shingles(line: Column, pattern: str, digest: Callable[[Column], Column]) -> Column:
+    """The distinct shingles that `pattern` finds, hashed."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(pattern), F.lit(1)), lambda s: digest(s)))
 
 
 def _samples(line: Column) -> Column:
-    """The smallest hashes of a line's shingles, of all and of those after breaks, or null.
+    """The smallest hashes of a line's shingles, of those at every position and of those after breaks, or null.
 
-    Lines about as long as `SHORT` have both, so that each meets all lines that can be similar to it.
+    Lines near the bounds have both, so that each meets all lines that can be similar to it.
     """
-    size = F.length(line)
-    return F.array(*(F.when(some, F.slice(F.sort_array(_shingles(line, pattern)), 1, SAMPLE))
-                     for some, pattern in (((size >= SHINGLE) & (size <= SHORT), EVERYWHERE), (size > SHORT * 3 // 4, AFTER_BREAKS))))
+    size, words = F.length(line), F.size(F.split(line, " "))
+    everywhere = (size >= SHINGLE) & ((size <= SHORT) | (size > SPARSE * words))
+    by_word = (size > SHORT * 3 // 4) & (size < 2 * SPARSE * words)
+    return F.array(*(F.when(some, F.slice(F.sort_array(_shingles(text, pattern, F.xxhash64)), 1, SAMPLE))
+                     for some, text, pattern in ((everywhere, line, EVERYWHERE), (by_word, F.concat(F.lit(" "), line), AFTER_BREAKS))))
 
 
 def _bands(sample: Column) -> Column:
-    """One key per band, from the first shingle in each of a few orders that belong to the band.
+    """One key per band, from the first or last shingle in each of a few orders.
 
-    Two lines agree on a band about as often as the power of their similarity.
+    Two lines agree on a band about as often as the power of their similarity. Each order gives two bands one
+    shingle, its first and its last, which are as independent as those of two orders.
     """
     source = random.Random(11)
-    orders = [[source.getrandbits(40) | 1 << 40 for _ in range(ROWS)] for _ in range(BANDS)]
-    return F.array(*(F.xxhash64(F.lit(b), *(F.array_min(F.transform(sample, _rank(o))) for o in some))
-                     for b, some in enumerate(orders)))
+    orders = F.array(*(F.transform(sample, _rank(source.getrandbits(40) | 1 << 40)) for _ in range(BANDS * ROWS // 2)))
+    ends = F.flatten(F.transform(orders, lambda order: F.array(F.array_min(order), F.array_max(order))))
+    # As the element of an array, the shingles found are computed once for all bands.
+    return F.transform(F.array(ends), lambda e: F.array(
+        *(F.xxhash64(F.lit(b), *(e[b + BANDS * r] for r in range(ROWS))) for b in range(BANDS))))[0]
 
 
 def _rank(order: int) -> Callable[[Column], Column]:
@@ -86,6 +96,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     fewer than ten characters only count if equal, and without a word they always stay. A document can become empty but is not
     dropped, a null text stays null, and equal rows of `docs` stay equal. Equality is by 64-bit hash.
     """
+    spark = docs.sparkSession
     lines = _lines(docs).where((F.length("line") >= SHINGLE) | F.col("line").rlike(r"\S"))
     first = F.struct("doc_id", "row", "line_no")
     classes = (
@@ -93,53 +104,74 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("line_id", first.alias("first"), F.flatten(F.transform(F.array_compact("samples"), _bands)).alias("bands"))
         .groupBy("line_id").agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     )
-    classes, _ = written(classes, "lines")
-    components = connected_components(_similar(lines, classes, percent), "a", "b")
+    classes, classes_path = written(classes, "lines")
+    links, scratch = _similar(lines, classes, percent)
+    components, components_path = written(connected_components(links, "a", "b"), "components")
+    for path in scratch:
+        remove_written(spark, path)
 
     # What stays of every class that has copies or relatives.
     known = classes.select("line_id", "first", "copies").join(
         components.select(F.col("node").alias("line_id"), "component"), "line_id", "left")
     known = known.where("copies > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "line_id"))
     stays = known.groupBy("component").agg(F.min("first").alias("stays"))
-    known, _ = written(known.join(stays, "component").select("line_id", "stays"), "repeated")
+    known, known_path = written(known.join(stays, "component").select("line_id", "stays"), "repeated")
 
-    judged = beside(_lines(docs).select("line_id", "row", "doc_id", "line_no"), known, "line_id", "left")
+    judged = beside(_lines(docs).select("line_id", "row", "doc_id", "line_no"), known, known_path, "line_id", "left")
     removed = F.coalesce(~first.eqNullSafe(F.col("stays")), F.lit(False))
     marks = (
         judged.select("row", "line_no", (F.col("stays").isNotNull() & removed).alias("removed"))
         .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("line_no", "removed"))).alias("marks"))
         .where(F.exists("marks", lambda m: m["removed"]))
     )
-    marks, _ = written(marks.select(F.col("row").alias("_row"), F.col("marks.removed").alias("_removed")), "removed")
+    row, removed = (f"_{name}{'_' * max(map(len, docs.columns))}" for name in ("row", "removed"))  # longer than any other
+    marks, marks_path = written(marks.select(F.col("row").alias(row), F.col("marks.removed").alias(removed)), "removed")
+    for path in (classes_path, components_path, known_path):
+        remove_written(spark, path)
+    free_shuffles(spark)
 
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.get("_removed", i)), "\n")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.get(removed, i)), "\n")
     return (
-        beside(docs.withColumn("_row", F.xxhash64("doc_id", "text")), marks, "_row", "left")
-        .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest))
+        beside(docs.withColumn(row, F.xxhash64("doc_id", "text")), marks, marks_path, row, "left")
+        .withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(rest))
         .select(docs.columns)
     )
 
 
-def _similar(lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): enough similar classes to connect all that share a band and are similar."""
+def _similar(lines: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, list[str]]:
+    """(a, b): enough similar classes to connect all that share a band and are similar; and the tables it reads."""
+    spark, scratch = lines.sparkSession, []
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        frame, path = written(frame, name)
+        scratch.append(path)
+        return frame
+
     keys = classes.select("line_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("line_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    shared, _ = written(shared.select("band", "hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "bands")
-    members, _ = written(beside(keys, shared, "band").where("line_id != hub"), "members")
-    wanted, _ = written(members.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct(), "candidates")
-    texts = beside(lines.select("line_id", "line"), wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
-    sets, _ = written(texts.select("line_id", _shingles(F.col("line"), EVERYWHERE).alias("set")), "shingles")
+    shared = keep(shared.select("band", "hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "bands")
+    free_shuffles(spark)
+    members = keep(beside(keys, shared, scratch[-1], "band").where("line_id != hub"), "members")
+    free_shuffles(spark)
+    wanted = keep(members.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct(), "candidates")
+    texts = beside(lines.select("line_id", "line"), wanted, scratch[-1], "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+    sets = keep(texts.select("line_id", _shingles(F.col("line"), EVERYWHERE, F.hash).alias("set")), "shingles")
+    free_shuffles(spark)
 
     to_hub = members.select(F.col("hub").alias("a"), F.col("line_id").alias("b")).distinct()
-    near, _ = written(_confirmed(to_hub, sets, percent), "near")
-    groups, _ = written(connected_components(near, "a", "b"), "groups")
-    bits, _ = written(_bits(sets), "bits")
-    members, _ = written(
-        members.join(bits, "line_id")
-        .join(groups.select(F.col("node").alias("line_id"), F.col("component").alias("own")), "line_id", "left")
+    near = keep(_confirmed(to_hub, sets, percent), "near")
+    free_shuffles(spark)
+    groups = keep(connected_components(near, "a", "b"), "groups")
+    members = (
+        members.join(groups.select(F.col("node").alias("line_id"), F.col("component").alias("own")), "line_id", "left")
         .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
-        .withColumn("own", F.coalesce("own", "line_id")).withColumn("linked", F.col("own") == F.coalesce("main", "hub")),
-        "members")
+        .withColumn("own", F.coalesce("own", "line_id")).withColumn("linked", F.col("own") == F.coalesce("main", "hub"))
+    )
+    # A band whose classes are all linked to its hub is done.
+    members = keep(members, "grouped")
+    members = members.join(keep(members.where("NOT linked").select("band").distinct(), "open_bands"), "band", "left_semi")
+    bits = _bits(sets.join(keep(members.select("line_id").distinct(), "open_classes"), "line_id", "left_semi"))
+    members = keep(members.join(bits, "line_id"), "compared")
     block = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")
     x = members.where("NOT linked").withColumn("block", block).alias("x")
     y = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("y")
@@ -149,10 +181,9 @@ def _similar(lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     same_block = (F.col("x.band") == F.col("y.band")) & (F.col("x.block") == F.col("y.block"))
     # Of two classes without a link to the hub, the smaller is x.
     once = (F.col("x.own") != F.col("y.own")) & (F.col("y.linked") | (F.col("x.line_id") < F.col("y.line_id")))
-    rest = x.join(y, same_block & once & likely).select(
-        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct()
-    rest, _ = written(rest, "pairs")
-    return near.unionByName(_confirmed(rest, sets, percent))
+    rest = keep(x.join(y, same_block & once & likely).select(
+        F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(), "pairs")
+    return near.unionByName(_confirmed(rest, sets, percent)), scratch
 
 
 def _bits(sets: DataFrame) -> DataFrame:

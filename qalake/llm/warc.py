@@ -54,8 +54,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
         digests.join(first, "digest").where(F.col("page_id") != F.col("first_id"))
         .select("page_id", "first_id").distinct()
     )
-    revisits, _ = written(revisits, "revisits")
-    records = beside(pages.select("page_id", "url", html.alias("html")), revisits, "page_id", "left")
+    revisits, path_of_revisits = written(revisits, "revisits")
+    records = beside(pages.select("page_id", "url", html.alias("html")), revisits, path_of_revisits, "page_id", "left")
 
     def compose(ids: list, urls: list, payloads: list, firsts: list) -> tuple:
         return ([_record(*r, captured_at) for r in zip(ids, urls, payloads, firsts, strict=True)],)

@@ -116,3 +116,35 @@ def test_archives_round_trip_and_salvage(spark):
         kept = warc.salvage(parts[0] + bytes(broken) + parts[2])
         assert [r.headers["warc-record-id"] for r in kept.records] == ["<urn:page:1>", "<urn:page:3>"]
         assert kept.gaps == [(len(parts[0]), len(parts[0]) + len(parts[1]))]
+
+
+def test_similar_lines_are_found_whatever_their_length(make_docs):
+    """Pairs at a similarity of 0.8 to 0.9, by length; half of the long ones have no blank at all."""
+    source = random.Random(14)
+
+    def similarity(a: str, b: str) -> float:
+        one, two = ({t.lower()[i : i + 10] for i in range(len(t) - 9)} for t in (a, b))
+        return len(one & two) / len(one | two)
+
+    pairs: list[tuple[int, str, str]] = []
+    for size in (30, 80, 95, 110, 150, 400):
+        for blanks in ("", "   "):
+            wanted = len(pairs) + 40
+            while len(pairs) < wanted:
+                line = "".join(source.choices("abcdefghijklmnop" + blanks, k=size)).strip()
+                cut = source.choice([len(line), source.randrange(len(line))])
+                other = line[:cut] + "".join(source.choices("xyz", k=max(1, size // source.choice([8, 25])))) + line[cut:]
+                if 0.8 <= similarity(line, other) <= 0.9:
+                    pairs.append((size, line, other))
+    docs = make_docs({i: t for i, t in enumerate(t for _, *pair in pairs for t in pair)})
+    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert all(texts[2 * i] == line for i, (_, line, _) in enumerate(pairs))
+    found = {size: [texts[2 * i + 1] == "" for i, p in enumerate(pairs) if p[0] == size] for size, _, _ in pairs}
+    assert min(sum(f) / len(f) for f in found.values()) >= 0.9, found
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    rows = [(1, "the same line\nx", 5, "a"), (2, "the same line", 6, "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _row int, _removed string")
+    found = line_dedup.remove_repeated_lines(docs).collect()
+    assert sorted(map(tuple, found)) == [rows[0], (2, "", 6, "b")]

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+BATCH_ROWS = 1_000
+
 
 def map_columns(frame: DataFrame, columns: list[str], convert: Callable[..., Iterable[list]],
                 schema: str, types: list[pa.DataType], names: list[str]) -> DataFrame:
@@ -24,6 +26,8 @@ def map_columns(frame: DataFrame, columns: list[str], convert: Callable[..., Ite
                           for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
+    # Whole texts are long: with fewer rows in a batch, the JVM and its workers hold less of them at a time.
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return frame.select(*columns).mapInArrow(run, schema)
 
 

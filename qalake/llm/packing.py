@@ -39,7 +39,7 @@ class WordEncoder:
     Words are encoded once and kept as little-endian 32-bit ids.
     """
 
-    def __init__(self, tokenizer_json: str, memo_entries: int = 400_000):
+    def __init__(self, tokenizer_json: str, memo_entries: int = 250_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.ignores_case = self._ids("Case") == self._ids("cASE")
@@ -50,11 +50,12 @@ class WordEncoder:
         if len(self.memo) > self.memo_entries:
             self.memo.clear()
         split = [WORDS.findall(text) if UNUSUAL.search(text) else text.split() for text in texts]
-        # Letters and digits never share a token with the punctuation after them.
+        # Letters and digits never share a token with the punctuation after them, but marks do. Lower-casing adds
+        # a mark to some letters.
         parts = {}
         for word in set().union(*split).difference(self.memo):
             core = word.rstrip(STOPS)
-            if core.isalnum():
+            if core.lower().isalnum() and core.isalnum():
                 parts[word] = core.lower() if self.ignores_case and core.isascii() else core, word[len(core) :]
             else:
                 parts[word] = word, ""

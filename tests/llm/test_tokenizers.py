@@ -61,6 +61,18 @@ def test_encoding_is_exact_however_texts_are_cut(odd_docs, no_docs, make_docs, v
     assert bpe_codec.encode_texts(no_docs, file).count() == 0
 
 
+def test_words_are_encoded_as_the_library_does(vocabularies):
+    """Marks, letters that lower-casing turns into several characters, and punctuation, in any order."""
+    definition = open(os.path.join(vocabularies, "word_bpe_49k.json"), encoding="utf-8").read()
+    tokenizer, encoder = Tokenizer.from_str(definition), packing.WordEncoder(definition)
+    source = random.Random(4)
+    parts = [*PARTS, "İ", "GELDİ.", "ı", "ß", "ẞ", "Å", "\u0301", "\u0307", "e\u0301", "ŉ", "ǰ", "ﬁ", "Σ", "ς", ".", ",", ";", ":", "!", "?", " ",
+             "²", "½", "٣", "क्ष", "\u200d", "I", "i"]
+    texts = ["İ, a", "GELDİ.", *("".join(source.choices(parts, k=source.randint(1, 8))) for _ in range(8_000))]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_places_every_token_once(odd_docs, no_docs, vocabularies):
     file = os.path.join(vocabularies, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)

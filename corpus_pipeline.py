@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from qalake.llm import line_dedup, near_duplicates, packing, quality_rules, toxicity
 from qalake.llm.jobs import table, vocabulary
 from qalake.llm.joins import without
-from qalake.session import written
+from qalake.session import free_shuffles, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,4 +58,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs, _ = written(stage(spark, docs, tables_dir), name)
+        free_shuffles(spark)
     return docs

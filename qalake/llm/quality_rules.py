@@ -98,10 +98,13 @@ def fit_model(counts: DataFrame) -> DataFrame:
     for counts of one, two and three or more follow from the counts of counts. `counts` is read several times,
     so it should be stored. No group or join key has more rows than there are symbols.
     """
-    levels = {ORDER: counts}
+    levels, paths = {ORDER: counts}, []
     for length in range(ORDER - 1, 0, -1):
         ending = F.col("code").bitwiseAND(F.lit((1 << SYMBOL_BITS * length) - 1))
-        levels[length] = levels[length + 1].groupBy("language", ending.alias("code")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        # Every level feeds the next, its own probabilities and the discounts, so it is written once.
+        levels[length], path = written(levels[length + 1].groupBy("language", ending.alias("code")).agg(
+            F.count_if(F.col("n") > 0).alias("n")), "ngrams")
+        paths.append(path)
 
     same = None
     for length, level in levels.items():
@@ -125,7 +128,10 @@ def fit_model(counts: DataFrame) -> DataFrame:
         # A context that was never seen leaves everything to the shorter n-gram.
         p = F.when(F.col("total") > 0, (F.col("rest") + F.col("weight") * F.col("shorter")) / F.col("total"))
         fitted = level.select("language", "code", "n", F.coalesce(p, "shorter").alias("p"))
-    return fitted.select("language", "code", "n", F.log2("p").cast("float").alias("log_p"))
+    model, _ = written(fitted.select("language", "code", "n", F.log2("p").cast("float").alias("log_p")), "model")
+    for path in paths:
+        remove_written(counts.sparkSession, path)
+    return model
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -166,7 +172,7 @@ def _repeated(words: list[bytes]) -> int:
 def score_documents(docs: DataFrame, model: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, lang, surface statistics, log2_perplexity per character) for every row of `docs`.
 
-    A null text counts as empty; an empty text has no perplexity (null). `model` should be stored. Tasks hold its
+    A null text counts as empty; an empty text has no perplexity (null). Tasks hold the model's
     `frequent` most frequent n-grams; this number changes the way, not the result. An n-gram that the model
     lacks is as likely as any symbol.
     """
@@ -220,7 +226,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     one band. Repeated rows and null keys are judged like any other row.
     """
     counts, counts_path = written(count_ngrams(docs), "ngrams")
-    model, _ = written(fit_model(counts), "model")
+    model = fit_model(counts)
     remove_written(docs.sparkSession, counts_path)
     # The bands need all scores before the first verdict, so the scores are written once.
     scored, _ = written(score_documents(docs, model).withColumn("base_failed", _fails(min_words, max_repeat_percent)), "judged")

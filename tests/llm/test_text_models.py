@@ -57,7 +57,7 @@ def test_perplexity_equals_a_plain_version(make_docs, frequent):
     source = random.Random(21)
     texts = [_text(source, "en", n) for n in (3, 40, 60, 80)] + ["", "zq", "漢字 and thé", "the the"]
     docs = make_docs(dict(enumerate(texts)))
-    model = quality_rules.fit_model(quality_rules.count_ngrams(docs).persist()).persist()
+    model = quality_rules.fit_model(quality_rules.count_ngrams(docs).persist())
     found = {r.doc_id: r.log2_perplexity for r in quality_rules.score_documents(docs, model, frequent).collect()}
     for i, expected in enumerate(_plain_perplexity(texts)):
         assert found[i] == (None if expected is None else pytest.approx(expected, rel=1e-4)), texts[i]

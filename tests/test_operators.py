@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from qalake.functions.text import clean_title, normalize_tag, title_words
 from qalake.operators.ranking import top_k
 from qalake.operators.sequence import sequenced
+from qalake.operators.similarity import similar_pairs
 from qalake.plans import silver, tags
 from qalake.schemas import QUESTION_SNAPSHOTS
 
@@ -110,3 +112,18 @@ def test_tag_pool_joins_per_question_aggregates(spark, sf001):
     plan = jobs.top_tags_by_acceptance(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [question_id" in plan[join_at:], "answers must be reduced per question before the join"
+
+
+def test_similar_pairs_match_brute_force_with_common_words_and_copies(spark):
+    """Made-up titles from few words, some of them equal: most share a word, few are similar."""
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(30)]
+    sets = {i: set(rng.choices(words, weights=[1 / (w + 1) for w in range(30)], k=rng.randint(1, 16))) for i in range(600)}
+    sets |= {600 + i: sets[i] for i in range(0, 600, 20)} | {700: set()}
+    rows = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, words array<string>")
+    expected = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
+                if sets[a] and sets[b]}
+    expected = {pair: similarity for pair, similarity in expected.items() if similarity >= 0.7}
+    found = similar_pairs(rows, "id", "words", 0.7).collect()
+    assert len(found) == len(expected) > 100
+    assert {(r["id_a"], r["id_b"]): r["similarity"] for r in found} == expected

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from qalake.operators.dedup import latest_per_key, version_order
 from qalake.operators.quality import GateSpec, enforce_gate
 from qalake.plans import gold, refresh, silver
+from qalake.session import free_shuffles, remove_written
 from qalake.sources.versions import VersionedTable
 
 
@@ -139,6 +140,8 @@ def _allowing_none(gate: GateSpec) -> GateSpec:
 
 COMMIT_SCHEMA = "entity string, batch int, path string, covers array<string>"
 PUBLISHED = "tables"
+#: A run merges its pending snapshots in at most this many batches.
+MOST_BATCHES = 20
 
 
 def _commits(spark: SparkSession, root: str, entity: str) -> list:
@@ -161,28 +164,44 @@ def merge_pending_snapshots(spark: SparkSession, entity: str, bronze: DataFrame,
                             per_batch: int = 200, stop_after: int | None = None) -> str | None:
     """Merge the snapshots of 'questions' or 'answers' that the commit log lacks, in order of their names.
 
-    The state is the latest bronze row per key so far. Every batch writes a state folder of its own and
-    only then commits it together with the snapshot names it covers, so a folder left by a crash is never
-    read. A snapshot that lands late is pending whatever came after it. Scans take the range of names
-    between a batch's first and last; merging a snapshot twice changes nothing. Returns the last state's
-    path, or None when stopped after `stop_after` batches.
+    The state is the latest bronze row per key so far. Every batch writes the latest rows of its own snapshots
+    to a folder of its own and only then commits it together with the snapshot names it covers, so a folder left
+    by a crash is never read. After the last batch the former state and these folders are merged into the new
+    state, which is committed as covering no further names. So each row is written twice at most, however many
+    batches there are. A batch has `per_batch` snapshots, or more if there would be over `MOST_BATCHES`, as each
+    scans for its range of names. A snapshot that lands late is pending whatever came after it; merging a
+    snapshot twice changes nothing. Returns the state's path, or None when stopped after `stop_after` batches.
     """
     key, tie_break = (("question_id", silver.QUESTION_TIE_BREAK) if entity == "questions"
                       else ("answer_id", silver.ANSWER_TIE_BREAK))
     log = _commits(spark, root, entity)
     names = snapshot_files.where(F.col("entity") == entity).select("snapshot").union(bronze.select("snapshot"))
     pending = sorted({r["snapshot"] for r in names.distinct().collect()} - {n for entry in log for n in entry["covers"]})
-    state, batch = (log[-1]["path"], log[-1]["batch"]) if log else (None, 0)
+    merged = max((i for i, entry in enumerate(log) if not entry["covers"]), default=0)
+    parts, batch = [entry["path"] for entry in log[merged:]], len(log)
+    own = []
+
+    def write_latest(rows: DataFrame, covers: list[str]) -> str:
+        path = f"{root}/state/{entity}-{uuid.uuid4().hex}"
+        latest_per_key(rows, [key], version_order(tie_break=tie_break)).write.parquet(path)
+        _commit(spark, root, entity, batch + 1, path, covers)
+        return path
+
+    per_batch = max(per_batch, -(-len(pending) // MOST_BATCHES))
     for done, start in enumerate(range(0, len(pending), per_batch)):
         if done == stop_after:
             return None
         covers = pending[start:start + per_batch]
-        rows = bronze.where(F.col(key).isNotNull() & F.col("snapshot").between(covers[0], covers[-1]))
-        if state is not None:
-            rows = spark.read.schema(bronze.schema).parquet(state).unionByName(rows)
-        state, batch = f"{root}/state/{entity}-{uuid.uuid4().hex}", batch + 1
-        latest_per_key(rows, [key], version_order(tie_break=tie_break)).write.parquet(state)
-        _commit(spark, root, entity, batch, state, covers)
+        own.append(write_latest(
+            bronze.where(F.col(key).isNotNull() & F.col("snapshot").between(covers[0], covers[-1])), covers))
+        batch += 1
+    parts += own
+    if len(parts) < 2:
+        return parts[0] if parts else None
+    state = write_latest(spark.read.schema(bronze.schema).parquet(*parts), [])
+    for path in own:
+        remove_written(spark, path)
+    free_shuffles(spark)
     return state
 
 

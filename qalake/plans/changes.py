@@ -23,10 +23,10 @@ def _rebuild(questions: DataFrame, answers: DataFrame, lake: refresh.LakePaths)
     built = {}
     if not questions.isEmpty():
         built["silver_questions"] = refresh.build_silver_questions(questions, lake.silver_questions)
-        built["fact_questions"] = refresh.build_fact_questions(built["silver_questions"], lake.gold("fact_questions"))
+        built["fact_questions"] = refresh.build_fact_questions(built["silver_questions"], lake.gold("fact_questions"), laid_out=True)
     if not answers.isEmpty():
         built["silver_answers"] = refresh.build_silver_answers(answers, lake.silver_answers)
-        built["fact_answers"] = refresh.build_fact_answers(built["silver_answers"], lake.gold("fact_answers"))
+        built["fact_answers"] = refresh.build_fact_answers(built["silver_answers"], lake.gold("fact_answers"), laid_out=True)
         built["agg_question_acceptance"] = refresh.build_agg_question_acceptance(
             built["fact_answers"], lake.gold("agg_question_acceptance"))
     if built:
@@ -39,12 +39,15 @@ def _rebuild(questions: DataFrame, answers: DataFrame, lake: refresh.LakePaths)
 
 
 def _digests(tables: dict[str, DataFrame]) -> DataFrame | None:
-    """(table_name, key, digest of the whole row) for every row of the tables."""
+    """(table_name, key, digest of the whole row) for every row of the tables.
+
+    Digests are compared only between two rows of one key, so 64 bits tell them apart.
+    """
     rows = None
     for name, table in tables.items():
         whole = F.to_json(F.struct(*sorted(table.columns)), {"ignoreNullFields": "false"})
         part = table.select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).cast("string").alias("key"),
-                            F.sha2(whole, 256).alias("digest"))
+                            F.xxhash64(whole).alias("digest"))
         rows = part if rows is None else rows.unionByName(part)
     return rows
 

@@ -37,3 +37,24 @@ def test_a_batch_of_the_restartable_refresh_writes_only_its_own_snapshots(spark,
     state = spark.read.schema(rows.schema).parquet(merge())
     keyed = rows.where("question_id IS NOT NULL")
     assert state.count() == latest_per_key(keyed, ["question_id"], [F.col("snapshot")]).count()
+
+
+def test_facts_are_not_shuffled_once_silver_is_laid_out(spark, sf001):
+    root = tempfile.mkdtemp(prefix="qalake-facts-")
+    silver = refresh.build_silver_questions(jobs.Layers(spark, sf001).bronze_questions, f"{root}/silver")
+    spark.sparkContext.setJobGroup("facts", "facts from silver")
+    try:
+        facts = refresh.build_fact_questions(silver, f"{root}/facts", laid_out=True)
+        tracker = spark.sparkContext.statusTracker()
+        found = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("facts")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found and all(len(job.stageIds) == 1 for job in found)
+    assert facts.count() == read_parquet(spark, f"{root}/silver").count()
+
+
+def test_rows_of_two_refreshes_are_compared_by_short_digests(spark):
+    table = spark.createDataFrame([(1, "a", None), (2, None, "a")], "question_id long, title string, link string")
+    found = changes._digests({"fact_questions": table})
+    assert dict(found.dtypes)["digest"] == "bigint"
+    assert found.select("digest").distinct().count() == 2

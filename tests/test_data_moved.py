@@ -58,3 +58,13 @@ def test_rows_of_two_refreshes_are_compared_by_short_digests(spark):
     found = changes._digests({"fact_questions": table})
     assert dict(found.dtypes)["digest"] == "bigint"
     assert found.select("digest").distinct().count() == 2
+
+
+def test_pagerank_gets_stored_edges(spark, sf001, monkeypatch):
+    def pagerank(edges):
+        assert "Exchange" not in _plan(edges)
+        raise Stop
+
+    monkeypatch.setattr(users, "pagerank", pagerank)
+    with pytest.raises(Stop):
+        jobs.user_interaction_pagerank(spark, sf001)

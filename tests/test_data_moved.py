@@ -68,3 +68,14 @@ def test_pagerank_gets_stored_edges(spark, sf001, monkeypatch):
     monkeypatch.setattr(users, "pagerank", pagerank)
     with pytest.raises(Stop):
         jobs.user_interaction_pagerank(spark, sf001)
+
+
+def test_models_are_trained_on_stored_features(spark, sf001, monkeypatch):
+    class Model:
+        def fit(self, train):
+            assert "Exchange" not in _plan(train)
+            raise Stop
+
+    monkeypatch.setattr(models, "_model", lambda features: Model())
+    with pytest.raises(Stop):
+        jobs.accepted_answer_predictor(spark, sf001)

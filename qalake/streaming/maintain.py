@@ -48,8 +48,7 @@ def typed_latest(entity: str, bronze: DataFrame) -> DataFrame:
     key = KEYS[entity]
     tie_break = silver.QUESTION_TIE_BREAK if entity == "questions" else silver.ANSWER_TIE_BREAK
     latest = latest_per_key(bronze.where(F.col(key).isNotNull()), [key], version_order(tie_break=tie_break))
-    typed = silver.type_question(latest) if entity == "questions" else silver.type_answer(latest)
-    return typed.join(latest.select(key, "snapshot"), key)
+    return (silver.type_question if entity == "questions" else silver.type_answer)(latest, "snapshot")
 
 
 def silver_table(spark: SparkSession, path: str, entity: str, bronze_schema: T.StructType) -> VersionedTable:

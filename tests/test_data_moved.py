@@ -79,3 +79,11 @@ def test_models_are_trained_on_stored_features(spark, sf001, monkeypatch):
     monkeypatch.setattr(models, "_model", lambda features: Model())
     with pytest.raises(Stop):
         jobs.accepted_answer_predictor(spark, sf001)
+
+
+@pytest.mark.parametrize("entity", ["questions", "answers"])
+def test_streams_find_the_latest_versions_once(spark, sf001, entity):
+    layers = jobs.Layers(spark, sf001)
+    latest = maintain.typed_latest(entity, layers.bronze_questions if entity == "questions" else layers.bronze_answers)
+    assert "Join" not in _plan(latest)
+    assert latest.columns[-1] == "snapshot"

@@ -189,8 +189,9 @@ def snapshot_inventory(bronze_questions: DataFrame, bronze_answers: DataFrame,
 def bronze_column_profile(bronze_questions: DataFrame, bronze_answers: DataFrame) -> DataFrame:
     """Null and distinct counts of every bronze column and owner field of both tables.
 
-    Columns are unpivoted to (column_name, value) with values as canonical JSON text, then
-    counted with two partial aggregates: exact, and never one task per column.
+    Columns are unpivoted to (position, value) with values as canonical JSON text, then counted with two
+    partial aggregates: exact, and never one task per column. A text of more than 16 bytes is counted by its
+    digest, so tasks that hold very many different values don't hold long ones.
     """
     def profile(df: DataFrame, table: str, owner_fields: list[str]) -> DataFrame:
         names = [c for c in df.columns] + [f"owner.{f}" for f in owner_fields]
@@ -202,16 +203,20 @@ def bronze_column_profile(bronze_questions: DataFrame, bronze_answers: DataFrame
                 return F.to_json(c)
             return c.cast("string")
 
-        cells = F.array(*[F.struct(F.lit(n).alias("column_name"), as_text(n).alias("value")) for n in names])
+        def short(text: Column) -> Column:
+            digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+            return F.when(F.octet_length(text) > 16, digest).otherwise(text.cast("binary"))
+
+        cells = F.array(*[F.struct(F.lit(i).alias("position"), short(as_text(n)).alias("value")) for i, n in enumerate(names)])
         unpivoted = df.select(F.inline(cells))
         # One row per column that counts nothing, so that an empty table has its columns too.
-        every = df.sparkSession.createDataFrame([(n, None, 0) for n in names], "column_name string, value string, n long")
-        values = unpivoted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(every)
-        return values.groupBy("column_name").agg(
+        every = df.sparkSession.createDataFrame([(i, None, 0) for i in range(len(names))], "position int, value binary, n long")
+        values = unpivoted.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(every)
+        return values.groupBy("position").agg(
             F.sum("n").cast("long").alias("total_rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
             F.count("value").alias("distinct_count"),
-        ).select(F.lit(table).alias("table_name"), "column_name", "total_rows", "null_count", "distinct_count")
+        ).select(F.lit(table).alias("table_name"), F.get(F.array(*map(F.lit, names)), "position").alias("column_name"), "total_rows", "null_count", "distinct_count")
 
     return profile(bronze_questions, "question_snapshots", QUESTION_OWNER_FIELDS).unionByName(
         profile(bronze_answers, "answer_snapshots", ANSWER_OWNER_FIELDS)

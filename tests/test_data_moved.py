@@ -87,3 +87,11 @@ def test_streams_find_the_latest_versions_once(spark, sf001, entity):
     latest = maintain.typed_latest(entity, layers.bronze_questions if entity == "questions" else layers.bronze_answers)
     assert "Join" not in _plan(latest)
     assert latest.columns[-1] == "snapshot"
+
+
+def test_column_profile_holds_digests_of_long_values(spark, sf001):
+    layers = jobs.Layers(spark, sf001)
+    profile = history.bronze_column_profile(layers.bronze_questions, layers.bronze_answers)
+    assert "sha2(" in _plan(profile)
+    titles = profile.where("table_name = 'question_snapshots' AND column_name = 'title'").first()
+    assert titles["distinct_count"] == layers.bronze_questions.select("title").where("title IS NOT NULL").distinct().count()

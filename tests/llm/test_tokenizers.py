@@ -73,6 +73,14 @@ def test_words_are_encoded_as_the_library_does(vocabularies):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_a_word_is_encoded_once_whatever_its_case(vocabularies):
+    with open(os.path.join(vocabularies, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    one, *others = encoder.encode(["river", "River", "RIVER"])
+    assert others == [one, one]
+    assert list(encoder.memo) == ["river"]
+
+
 def test_packing_places_every_token_once(odd_docs, no_docs, vocabularies):
     file = os.path.join(vocabularies, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)

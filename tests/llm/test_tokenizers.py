@@ -33,6 +33,24 @@ def test_every_prefix_has_the_count_of_the_library(vocabularies):
         assert total == expected[-1]
 
 
+def test_new_words_need_few_looks_at_the_vocabulary(vocabularies):
+    class Counted(dict):
+        looks = 0
+
+        def __contains__(self, token):
+            Counted.looks += 1
+            return super().__contains__(token)
+
+    counter = token_counts.PrefixCounter(open(os.path.join(vocabularies, "byte_bpe_50k.json"), encoding="utf-8").read())
+    counter.vocabulary = Counted(counter.vocabulary)
+    source = random.Random(4)
+    words = ["".join(source.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(500)]
+    text = " ".join(f"{word}, {word}." for word in words)
+    ((total, _),) = counter.count([text])
+    assert total == len(counter.tokenizer.encode(text).ids)
+    assert Counted.looks < 4 * sum(map(len, set(words)))
+
+
 def test_token_counts_of_odd_rows(odd_docs, no_docs, vocabularies):
     file = os.path.join(vocabularies, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)

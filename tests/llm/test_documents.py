@@ -72,6 +72,28 @@ def test_near_copies_are_found_among_lines_that_share_a_passage(make_docs):
     assert found == dict(enumerate(lines + [""] * 30))
 
 
+def test_a_family_of_near_copies_is_not_compared_pair_by_pair(make_docs, monkeypatch):
+    """Copies of one line with changes of their own, so that many pairs of them are just too different."""
+    source = random.Random(15)
+    words = _prose(source, 60).split()
+    copies = {0: " ".join(words)}
+    for i in range(1, 300):
+        changed = words.copy()
+        for at in source.sample(range(60), 2):
+            changed[at] = "".join(source.choices("abcdefgh", k=6))
+        copies[i] = " ".join(changed)
+    compared, confirmed = [], line_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(copies)).collect()}
+    assert found == {0: copies[0]} | dict.fromkeys(range(1, 300), "")
+    assert sum(compared) < 20 * len(copies), compared
+
+
 def test_short_lines_with_a_word_more_are_found(make_docs):
     source = random.Random(13)
     lines = [_prose(source, 4) for _ in range(30)]

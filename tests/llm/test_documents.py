@@ -94,6 +94,14 @@ def test_a_family_of_near_copies_is_not_compared_pair_by_pair(make_docs, monkeyp
     assert sum(compared) < 20 * len(copies), compared
 
 
+def test_only_shingles_that_are_compared_are_moved(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4]), (3, [1, 2, 3]), (4, [9])], "line_id long, set array<int>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    near = line_dedup._confirmed(pairs, sets, 80)
+    assert [tuple(r) for r in near.collect()] == [(1, 2)]
+    assert "LeftSemi" in near._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_short_lines_with_a_word_more_are_found(make_docs):
     source = random.Random(13)
     lines = [_prose(source, 4) for _ in range(30)]
